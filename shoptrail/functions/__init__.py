@@ -24,7 +24,7 @@ from shoptrail.functions.time import (
     in_calendar_range,
     to_utc_timestamp_seconds,
 )
-from shoptrail.functions.numeric import half_up_ratio
+from shoptrail.functions.numeric import half_even_quotient, half_up_ratio
 
 __all__ = [
     "CONTROL_AND_SPACE",
@@ -36,6 +36,7 @@ __all__ = [
     "epoch_hour_of_day",
     "epoch_hour_start",
     "epoch_second_label",
+    "half_even_quotient",
     "half_up_ratio",
     "in_calendar_range",
     "int64_or_null",

@@ -25,3 +25,17 @@ def half_up_ratio(numerator: Column | str, denominator: Column | str, places: in
     # can push a quotient just below an integer up to it.
     q = (num - F.pmod(num, den)) / den
     return F.when(b != 0, q.cast("double") / F.lit(float(10**places)))
+
+
+def half_even_quotient(numerator: Column | str, denominator: Column | str) -> Column:
+    """``a / b`` rounded half to even to a whole number, exactly, as BIGINT (b > 0)."""
+    a = (F.col(numerator) if isinstance(numerator, str) else numerator).cast("decimal(38,0)")
+    b = (F.col(denominator) if isinstance(denominator, str) else denominator).cast("decimal(38,0)")
+    r = F.pmod(a, b)
+    q = ((a - r) / b).cast("bigint")
+    twice_r = r * F.lit(2).cast("decimal(38,0)")
+    return (
+        F.when(twice_r > b, q + 1)
+        .when((twice_r == b) & (F.pmod(q, F.lit(2)) == 1), q + 1)
+        .otherwise(q)
+    )

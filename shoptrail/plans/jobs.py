@@ -9,9 +9,13 @@ in a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.operators import marts
-from shoptrail.sources import tables
+from shoptrail import schema
+from shoptrail.operators import filters, marts, parse, profile, reports, requests, sampling
+from shoptrail.plans import cleaning, reconcile, refresh, storage
+from shoptrail.session import fresh_folder, unique_name
+from shoptrail.sources import csv_files, tables
 
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +66,236 @@ def day_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def day_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most viewed categories of the default day."""
     return marts.day_top_categories(tables.landed_events(spark, folder))
+
+
+# Filters and raw-line parsing ------------------------------------------------
+
+def filter_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed events whose behaviour is exactly 'pv'."""
+    return filters.filter_behavior(tables.landed_events(spark, folder))
+
+
+def filter_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed events under the default day folder."""
+    return filters.filter_day(tables.landed_events(spark, folder))
+
+
+def scan_event_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty raw line as a CSV record: n_fields and five text fields."""
+    return parse.scan_event_csv(tables.behavior_lines(spark, folder))
+
+
+def drop_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV records with at least five fields and an integer ``ts``."""
+    return parse.drop_malformed_rows(parse.scan_event_csv(tables.behavior_lines(spark, folder))).drop("n_fields")
+
+
+def filter_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed CSV records whose ``ts`` lies in the analysed period."""
+    return filters.filter_time_range(drop_malformed_rows(spark, folder))
+
+
+def drop_blank_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that hold some character other than ASCII blanks."""
+    return parse.drop_blank_lines(tables.behavior_lines(spark, folder))
+
+
+def derive_event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic record's line with the UTC date of its fifth field (NULL when undatable)."""
+    return parse.derive_event_date(tables.topic_records(spark, folder), keep=("topic_partition", "record_offset"))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Undatable topic records with the reason, written as a quarantine table and read back."""
+    bad = parse.quarantine_bad_lines(tables.topic_records(spark, folder), keep=("topic_partition", "record_offset"))
+    path = fresh_folder(spark, "quarantine")
+    bad.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def parse_event_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed events from topic records as the live job parses them, bad lines dropped."""
+    return parse.parse_event_lines(
+        tables.topic_records(spark, folder), keep=("topic_partition", "record_offset", "arrival_ts"))
+
+
+# History preparation ------------------------------------------------------------
+
+def clean_history_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned history records, written as headerless CSV and read back."""
+    return cleaning.clean_history_file(spark, tables.behavior_lines(spark, folder), fresh_folder(spark, "clean")).records
+
+
+def clean_report(spark: SparkSession, folder: str) -> DataFrame:
+    """History lines processed and records kept by cleaning."""
+    return cleaning.clean_report(tables.behavior_lines(spark, folder))
+
+
+def write_event_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned records written as headerless CSV in hour order, read back from the files."""
+    path = fresh_folder(spark, "event-csv")
+    csv_files.write_event_csv(cleaning.cleaned_records(tables.behavior_lines(spark, folder)), path, by_hour=True)
+    return csv_files.read_event_csv(spark, path)
+
+
+def profile_event_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per UTC hour of the history exports, with the hour's day."""
+    return cleaning.profile_event_file(tables.behavior_lines(spark, folder)).hours
+
+
+def sample_history_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-hour plan of an hour-stratified sample of the cleaned history, which is written in hour order."""
+    cleaned = cleaning.clean_history_file(spark, tables.behavior_lines(spark, folder), fresh_folder(spark, "clean"))
+    return cleaning.sample_history_by_hour(spark, cleaned.path, fresh_folder(spark, "sample")).hours
+
+
+def profile_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and first and last ``ts`` of the landed events."""
+    return profile.profile_time_range(tables.landed_events(spark, folder))
+
+
+def profile_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed events per UTC day of ``ts``."""
+    return profile.profile_daily_counts(tables.landed_events(spark, folder))
+
+
+def profile_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed events per absolute UTC hour of ``ts``."""
+    return profile.profile_hourly_counts(tables.landed_events(spark, folder))
+
+
+def _in_period(spark: SparkSession, folder: str) -> DataFrame:
+    ev = tables.landed_events(spark, folder)
+    return ev.where(F.col("ts").between(F.lit(schema.SPAN_START), F.lit(schema.SPAN_END)))
+
+
+def sample_quota(spark: SparkSession, folder: str) -> DataFrame:
+    """Proportional per-hour quotas for sampling the in-period landed events."""
+    return sampling.hour_quotas(sampling.hour_counts(_in_period(spark, folder)))
+
+
+def sample_quota_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotas balanced to the target by a seeded shuffle of hours."""
+    return sampling.balance_quotas(sampling.hour_quotas(sampling.hour_counts(_in_period(spark, folder))))
+
+
+def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour-stratified sample of the in-period landed events."""
+    rows = _in_period(spark, folder)
+    quotas = sampling.balance_quotas(sampling.hour_quotas(sampling.hour_counts(rows)))
+    return sampling.draw_sample(rows, quotas)
+
+
+def sample_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Source size, target, sample size, ratio and hours of the stratified sample."""
+    quotas = sampling.balance_quotas(sampling.hour_quotas(sampling.hour_counts(_in_period(spark, folder))))
+    return sampling.sample_report(quotas)
+
+
+# Reports over the marts ------------------------------------------------------------
+
+def report_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily stats in date order."""
+    return reports.report_daily(daily_stats(spark, folder))
+
+
+def report_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly stats of all days in time order."""
+    return reports.report_hourly(hourly_stats(spark, folder))
+
+
+def report_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel rows in date order."""
+    return reports.report_funnel(funnel_stats(spark, folder))
+
+
+def report_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The default day's stored product ranking, best first."""
+    return reports.report_top_products(top_products(spark, folder))
+
+
+def report_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The default day's stored category ranking, best first."""
+    return reports.report_top_categories(top_categories(spark, folder))
+
+
+def report_best_product_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best stored (product, day) rows."""
+    return reports.report_best_product_days(top_products(spark, folder))
+
+
+def report_best_category_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best stored (category, day) rows."""
+    return reports.report_best_category_days(top_categories(spark, folder))
+
+
+def report_behavior_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest day's behaviour counts with their shares."""
+    return reports.report_behavior_share(daily_stats(spark, folder))
+
+
+def report_funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest funnel day as three stage rows."""
+    return reports.report_funnel_stages(funnel_stats(spark, folder))
+
+
+def latest_day_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly stats of the newest day of the daily stats."""
+    return reports.latest_day_slice(hourly_stats(spark, folder), daily_stats(spark, folder))
+
+
+def validate_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report call with its validated day and top, or the reason it is refused."""
+    return requests.validate_report_requests(tables.report_requests(spark, folder))
+
+
+# Storage and refresh ----------------------------------------------------------------
+
+def _event_table(spark: SparkSession, folder: str) -> str:
+    """Land the typed events by day in a fresh folder and register them as a partitioned table."""
+    ev = tables.landed_events(spark, folder)
+    root = fresh_folder(spark, "landed")
+    storage.land_event_table(ev, root)
+    name = unique_name("landed_events")
+    storage.register_event_table(spark, name, root, ev)
+    return name
+
+
+def _warehouse(spark: SparkSession) -> refresh.Warehouse:
+    return refresh.Warehouse(fresh_folder(spark, "warehouse"), unique_name("marts") + "_")
+
+
+def recover_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of the landed event table after registering its day folders."""
+    return storage.recover_partitions(spark, _event_table(spark, folder))
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all five marts from the landed event table; rows written per mart and day."""
+    return refresh.refresh_all(spark, _event_table(spark, folder), _warehouse(spark))
+
+
+def refresh_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the default day in all five marts; rows written per mart."""
+    return refresh.refresh_day(spark, _event_table(spark, folder), _warehouse(spark), schema.DEFAULT_DAY)
+
+
+def days_to_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that received rows after the last full refresh."""
+    return refresh.days_to_refresh(tables.landed_events(spark, folder))
+
+
+def overwrite_mart_orc(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily stats written twice into an ORC mart table, then read back."""
+    daily = daily_stats(spark, folder)
+    wh = _warehouse(spark)
+    name, location = wh.table("daily_stats"), wh.location("daily_stats")
+    storage.overwrite_table(spark, daily, name, location)
+    storage.overwrite_table(spark, daily, name, location)
+    return spark.table(name).select(*marts.DAILY_COLUMNS)
+
+
+def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at the source files, in the topic and in the landed table."""
+    return reconcile.reconcile_counts(
+        tables.behavior_lines(spark, folder), tables.topic_records(spark, folder), tables.landed_events(spark, folder))

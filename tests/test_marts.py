@@ -1,0 +1,18 @@
+import pytest
+
+from shoptrail.oracle import oracle_queries
+from shoptrail.plans import jobs
+from tests.helpers import assert_same_bag, duck
+
+MART_QUERIES = [
+    "daily_stats", "hourly_stats", "funnel_stats", "top_products", "top_categories",
+    "day_daily_stats", "day_hourly_stats", "day_funnel_stats", "day_top_products", "day_top_categories",
+]
+
+
+@pytest.mark.parametrize("name", MART_QUERIES)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_mart_matches_reference_sql(spark, request, name, which):
+    folder = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_bag(df, duck(folder), oracle_queries()[name])
