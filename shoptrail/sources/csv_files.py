@@ -3,7 +3,9 @@
 Lines are built and parsed with column expressions rather than the CSV data
 source, so the quoting rule is exact: a field holding a comma, double quote, CR
 or LF is quoted with inner quotes doubled, every other field is written as it
-is (blanks, byte-order marks and Unicode included). Files are read with LF as
+is (blanks and Unicode included; a field opening with a byte-order mark is
+quoted so the mark survives readers that skip one at the start of a file).
+Files are read with LF as
 the only line separator, so a carriage return stays inside its field.
 """
 
@@ -15,7 +17,10 @@ from pyspark.sql import functions as F
 from shoptrail import schema
 from shoptrail.functions import csv_fields, epoch_hour_start, int64_or_null, strip_control
 
-_NEEDS_QUOTES = r'[,"\r\n]'
+# Quote a field holding a comma, double quote, CR or LF, and one that starts with
+# a byte-order mark: line readers drop a BOM at the very start of a file, and
+# quoting keeps it inside the field.
+_NEEDS_QUOTES = r'[,"\r\n]|^\x{FEFF}'
 
 
 def csv_field(c: Column) -> Column:
