@@ -15,7 +15,8 @@ from shoptrail import schema
 from shoptrail.operators import filters, marts, parse, profile, reports, requests, sampling
 from shoptrail.plans import cleaning, reconcile, refresh, storage
 from shoptrail.session import fresh_folder, unique_name
-from shoptrail.sources import csv_files, tables
+from shoptrail.sources import csv_files, tables, topic
+from shoptrail.streaming import ingest, landing, live, sinks
 
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,3 +300,123 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at the source files, in the topic and in the landed table."""
     return reconcile.reconcile_counts(
         tables.behavior_lines(spark, folder), tables.topic_records(spark, folder), tables.landed_events(spark, folder))
+
+
+# Topic, landing and live metrics ----------------------------------------------------
+
+def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return topic.subscribe_records(spark, folder)
+
+
+def _run_live(spark: SparkSession, folder: str, which: tuple[str, ...], clock: str = "arrival_ts",
+              delay: str = live.DEFAULT_DELAY) -> live.LiveStore:
+    store = live.LiveStore(fresh_folder(spark, "live"))
+    ev = live.parse_topic(_topic_stream(spark, folder))
+    if clock == "event_time":
+        ev = live.with_event_time(ev)
+    live.run_live_metrics(ev, store, clock, delay, which)
+    return store
+
+
+def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The records the topic receives for the raw lines: key NULL, value the line's bytes."""
+    return topic.topic_payload(tables.behavior_lines(spark, folder), value_col="line")
+
+
+def topic_subscribe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record read from the earliest offset by a checkpointed stream."""
+    root = fresh_folder(spark, "subscribe")
+    ingest.stream_to_files(_topic_stream(spark, folder), f"{root}/records", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/records").select(*topic.RECORD_COLUMNS)
+
+
+def land_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Datable topic lines appended as text under date folders, read back as (value, dt)."""
+    root = fresh_folder(spark, "land")
+    routed = parse.derive_event_date(_topic_stream(spark, folder), line_col="value")
+    sinks.run_to_end(landing.start_land_by_event_date(routed, f"{root}/landed", f"{root}/checkpoint",
+                                                      {"availableNow": True}))
+    return landing.read_landed_text(spark, f"{root}/landed")
+
+
+def land_topic_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole topic landed by event date; one routing row per record (dt or reason)."""
+    store = landing.LandingStore(fresh_folder(spark, "landing"))
+    landing.land_topic(_topic_stream(spark, folder), store)
+    return landing.routing_log(spark, store)
+
+
+def scan_partitioned_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed topic text read back as typed events with schema on read."""
+    store = landing.LandingStore(fresh_folder(spark, "landing"))
+    landing.land_topic(_topic_stream(spark, folder), store)
+    return parse.parse_landed_text(landing.read_landed_text(spark, store.landed))
+
+
+def stream_total_pv(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of parsed live events after the whole topic."""
+    return live.total_value(spark, _run_live(spark, folder, ("total_pv",)))
+
+
+def stream_minute_pv(spark: SparkSession, folder: str) -> DataFrame:
+    """Live events per one-minute window of arrival time."""
+    return live.metric_windows(spark, _run_live(spark, folder, ("minute_pv",)), "minute_pv", "pv")
+
+
+def stream_minute_uv(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct live users per one-minute window of arrival time."""
+    return live.metric_windows(spark, _run_live(spark, folder, ("minute_uv",)), "minute_uv", "uv")
+
+
+def stream_product_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Live views per product in five-minute windows sliding every minute."""
+    return live.product_window_counts(spark, _run_live(spark, folder, ("product_views",)))
+
+
+def stream_hot_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most viewed products of each five-minute sliding window."""
+    return live.hot_products(live.product_window_counts(spark, _run_live(spark, folder, ("product_views",))))
+
+
+def sink_latest_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The metric table (metric, window_end, value) after the whole topic."""
+    return live.metric_values(spark, _run_live(spark, folder, ("total_pv", "minute_pv", "minute_uv")))
+
+
+def sink_accumulated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Accumulated product scores once every sliding window has closed."""
+    return live.accumulated_scores(spark, _run_live(spark, folder, ("product_views",)))
+
+
+def live_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The live job over the whole topic: its metric table (the score table is written too)."""
+    return live.metric_values(spark, _run_live(spark, folder, live.LIVE_QUERIES))
+
+
+def report_hot_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest accumulated live scores."""
+    return live.report_hot_scores(live.accumulated_scores(spark, _run_live(spark, folder, ("product_views",))))
+
+
+def report_live_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Live total and last closed minute's page views and visitors at 2017-12-02 12:00:00 UTC."""
+    records = tables.topic_records(spark, folder).withColumnRenamed("line", "value")
+    return live.live_snapshot(live.parse_topic(records))
+
+
+def stream_cumulative_uv(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct live users since the start, at the end of each non-empty minute."""
+    return live.cumulative_uv(spark, _run_live(spark, folder, ("minute_pv", "first_seen")))
+
+
+def approx_cumulative_uv(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct live users since the start per non-empty minute, from HLL sketches."""
+    return live.approx_cumulative_uv(spark, _run_live(spark, folder, ("sketches",)))
+
+
+def stream_minute_metrics_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute page views and visitors on event time, late events beyond ten minutes dropped."""
+    store = _run_live(spark, folder, ("minute_pv", "minute_uv"), clock="event_time", delay="10 minutes")
+    pv = live.metric_windows(spark, store, "minute_pv", "pv")
+    uv = live.metric_windows(spark, store, "minute_uv", "uv").drop("window_start")
+    return pv.join(uv, "window_end", "left").select("window_start", "window_end", "pv", "uv")
