@@ -90,7 +90,7 @@ def read_landed_text(spark: SparkSession, landed_root: str) -> DataFrame:
 
     Only files committed by the landing query are read (its sink log is honoured).
     """
-    files = spark.read.schema("value string, dt string").option("wholetext", True).text(landed_root)
+    files = spark.read.schema("value string, dt string").text(landed_root, wholetext=True)
     text = F.col("value")
     body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
     lines = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
