@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LIVE_LOG_MARK = "user_behavior.log"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 IN_PROGRESS_SUFFIX = ".tmp"
 
 
@@ -34,7 +35,7 @@ def _lines(files: DataFrame) -> DataFrame:
 def _files(spark: SparkSession, folder: str, streaming: bool, max_files_per_trigger: int | None,
            glob: str | None) -> DataFrame:
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("binaryFile")
+    reader = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if streaming and max_files_per_trigger:
