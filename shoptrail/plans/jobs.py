@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import schema
 from shoptrail.operators import filters, marts, parse, profile, reports, requests, sampling
-from shoptrail.plans import cleaning, reconcile, refresh, storage
+from shoptrail.plans import cleaning, dashboard, reconcile, refresh, storage
 from shoptrail.session import fresh_folder, unique_name
 from shoptrail.sources import csv_files, tables, topic
 from shoptrail.streaming import ingest, landing, live, sinks
@@ -420,3 +420,15 @@ def stream_minute_metrics_event_time(spark: SparkSession, folder: str) -> DataFr
     pv = live.metric_windows(spark, store, "minute_pv", "pv")
     uv = live.metric_windows(spark, store, "minute_uv", "uv").drop("window_start")
     return pv.join(uv, "window_end", "left").select("window_start", "window_end", "pv", "uv")
+
+
+def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One dashboard load over the marts and the live topic at 2017-12-02 12:00:00 UTC."""
+    ev = tables.landed_events(spark, folder)
+    as_of = "2017-12-02 12:00:00"
+    parsed = live.parse_topic(tables.topic_records(spark, folder).withColumnRenamed("line", "value"))
+    return dashboard.dashboard_snapshot(
+        marts.daily_stats(ev), marts.hourly_stats(ev), marts.funnel_stats(ev),
+        marts.top_products(ev), marts.top_categories(ev),
+        live.live_snapshot(parsed, as_of), live.scores_at(parsed, as_of),
+    )

@@ -314,3 +314,19 @@ def _utc_epoch(text: str) -> int:
 
     moment = _dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=_dt.timezone.utc)
     return int(moment.timestamp())
+
+
+def scores_at(ev: DataFrame, as_of: str, clock: str = "arrival_ts") -> DataFrame:
+    """Batch form of the accumulated scores at ``as_of``: (product_id, score).
+
+    Each 'pv' event adds one to each of its five sliding windows that has
+    closed (ended at or before ``as_of``); this is what the streaming score
+    table holds at that moment, recomputed from stored events.
+    """
+    cut = _utc_epoch(as_of)
+    views = ev.where((F.col("behavior") == F.lit("pv")) & (F.col(clock) < F.timestamp_seconds(F.lit(cut))))
+    minute = F.unix_micros(F.window(clock, MINUTE).start) / F.lit(1_000_000)
+    ends = F.filter(F.transform(F.sequence(F.lit(1), F.lit(5)), lambda k: minute.cast("bigint") + k * 60),
+                    lambda end: end <= F.lit(cut))
+    return views.select("product_id", F.size(ends).alias("closed")).groupBy("product_id").agg(
+        F.sum("closed").cast("bigint").alias("score")).where(F.col("score") > 0)
