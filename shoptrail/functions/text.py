@@ -77,4 +77,4 @@ def csv_fields(c: Column | str) -> Column:
         rest = F.regexp_extract(f, _QUOTED_PARTS, 2)
         return F.when(f.startswith('"'), F.concat(inner, rest)).otherwise(f)
 
-    return F.transform(raw, unquote)
+    return F.when(_col(c) == F.lit(""), F.array().cast("array<string>")).otherwise(F.transform(raw, unquote))
