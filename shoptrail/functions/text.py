@@ -16,13 +16,15 @@ _INT_TEXT = r"^[+-]?[0-9]+\z"
 # Blank means only space, tab, LF, VT, FF and CR (or nothing at all).
 _HAS_CONTENT = r"[^ \t\n\x0B\f\r]"
 
-# One CSV field per match, each match starting at the line start or at a comma.
-# A field that opens with a double quote runs to the closing quote (a doubled
-# quote stands for one quote, an unclosed quote runs to the end of the line) and
-# any text after the closing quote is kept literally up to the next comma; other
-# fields run to the next comma and keep their quotes. Possessive quantifiers keep
-# the regex engine from recursing on long junk fields.
-_CSV_FIELD = r'(?s)(?:^|,)("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
+# One CSV field per match, applied to the line with a comma put in front, so
+# that every match starts with its comma and none is empty (after an empty
+# match a regex engine steps over the next character, which would swallow a
+# separator). A field that opens with a double quote runs to the closing quote
+# (a doubled quote stands for one quote, an unclosed quote runs to the end of
+# the line) and any text after the closing quote is kept literally up to the
+# next comma; other fields run to the next comma and keep their quotes.
+# Possessive quantifiers keep the engine from recursing on long junk fields.
+_CSV_FIELD = r'(?s),("(?:[^"]++|"")*+"?[^,]*|[^,]*)'
 _QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
@@ -70,7 +72,7 @@ def csv_fields(c: Column | str) -> Column:
     quote with doubled quotes unescaped; other quotes are literal. An empty line
     gives an empty array.
     """
-    raw = F.regexp_extract_all(_col(c), F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_replace(F.regexp_extract(f, _QUOTED_PARTS, 1), '""', '"')

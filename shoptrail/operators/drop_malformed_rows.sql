@@ -1,7 +1,7 @@
 -- CSV records with at least five fields whose stripped ts is a 64-bit integer.
 WITH raw AS (
   SELECT file_name, line_no,
-         regexp_extract_all(line, '(?s)(?:^|,)("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS f
+         regexp_extract_all(',' || line, '(?s),("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS f
   FROM behavior_lines WHERE line <> ''
 ), rec AS (
   SELECT file_name, line_no, len(f) AS n_fields,

@@ -1,7 +1,7 @@
 -- Each non-empty line as one CSV record: quoted fields unquoted, nothing trimmed.
 WITH raw AS (
   SELECT file_name, line_no,
-         regexp_extract_all(line, '(?s)(?:^|,)("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS f
+         regexp_extract_all(',' || line, '(?s),("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS f
   FROM behavior_lines WHERE line <> ''
 ), clean AS (
   SELECT file_name, line_no,

@@ -1,7 +1,7 @@
 -- Well-formed history records (*.csv files) with ts in the analysed period, five text fields.
 WITH raw AS (
   SELECT file_name, line_no,
-         regexp_extract_all(line, '(?s)(?:^|,)("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS f
+         regexp_extract_all(',' || line, '(?s),("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS f
   FROM behavior_lines WHERE ends_with(file_name, '.csv')
 ), rec AS (
   SELECT file_name, line_no, len(f) AS n_fields,

@@ -1,7 +1,7 @@
 -- History records per absolute UTC hour, well-formed and datable, no period filter.
 WITH raw AS (
   SELECT file_name, line_no,
-         regexp_extract_all(line, '(?s)(?:^|,)("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS f
+         regexp_extract_all(',' || line, '(?s),("(?:[^"]|"")*"?[^,]*|[^,]*)', 1) AS f
   FROM behavior_lines WHERE ends_with(file_name, '.csv')
 ), rec AS (
   SELECT file_name, line_no, len(f) AS n_fields,

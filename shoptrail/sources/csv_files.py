@@ -54,7 +54,12 @@ def write_event_csv(records: DataFrame, path: str, by_hour: bool = False, partit
 
 
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless CSV event files back as five text columns (quotes removed, nothing trimmed)."""
+    """Read headerless CSV event files back as five text columns (quotes removed, nothing trimmed).
+
+    Records are one per line, as event records always are (they come from
+    single lines). A quoted field holding a line feed would be written
+    correctly but is not reassembled here; such files need a whole-file reader.
+    """
     lines = spark.read.option("lineSep", "\n").text(path)
     fields = csv_fields("value")
     return lines.where(F.col("value") != F.lit("")).select(
