@@ -7,11 +7,13 @@ whole-stage code generation and never evaluate Python per row.
 from shoptrail.functions.text import (
     CONTROL_AND_SPACE,
     csv_fields,
+    csv_tokens,
     int64_or_null,
     is_blank_line,
     is_int64_text,
     split_fields,
     strip_control,
+    unquote_csv_field,
 )
 from shoptrail.functions.time import (
     MAX_EPOCH_SECOND,
@@ -31,6 +33,7 @@ __all__ = [
     "MAX_EPOCH_SECOND",
     "MIN_EPOCH_SECOND",
     "csv_fields",
+    "csv_tokens",
     "epoch_day_text",
     "epoch_hour_label",
     "epoch_hour_of_day",
@@ -45,4 +48,5 @@ __all__ = [
     "split_fields",
     "strip_control",
     "to_utc_timestamp_seconds",
+    "unquote_csv_field",
 ]

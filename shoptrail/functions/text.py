@@ -65,18 +65,26 @@ def split_fields(c: Column | str) -> Column:
     return F.split(F.regexp_replace(_col(c), r",+\z", ""), ",", -1)
 
 
+def csv_tokens(c: Column | str) -> Column:
+    """The raw CSV fields of a line, quotes still in place (an empty line gives an empty array)."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_CSV_FIELD), 1)
+    return F.when(_col(c) == F.lit(""), F.array().cast("array<string>")).otherwise(raw)
+
+
+def unquote_csv_field(f: Column) -> Column:
+    """Remove CSV quoting from one raw field: the quoted part unescaped, then any text after it."""
+    inner = F.regexp_replace(F.regexp_extract(f, _QUOTED_PARTS, 1), '""', '"')
+    rest = F.regexp_extract(f, _QUOTED_PARTS, 2)
+    return F.when(f.startswith('"'), F.concat(inner, rest)).otherwise(f)
+
+
 def csv_fields(c: Column | str) -> Column:
     """Parse one line as a CSV record into an array of unquoted, untrimmed fields.
 
     Comma separator; a field opening with a double quote runs to its closing
     quote with doubled quotes unescaped; other quotes are literal. An empty line
-    gives an empty array.
+    gives an empty array. Jobs that need only a few fields should unquote them
+    one by one with ``unquote_csv_field``, which stays in generated code, while
+    this whole-array form runs as an interpreted higher-order function.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_CSV_FIELD), 1)
-
-    def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(f, _QUOTED_PARTS, 1), '""', '"')
-        rest = F.regexp_extract(f, _QUOTED_PARTS, 2)
-        return F.when(f.startswith('"'), F.concat(inner, rest)).otherwise(f)
-
-    return F.when(_col(c) == F.lit(""), F.array().cast("array<string>")).otherwise(F.transform(raw, unquote))
+    return F.transform(csv_tokens(c), unquote_csv_field)

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from shoptrail import schema
 from shoptrail.functions import (
-    csv_fields,
+    csv_tokens,
     epoch_day_text,
     int64_or_null,
     is_blank_line,
     is_int64_text,
     split_fields,
     strip_control,
+    unquote_csv_field,
 )
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -40,12 +41,19 @@ def drop_blank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(~is_blank_line(line_col))
 
 
-def csv_record_columns(line: Column | str) -> list[Column]:
-    """``n_fields`` and the first five CSV fields of a line, as text (missing fields NULL)."""
-    fields = csv_fields(line)
-    return [F.size(fields).cast("int").alias("n_fields")] + [
-        F.get(fields, i).alias(name) for i, name in enumerate(schema.RAW_FIELDS)
-    ]
+def csv_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns, ``n_fields`` and the first five CSV fields of each line (missing fields NULL).
+
+    The line is tokenized once, in its own projection, and only the five
+    fields used are unquoted, so everything stays in generated code.
+    """
+    tokens = lines.select(*keep, csv_tokens(line_col).alias("_tokens"))
+    t = F.col("_tokens")
+    return tokens.select(
+        *keep,
+        F.size(t).cast("int").alias("n_fields"),
+        *[unquote_csv_field(F.get(t, i)).alias(name) for i, name in enumerate(schema.RAW_FIELDS)],
+    )
 
 
 def scan_event_csv(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -55,7 +63,7 @@ def scan_event_csv(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     trimmed and a byte-order mark, carriage return, case and Unicode stay.
     Fields past the fifth are dropped and missing ones are NULL.
     """
-    return lines.where(F.col(line_col) != F.lit("")).select(*keep, *csv_record_columns(line_col))
+    return csv_records(lines.where(F.col(line_col) != F.lit("")), line_col, keep)
 
 
 def well_formed(n_fields: Column | str = "n_fields", ts: Column | str = "ts") -> Column:

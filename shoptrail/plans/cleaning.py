@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoptrail import schema
 from shoptrail.functions import epoch_day_text, epoch_hour_label, in_calendar_range, int64_or_null, strip_control
 from shoptrail.operators import profile, sampling
-from shoptrail.operators.parse import csv_record_columns, well_formed
+from shoptrail.operators.parse import csv_records, well_formed
 from shoptrail.sources.csv_files import read_event_csv, write_event_csv
 
 
@@ -33,7 +33,7 @@ def _ts_value():
 
 def _parsed(lines: DataFrame) -> DataFrame:
     """Every history line as a CSV record; an empty line has zero fields and is malformed."""
-    return history_lines(lines).select(*csv_record_columns("line"))
+    return csv_records(history_lines(lines))
 
 
 def _kept(start: int, end: int):

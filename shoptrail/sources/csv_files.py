@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schema
-from shoptrail.functions import csv_fields, epoch_hour_start, int64_or_null, strip_control
+from shoptrail.functions import csv_tokens, epoch_hour_start, int64_or_null, strip_control, unquote_csv_field
 
 # Quote a field holding a comma, double quote, CR or LF, and one that starts with
 # a byte-order mark: line readers drop a BOM at the very start of a file, and
@@ -61,7 +61,7 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     correctly but is not reassembled here; such files need a whole-file reader.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    fields = csv_fields("value")
-    return lines.where(F.col("value") != F.lit("")).select(
-        *[F.get(fields, i).alias(name) for i, name in enumerate(schema.RAW_FIELDS)]
+    tokens = lines.where(F.col("value") != F.lit("")).select(csv_tokens("value").alias("_tokens"))
+    return tokens.select(
+        *[unquote_csv_field(F.get(F.col("_tokens"), i)).alias(name) for i, name in enumerate(schema.RAW_FIELDS)]
     )
