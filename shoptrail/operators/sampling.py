@@ -15,8 +15,8 @@ it follows the ScaSRS scheme (Meng, "Scalable Simple Random Sampling and
 Stratified Sampling", ICML 2013): rows below a low threshold are accepted
 outright, rows above a high one rejected, and only the thin band between them
 (a few times sqrt(quota) rows) is ranked per hour. An hour whose band misses
-the quota (probability below 1e-5) is ranked in full, in the same plan, so the
-result is always exact.
+the quota (probability below 1e-5) is ranked in full, so the result is always
+exact.
 
 The quota tables hold one row per non-empty hour, bounded by the time span and
 not by the data size, which is what allows broadcasting them.
@@ -88,6 +88,19 @@ def balance_quotas(quotas: DataFrame, target: int = DEFAULT_TARGET, seed: int =
     )
 
 
+def quota_plan(counts: DataFrame, target: int = DEFAULT_TARGET, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per hour: hour_start, n, base_quota, quota (balanced); computed once.
+
+    The drawing step, the report and the per-hour listing all read this small
+    table, so its lineage (a pass over the rows and two windows) is cut with a
+    reliable checkpoint in the session's checkpoint folder.
+    """
+    base = hour_quotas(counts, target)
+    balanced = balance_quotas(base, target, seed)
+    plan = base.withColumnRenamed("quota", "base_quota").join(balanced.select("hour_start", "quota"), "hour_start")
+    return plan.checkpoint(eager=True)
+
+
 def _uniform_key(df: DataFrame, seed: int):
     """Seeded pseudo-random u in [0, 1) from the row's content (identical rows share it)."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
@@ -119,35 +132,50 @@ def draw_sample(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED, ts
     ``rows`` must hold the rows the quotas were counted from (non-NULL ``ts``).
     Which rows is fixed by the seed and the rows' content, not by partitioning;
     identical rows are interchangeable.
+
+    One pass keeps the candidates (u below the hour's high bound), about the
+    sample size plus a thin band, and checkpoints them; per-hour counts of the
+    candidates decide each hour's path:
+
+    * usual: all rows below the low bound are taken, and the band between the
+      bounds is ranked to fill the rest of the quota;
+    * too many below the low bound: those candidates are ranked;
+    * too few candidates: the hour's full rows are ranked (this branch reads the
+      input again, and adaptive execution skips it when no hour needs it).
     """
     cols = rows.columns
-    limits = F.broadcast(_thresholds(quotas))
+    limits = _thresholds(quotas)
     keyed = (
         rows.where(F.col(ts_col).isNotNull())
         .withColumn("_u", _uniform_key(rows, seed))
         .withColumn("hour_start", epoch_hour_start(ts_col))
-        .join(limits, "hour_start")
-    )
-    band = keyed.groupBy("hour_start").agg(
-        F.count_if(F.col("_u") < F.col("_lo")).alias("_accepted"),
-        F.count_if(F.col("_u") < F.col("_hi")).alias("_below_hi"),
+        .join(F.broadcast(limits), "hour_start")
     )
-    # An hour is on the fast path when its band [lo, hi) holds the quota's boundary.
-    plan = F.broadcast(
-        _thresholds(quotas).join(band, "hour_start").select(
-            "hour_start",
-            ((F.col("_accepted") <= F.col("_k")) & (F.col("_k") <= F.col("_below_hi"))).alias("_fast"),
-            "_accepted",
-        )
+    candidates = keyed.where(F.col("_u") < F.col("_hi")).checkpoint(eager=True)
+    counts = candidates.groupBy("hour_start").agg(
+        F.count_if(F.col("_u") < F.col("_lo")).alias("_accepted"), F.count(F.lit(1)).alias("_below_hi"))
+    plan = limits.join(counts, "hour_start", "left").select(
+        "hour_start", "_k",
+        F.coalesce("_accepted", F.lit(0)).alias("_accepted"),
+        F.coalesce("_below_hi", F.lit(0)).alias("_below_hi"),
+    ).withColumn(
+        "_path",
+        F.when(F.col("_below_hi") < F.col("_k"), F.lit("full"))
+        .when(F.col("_accepted") > F.col("_k"), F.lit("over"))
+        .otherwise(F.lit("usual")),
     )
-    routed = keyed.join(plan, "hour_start")
-    fast = F.col("_fast")
-    accepted = routed.where(fast & (F.col("_u") < F.col("_lo")))
-    pool = routed.where(~fast | ((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))))
-    need = F.when(fast, F.col("_k") - F.col("_accepted")).otherwise(F.col("_k"))
+    routed = candidates.drop("_k").join(F.broadcast(plan), "hour_start")
+    usual = F.col("_path") == "usual"
+    taken = routed.where(usual & (F.col("_u") < F.col("_lo")))
+    ranked_candidates = routed.where(
+        (usual & (F.col("_u") >= F.col("_lo"))) | ((F.col("_path") == "over") & (F.col("_u") < F.col("_lo"))))
+    full_hours = F.broadcast(plan.where(F.col("_path") == "full"))
+    ranked_full = keyed.drop("_k").join(full_hours, "hour_start")
+    pool = ranked_candidates.unionByName(ranked_full)
+    need = F.when(usual, F.col("_k") - F.col("_accepted")).otherwise(F.col("_k"))
     order = Window.partitionBy("hour_start").orderBy("_u", *cols)
     chosen = pool.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= need)
-    return accepted.select(*cols).unionByName(chosen.select(*cols))
+    return taken.select(*cols).unionByName(chosen.select(*cols))
 
 
 def sample_report(quotas: DataFrame, target: int = DEFAULT_TARGET) -> DataFrame:

@@ -37,7 +37,9 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 
 def _kept(start: int, end: int):
-    return well_formed() & F.coalesce(_ts_value().between(F.lit(start), F.lit(end)), F.lit(False))
+    # An integer ts inside [start, end] is also well formed; only the field count remains.
+    in_range = _ts_value().between(F.lit(start), F.lit(end))
+    return F.coalesce((F.col("n_fields") >= 5) & in_range, F.lit(False))
 
 
 def cleaned_records(lines: DataFrame, start: int = schema.SPAN_START, end: int = schema.SPAN_END) -> DataFrame:
@@ -125,14 +127,8 @@ def sample_history_by_hour(spark: SparkSession, cleaned_path: str, out_path: str
     (after balancing) and taken = min(quota, n).
     """
     records = read_event_csv(spark, cleaned_path).withColumn("_ts", _ts_value())
-    counts = sampling.hour_counts(records, "_ts")
-    base = sampling.hour_quotas(counts, target)
-    balanced = sampling.balance_quotas(base, target, seed)
-    sample = sampling.draw_sample(records, balanced, seed, "_ts").select(*schema.RAW_FIELDS)
+    plan = sampling.quota_plan(sampling.hour_counts(records, "_ts"), target, seed)
+    sample = sampling.draw_sample(records, plan, seed, "_ts").select(*schema.RAW_FIELDS)
     write_event_csv(sample, out_path, by_hour=True)
-    hours = (
-        base.withColumnRenamed("quota", "base_quota")
-        .join(balanced.select("hour_start", "quota"), "hour_start")
-        .select("hour_start", "n", "base_quota", "quota", F.least("quota", "n").alias("taken"))
-    )
-    return HistorySample(out_path, read_event_csv(spark, out_path), hours, sampling.sample_report(balanced, target))
+    hours = plan.select("hour_start", "n", "base_quota", "quota", F.least("quota", "n").alias("taken"))
+    return HistorySample(out_path, read_event_csv(spark, out_path), hours, sampling.sample_report(plan, target))

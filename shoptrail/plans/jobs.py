@@ -183,14 +183,12 @@ def sample_quota_balance(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Hour-stratified sample of the in-period landed events."""
     rows = _in_period(spark, folder)
-    quotas = sampling.balance_quotas(sampling.hour_quotas(sampling.hour_counts(rows)))
-    return sampling.draw_sample(rows, quotas)
+    return sampling.draw_sample(rows, sampling.quota_plan(sampling.hour_counts(rows)))
 
 
 def sample_report(spark: SparkSession, folder: str) -> DataFrame:
     """Source size, target, sample size, ratio and hours of the stratified sample."""
-    quotas = sampling.balance_quotas(sampling.hour_quotas(sampling.hour_counts(_in_period(spark, folder))))
-    return sampling.sample_report(quotas)
+    return sampling.sample_report(sampling.quota_plan(sampling.hour_counts(_in_period(spark, folder))))
 
 
 # Reports over the marts ------------------------------------------------------------

@@ -16,7 +16,10 @@ def build_session(app_name: str = "shoptrail", master: str | None = None, **conf
     """A session with the settings these jobs are tuned for.
 
     AQE re-plans shuffles at run time (coalescing small partitions and
-    splitting skewed ones); the Spark UI stays off. Extra settings override.
+    splitting skewed ones); the Spark UI stays off. Generated methods above
+    8000 bytes of bytecode fall back to smaller per-expression code: HotSpot
+    never JIT-compiles larger methods, and the raw-line parsers fuse many
+    regular expressions into one stage. Extra settings override.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +30,7 @@ def build_session(app_name: str = "shoptrail", master: str | None = None, **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     settings.update(conf)
     for k, v in settings.items():
