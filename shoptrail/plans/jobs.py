@@ -250,35 +250,10 @@ def validate_report_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 # Storage and refresh ----------------------------------------------------------------
 
-def _event_table(spark: SparkSession, folder: str) -> str:
-    """Land the typed events by day in a fresh folder and register them as a partitioned table."""
-    ev = tables.landed_events(spark, folder)
-    root = fresh_folder(spark, "landed")
-    storage.land_event_table(ev, root)
-    name = unique_name("landed_events")
-    storage.register_event_table(spark, name, root, ev)
-    return name
-
-
 def _warehouse(spark: SparkSession) -> refresh.Warehouse:
     return refresh.Warehouse(fresh_folder(spark, "warehouse"), unique_name("marts") + "_")
 
 
-def recover_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Days of the landed event table after registering its day folders."""
-    return storage.recover_partitions(spark, _event_table(spark, folder))
-
-
-def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild all five marts from the landed event table; rows written per mart and day."""
-    return refresh.refresh_all(spark, _event_table(spark, folder), _warehouse(spark))
-
-
-def refresh_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the default day in all five marts; rows written per mart."""
-    return refresh.refresh_day(spark, _event_table(spark, folder), _warehouse(spark), schema.DEFAULT_DAY)
-
-
 def days_to_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Days that received rows after the last full refresh."""
     return refresh.days_to_refresh(tables.landed_events(spark, folder))
