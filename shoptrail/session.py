@@ -12,14 +12,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "shoptrail", master: str | None = None, **conf: str) -> SparkSession:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(app_name: str = "shoptrail", master: str | None = None, rocksdb_state: bool = True,
+                  **conf: str) -> SparkSession:
     """A session with the settings these jobs are tuned for.
 
     AQE re-plans shuffles at run time (coalescing small partitions and
     splitting skewed ones); the Spark UI stays off. Generated methods above
     8000 bytes of bytecode fall back to smaller per-expression code: HotSpot
     never JIT-compiles larger methods, and the raw-line parsers fuse many
-    regular expressions into one stage. Extra settings override.
+    regular expressions into one stage. Streaming state lives in RocksDB
+    (off the JVM heap, with changelog checkpoints) unless ``rocksdb_state`` is
+    false: the exact cumulative visitor count keeps one state row per user.
+    Extra settings override.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +39,9 @@ def build_session(app_name: str = "shoptrail", master: str | None = None, **conf
         "spark.sql.sources.partitionOverwriteMode": "static",
         "spark.sql.codegen.hugeMethodLimit": "8000",
     }
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     settings.update(conf)
     for k, v in settings.items():
         builder = builder.config(k, v)

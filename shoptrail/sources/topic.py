@@ -64,13 +64,20 @@ def _project_kafka(df: DataFrame) -> DataFrame:
 
 
 def subscribe_kafka(spark: SparkSession, servers: str, topic: str = TOPIC, start: str = "earliest",
-                    max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Stream the topic as text records, from the earliest offset or only new records ('latest')."""
+                    max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Stream the topic as text records, from the earliest offset or only new records ('latest').
+
+    A topic with few partitions would make every micro-batch as narrow, so
+    offset ranges are split into at least ``min_partitions`` tasks (default:
+    the cluster's task slots).
+    """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
+    slots = min_partitions or spark.sparkContext.defaultParallelism
     reader = (
         spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic).option("startingOffsets", start)
+        .option("minPartitions", str(slots))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
