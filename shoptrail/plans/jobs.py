@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schema
-from shoptrail.operators import filters, marts, parse, profile, reports, requests, sampling
+from shoptrail.operators import filters, marts, parse, profile, quality, reports, requests, sampling
 from shoptrail.plans import cleaning, dashboard, reconcile, refresh, storage
 from shoptrail.session import fresh_folder, unique_name
 from shoptrail.sources import csv_files, tables, topic
@@ -405,3 +405,15 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         marts.top_products(ev), marts.top_categories(ev),
         live.live_snapshot(parsed, as_of), live.scores_at(parsed, as_of),
     )
+
+
+# Data quality of the landed table -----------------------------------------------------
+
+def repeated_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed day: rows, distinct events and rows repeating an identical earlier one."""
+    return quality.repeated_rows_by_day(tables.landed_events(spark, folder))
+
+
+def landing_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed day: how long after their event time rows landed, and how many over an hour late."""
+    return quality.landing_delay_by_day(tables.landed_events(spark, folder))

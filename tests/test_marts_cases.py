@@ -119,3 +119,13 @@ def test_reports_on_empty_marts(spark, ev):
     assert reports.report_behavior_share(empty).count() == 0
     assert reports.report_funnel_stages(marts.funnel_stats(ev.limit(0))).count() == 0
     assert reports.latest_day_slice(marts.hourly_stats(ev), empty).count() == 0
+
+
+def test_landing_delay(spark):
+    from shoptrail.operators import quality
+
+    at = dt.datetime(2017, 11, 25, 1, 0, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, 1, "pv", 1511568000 + s, "2017-11-25", at) for s in (0, 1800, 3599)] + [
+        (1, 1, 1, "pv", None, "2017-11-25", at)]
+    got = quality.landing_delay_by_day(spark.createDataFrame(rows, schema.LANDED_EVENT)).first()
+    assert (got.rows, got.late_rows, got.max_delay, got.p50_delay) == (3, 0, 3600, 1800)
