@@ -45,9 +45,12 @@ def epoch_day_text(ts: Column | str) -> Column:
 
 
 def epoch_hour_start(ts: Column | str) -> Column:
-    """Start of the absolute UTC hour: ``ts - (ts mod 3600)`` with a non-negative remainder."""
+    """Start of the absolute UTC hour: ``ts - (ts mod 3600)`` with a non-negative remainder.
+
+    NULL outside years 0001-9999, where the subtraction could overflow.
+    """
     ts = _col(ts)
-    return ts - F.pmod(ts, F.lit(SECONDS_PER_HOUR))
+    return _guarded(ts, ts - F.pmod(ts, F.lit(SECONDS_PER_HOUR)))
 
 
 def epoch_hour_of_day(ts: Column | str) -> Column:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions import in_calendar_range
+
 EVENT_KEY = ["user_id", "product_id", "category_id", "behavior", "ts"]
 
 
@@ -34,7 +36,7 @@ def repeated_rows_by_day(ev: DataFrame) -> DataFrame:
 
 
 def landing_delay_by_day(ev: DataFrame, late_after: int = 3600, accuracy: int = 10000) -> DataFrame:
-    """Per landed day, for rows with an event time: how long after ``ts`` they landed.
+    """Per landed day, for rows whose ``ts`` is a date (years 0001-9999): how long after it they landed.
 
     Columns: dt, rows, late_rows (landed more than ``late_after`` seconds
     after the event), max_delay and approximate median and 95th-percentile
@@ -43,7 +45,7 @@ def landing_delay_by_day(ev: DataFrame, late_after: int = 3600, accuracy: int =
     delay = F.unix_seconds(F.col("landed_at")) - F.col("ts")
     q = F.percentile_approx("delay", [0.5, 0.95], accuracy)
     return (
-        ev.where(F.col("dt").isNotNull() & F.col("ts").isNotNull())
+        ev.where(F.col("dt").isNotNull() & in_calendar_range("ts"))
         .select("dt", delay.alias("delay"))
         .groupBy("dt")
         .agg(

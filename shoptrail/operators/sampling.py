@@ -29,7 +29,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions import epoch_hour_start, half_even_quotient
+from shoptrail.functions import epoch_hour_start, half_even_quotient, in_calendar_range
 from shoptrail.operators.params import require_positive
 
 DEFAULT_TARGET = 1_000_000
@@ -40,9 +40,9 @@ _MISS_PROBABILITY = 1e-5
 
 
 def hour_counts(ev: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Rows per absolute UTC hour of a non-NULL integer ``ts``: (hour_start, n)."""
+    """Rows per absolute UTC hour of ``ts`` (rows whose ``ts`` is not a date are skipped): (hour_start, n)."""
     return (
-        ev.where(F.col(ts_col).isNotNull())
+        ev.where(in_calendar_range(ts_col))
         .groupBy(epoch_hour_start(ts_col).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -60,7 +60,7 @@ def hour_quotas(counts: DataFrame, target: int = DEFAULT_TARGET) -> DataFrame:
     total = F.sum("n").over(whole)
     return counts.select(
         "hour_start", "n",
-        (F.lit(1) + half_even_quotient(spare * F.col("n"), total)).cast("bigint").alias("quota"),
+        (F.lit(1) + half_even_quotient(spare.cast("decimal(38,0)") * F.col("n"), total)).cast("bigint").alias("quota"),
     )
 
 
@@ -146,7 +146,7 @@ def draw_sample(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED, ts
     cols = rows.columns
     limits = _thresholds(quotas)
     keyed = (
-        rows.where(F.col(ts_col).isNotNull())
+        rows.where(in_calendar_range(ts_col))
         .withColumn("_u", _uniform_key(rows, seed))
         .withColumn("hour_start", epoch_hour_start(ts_col))
         .join(F.broadcast(limits), "hour_start")

@@ -119,3 +119,18 @@ def test_half_up_ratio_rounds_exact_quotient(spark):
     assert got == [0.0713, 0.3333, 2.0, 0.0, None, 0.625]
     pct = [r.r for r in df.select(half_up_ratio("a", "b", 2, scale=100).alias("r")).collect()]
     assert pct[0] == 7.13 and pct[5] == 62.5
+
+
+def test_extreme_timestamps_never_raise(spark):
+    from shoptrail.functions import epoch_hour_start
+    from shoptrail.operators import profile, quality, sampling
+
+    big = [(-9223372036854775808,), (9223372036854775807,), (-62135596801,), (1511568000,)]
+    df = spark.createDataFrame(big, "ts long")
+    assert [r.h for r in df.select(epoch_hour_start("ts").alias("h")).collect()] == [None, None, None, 1511568000]
+    ev = spark.createDataFrame(
+        [(1, 1, 1, "pv", t[0], "2017-11-25", __import__("datetime").datetime(2017, 12, 3)) for t in big],
+        "user_id long, product_id long, category_id long, behavior string, ts long, dt string, landed_at timestamp")
+    assert profile.profile_hourly_counts(ev).count() == 1
+    assert quality.landing_delay_by_day(ev).first().rows == 1
+    assert sampling.hour_counts(ev).count() == 1
