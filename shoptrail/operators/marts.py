@@ -51,6 +51,41 @@ def day_user_activity(ev: DataFrame) -> DataFrame:
     )
 
 
+def day_hour_user_activity(ev: DataFrame) -> DataFrame:
+    """Per (dt, UTC hour of ts, user_id): rows and rows of each known behaviour.
+
+    ``hour`` is NULL for rows without ``ts``. Rolling it up over hours gives
+    ``day_user_activity``, and over users gives ``hourly_stats``, so one pass
+    over the events feeds three marts.
+    """
+    return (
+        ev.where(F.col("dt").isNotNull())
+        .groupBy("dt", F.when(F.col("ts").isNotNull(), epoch_hour_of_day("ts")).alias("hour"), "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.count_if(_is(b)).alias(f"n_{b}") for b in schema.BEHAVIORS],
+        )
+    )
+
+
+def day_activity_from_hours(hour_activity: DataFrame) -> DataFrame:
+    """``day_user_activity`` rows rolled up from ``day_hour_user_activity`` rows."""
+    return hour_activity.groupBy("dt", "user_id").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        *[F.sum(f"n_{b}").cast("bigint").alias(f"n_{b}") for b in schema.BEHAVIORS],
+    )
+
+
+def hourly_from_activity(hour_activity: DataFrame) -> DataFrame:
+    """``hourly_stats`` rolled up from ``day_hour_user_activity`` rows."""
+    return (
+        hour_activity.where(F.col("hour").isNotNull())
+        .groupBy("dt", "hour")
+        .agg(F.sum("n").cast("bigint").alias("pv"), F.count("user_id").alias("uv"))
+        .select(*HOURLY_COLUMNS)
+    )
+
+
 def daily_from_activity(activity: DataFrame) -> DataFrame:
     """``daily_stats`` from ``day_user_activity`` rows."""
     return (

@@ -4,10 +4,12 @@ The marts are day-partitioned ORC tables named ``<prefix>daily_stats``,
 ``<prefix>hourly_stats``, ``<prefix>funnel_stats``, ``<prefix>top_products``
 and ``<prefix>top_categories`` under one warehouse folder.
 
-The full refresh shares work between marts: the per-(day, user) aggregate that
-feeds both the daily and the funnel mart is computed once and kept on executor
-storage (memory, then disk) for the two writes, and released afterwards. It is
-one row per active user and day, far smaller than the events.
+The full refresh shares work between marts: one per-(day, hour, user)
+aggregate of the events feeds the daily, funnel and hourly marts. It is kept
+on executor storage (memory, then disk) for those three writes and released
+afterwards; it has one row per user and active hour, far fewer than the
+events. The two rankings group by other keys and scan the events themselves,
+with column pruning, so a full refresh reads the events three times, not five.
 
 Neither job is atomic across the five tables; recovery is to run it again,
 which is safe because both jobs are repeatable.
@@ -64,19 +66,20 @@ def refresh_all(spark: SparkSession, events_table: str, wh: Warehouse, k: int =
     """
     storage.recover_partitions(spark, events_table)
     ev = spark.table(events_table)
-    activity = marts.day_user_activity(ev).persist(StorageLevel.MEMORY_AND_DISK)
+    hours = marts.day_hour_user_activity(ev).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        activity = marts.day_activity_from_hours(hours)
         results = {
             "daily_stats": marts.daily_from_activity(activity),
             "funnel_stats": marts.funnel_from_activity(activity),
-            "hourly_stats": marts.hourly_stats(ev),
+            "hourly_stats": marts.hourly_from_activity(hours),
             "top_products": marts.top_products(ev, k),
             "top_categories": marts.top_categories(ev, k),
         }
         for mart, df in results.items():
             storage.overwrite_table(spark, df, wh.table(mart), wh.location(mart))
     finally:
-        activity.unpersist()
+        hours.unpersist()
     return _summary(spark, wh)
 
 

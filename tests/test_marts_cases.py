@@ -129,3 +129,14 @@ def test_landing_delay(spark):
         (1, 1, 1, "pv", None, "2017-11-25", at)]
     got = quality.landing_delay_by_day(spark.createDataFrame(rows, schema.LANDED_EVENT)).first()
     assert (got.rows, got.late_rows, got.max_delay, got.p50_delay) == (3, 0, 3600, 1800)
+
+
+def test_marts_from_the_shared_hourly_aggregate(spark, sf0001):
+    from shoptrail.sources import tables
+
+    ev = tables.landed_events(spark, sf0001)
+    hours = marts.day_hour_user_activity(ev)
+    day = marts.day_activity_from_hours(hours)
+    assert sorted(marts.daily_from_activity(day).collect()) == sorted(marts.daily_stats(ev).collect())
+    assert sorted(marts.funnel_from_activity(day).collect()) == sorted(marts.funnel_stats(ev).collect())
+    assert sorted(marts.hourly_from_activity(hours).collect()) == sorted(marts.hourly_stats(ev).collect())
