@@ -59,6 +59,15 @@ def _summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
+def _one_writer_per_day(mart: DataFrame) -> DataFrame:
+    """Route each day's mart rows to one task, so a day partition gets one file.
+
+    A mart holds at most 24 rows per day, so this shuffle is tiny, while
+    without it every task would write a small file into every day folder.
+    """
+    return mart.repartition("dt")
+
+
 def refresh_all(spark: SparkSession, events_table: str, wh: Warehouse, k: int = schema.TOP_K) -> DataFrame:
     """Discover landed days, then rebuild all five marts in full from the event table.
 
@@ -77,7 +86,7 @@ def refresh_all(spark: SparkSession, events_table: str, wh: Warehouse, k: int =
             "top_categories": marts.top_categories(ev, k),
         }
         for mart, df in results.items():
-            storage.overwrite_table(spark, df, wh.table(mart), wh.location(mart))
+            storage.overwrite_table(spark, _one_writer_per_day(df), wh.table(mart), wh.location(mart))
     finally:
         hours.unpersist()
     return _summary(spark, wh)
@@ -102,7 +111,7 @@ def refresh_day(spark: SparkSession, events_table: str, wh: Warehouse, day: str,
         "top_categories": marts.day_top_categories(ev, day, k),
     }
     for mart, df in results.items():
-        storage.overwrite_day(spark, df, wh.table(mart), wh.location(mart), day)
+        storage.overwrite_day(spark, df.coalesce(1), wh.table(mart), wh.location(mart), day)
     counts = [
         spark.table(wh.table(m)).where(F.col("dt") == F.lit(day)).agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(m).alias("mart"), F.lit(day).alias("dt"), "n_rows")
