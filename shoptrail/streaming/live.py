@@ -288,6 +288,31 @@ def approx_cumulative_uv(spark: SparkSession, store: LiveStore) -> DataFrame:
     return est.select("window_end", F.max("e").over(running).alias("uv_estimate"))
 
 
+def current_live_metrics(spark: SparkSession, store: LiveStore, as_of: str | None = None) -> DataFrame:
+    """What the live panel shows, read from the stored metric table: total_pv, minute_pv, minute_uv.
+
+    The minute values come from the latest non-empty window that ended by
+    ``as_of`` (by the latest stored window when ``as_of`` is None); an empty
+    minute leaves the previous one showing, and a metric never written is 0.
+    The total is the running total as last written.
+    """
+    values = metric_values(spark, store)
+    windows = values.where(F.col("metric").isin("minute_pv", "minute_uv"))
+    if as_of is not None:
+        windows = windows.where(F.col("window_end") <= F.timestamp_seconds(F.lit(_utc_epoch(as_of))))
+    pv_end = F.when(F.col("metric") == "minute_pv", F.col("window_end"))
+    uv_end = F.when(F.col("metric") == "minute_uv", F.col("window_end"))
+    minute = windows.agg(
+        F.max_by(F.when(F.col("metric") == "minute_pv", F.col("value")), pv_end).alias("minute_pv"),
+        F.max_by(F.when(F.col("metric") == "minute_uv", F.col("value")), uv_end).alias("minute_uv"),
+        F.max(pv_end).alias("_pv_end"), F.max(uv_end).alias("_uv_end"),
+    )
+    total = values.where(F.col("metric") == "total_pv").agg(F.max("value").alias("total_pv"))
+    both = minute.unionByName(total, allowMissingColumns=True).agg(
+        F.max("total_pv").alias("total_pv"), F.max("minute_pv").alias("minute_pv"), F.max("minute_uv").alias("minute_uv"))
+    return both.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_pv", "minute_pv", "minute_uv")])
+
+
 def live_snapshot(ev: DataFrame, as_of: str = "2017-12-02 12:00:00", clock: str = "arrival_ts") -> DataFrame:
     """What the live panel shows at ``as_of``: total_pv, minute_pv, minute_uv.
 

@@ -80,6 +80,20 @@ def test_live_metrics_over_micro_batches(spark):
     assert [round(v) for _, v in approx] == [2, 2, 3]
 
 
+def test_panel_from_the_metric_table(spark):
+    folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
+    _stage(folder, EVENTS)
+    _run(spark, folder, store, ("total_pv", "minute_pv", "minute_uv"))
+    now = live.current_live_metrics(spark, store).first()
+    assert (now.total_pv, now.minute_pv, now.minute_uv) == (5, 1, 1)
+    then = live.current_live_metrics(spark, store, "2017-12-02 00:03:10").first()
+    assert (then.minute_pv, then.minute_uv) == (1, 1)
+    early = live.current_live_metrics(spark, store, "2017-12-02 00:01:00").first()
+    assert (early.minute_pv, early.minute_uv) == (3, 2)
+    empty = live.current_live_metrics(spark, live.LiveStore(fresh_folder(spark, "test-none"))).first()
+    assert tuple(empty) == (0, 0, 0)
+
+
 def test_restart_continues_without_double_counting(spark):
     folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
     _stage(folder, EVENTS[:3])
