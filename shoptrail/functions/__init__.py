@@ -25,6 +25,7 @@ from shoptrail.functions.time import (
     epoch_second_label,
     in_calendar_range,
     to_utc_timestamp_seconds,
+    utc_text_epoch,
 )
 from shoptrail.functions.numeric import half_even_quotient, half_up_ratio
 
@@ -49,4 +50,5 @@ __all__ = [
     "strip_control",
     "to_utc_timestamp_seconds",
     "unquote_csv_field",
+    "utc_text_epoch",
 ]

@@ -7,6 +7,8 @@ range-check with ``in_calendar_range`` before turning seconds into dates.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,3 +91,9 @@ def to_utc_timestamp_seconds(ts: Column | str) -> Column:
     """Epoch seconds as a TIMESTAMP instant (session-zone independent); NULL when out of range."""
     ts = _col(ts)
     return _guarded(ts, F.timestamp_seconds(ts))
+
+
+def utc_text_epoch(text: str) -> int:
+    """Epoch seconds of a 'yyyy-MM-dd HH:mm:ss' text read as UTC (a job parameter, not a column)."""
+    moment = _dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=_dt.timezone.utc)
+    return int(moment.timestamp())

@@ -29,7 +29,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions import epoch_hour_start, half_even_quotient, in_calendar_range
+from shoptrail.functions import epoch_hour_start, half_even_quotient, half_up_ratio, in_calendar_range
 from shoptrail.operators.params import require_positive
 
 DEFAULT_TARGET = 1_000_000
@@ -180,8 +180,6 @@ def draw_sample(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED, ts
 
 def sample_report(quotas: DataFrame, target: int = DEFAULT_TARGET) -> DataFrame:
     """One row: total (N), target, sampled (sum of min(quota, n)), ratio_pct and hours (H)."""
-    from shoptrail.functions import half_up_ratio
-
     agg = quotas.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
         F.coalesce(F.sum(F.least("quota", "n")), F.lit(0)).cast("bigint").alias("sampled"),

@@ -17,7 +17,6 @@ which is safe because both jobs are repeatable.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schema
+from shoptrail.functions import utc_text_epoch
 from shoptrail.operators import marts
 from shoptrail.operators.params import require_day
 from shoptrail.plans import storage
@@ -123,18 +123,12 @@ def refresh_day(spark: SparkSession, events_table: str, wh: Warehouse, day: str,
     return out
 
 
-def utc_epoch(text: str) -> int:
-    """Epoch seconds of a 'yyyy-MM-dd HH:mm:ss' UTC text."""
-    moment = _dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=_dt.timezone.utc)
-    return int(moment.timestamp())
-
-
 def days_to_refresh(ev: DataFrame, since: str = "2017-12-03 00:00:00") -> DataFrame:
     """Landed days that received rows after ``since`` (UTC): dt, late_rows, last_landed_at.
 
     These are the days a one-day refresh must rebuild after the last full one.
     """
-    cutoff = F.timestamp_seconds(F.lit(utc_epoch(since)))
+    cutoff = F.timestamp_seconds(F.lit(utc_text_epoch(since)))
     return (
         ev.where(F.col("dt").isNotNull() & (F.col("landed_at") > cutoff))
         .groupBy("dt")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail import schema
-from shoptrail.functions import to_utc_timestamp_seconds
+from shoptrail.functions import to_utc_timestamp_seconds, utc_text_epoch
 from shoptrail.operators.params import require_positive
 from shoptrail.operators.parse import parse_event_lines
 from shoptrail.streaming.sinks import BatchTable, latest_by_key, run_stream, run_to_end
@@ -234,7 +234,7 @@ def accumulated_scores(spark: SparkSession, store: LiveStore, as_of: str | None
     """
     windows = product_window_counts(spark, store)
     if as_of is not None:
-        windows = windows.where(F.col("window_end") <= F.timestamp_seconds(F.lit(_utc_epoch(as_of))))
+        windows = windows.where(F.col("window_end") <= F.timestamp_seconds(F.lit(utc_text_epoch(as_of))))
     return windows.groupBy("product_id").agg(F.sum("pv").cast("bigint").alias("score"))
 
 
@@ -299,7 +299,7 @@ def current_live_metrics(spark: SparkSession, store: LiveStore, as_of: str | Non
     values = metric_values(spark, store)
     windows = values.where(F.col("metric").isin("minute_pv", "minute_uv"))
     if as_of is not None:
-        windows = windows.where(F.col("window_end") <= F.timestamp_seconds(F.lit(_utc_epoch(as_of))))
+        windows = windows.where(F.col("window_end") <= F.timestamp_seconds(F.lit(utc_text_epoch(as_of))))
     pv_end = F.when(F.col("metric") == "minute_pv", F.col("window_end"))
     uv_end = F.when(F.col("metric") == "minute_uv", F.col("window_end"))
     minute = windows.agg(
@@ -320,7 +320,7 @@ def live_snapshot(ev: DataFrame, as_of: str = "2017-12-02 12:00:00", clock: str
     come from the latest non-empty one-minute window that ended by ``as_of``
     (an empty minute leaves the previous one showing); 0 when there is none.
     """
-    cut = F.timestamp_seconds(F.lit(_utc_epoch(as_of)))
+    cut = F.timestamp_seconds(F.lit(utc_text_epoch(as_of)))
     per_minute = (
         ev.where(F.col(clock) < cut)
         .groupBy(F.window(clock, MINUTE).alias("w"))
@@ -334,13 +334,6 @@ def live_snapshot(ev: DataFrame, as_of: str = "2017-12-02 12:00:00", clock: str
     )
 
 
-def _utc_epoch(text: str) -> int:
-    import datetime as _dt
-
-    moment = _dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=_dt.timezone.utc)
-    return int(moment.timestamp())
-
-
 def scores_at(ev: DataFrame, as_of: str, clock: str = "arrival_ts") -> DataFrame:
     """Batch form of the accumulated scores at ``as_of``: (product_id, score).
 
@@ -348,7 +341,7 @@ def scores_at(ev: DataFrame, as_of: str, clock: str = "arrival_ts") -> DataFrame
     closed (ended at or before ``as_of``); this is what the streaming score
     table holds at that moment, recomputed from stored events.
     """
-    cut = _utc_epoch(as_of)
+    cut = utc_text_epoch(as_of)
     views = ev.where((F.col("behavior") == F.lit("pv")) & (F.col(clock) < F.timestamp_seconds(F.lit(cut))))
     minute = F.unix_micros(F.window(clock, MINUTE).start) / F.lit(1_000_000)
     ends = F.filter(F.transform(F.sequence(F.lit(1), F.lit(5)), lambda k: minute.cast("bigint") + k * 60),

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from shoptrail import schema
 from shoptrail.operators import marts, reports
 from shoptrail.plans import cleaning, jobs
 from shoptrail.session import fresh_folder

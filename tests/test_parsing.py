@@ -1,7 +1,6 @@
 """Reading policies for raw lines, on hand-written lines with known outcomes."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.functions import csv_fields, epoch_day_text, epoch_hour_label, epoch_second_label, half_up_ratio
 from shoptrail.operators import filters, parse

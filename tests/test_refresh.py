@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import marts
 from shoptrail.plans import refresh, storage
 from shoptrail.session import fresh_folder, unique_name
 from shoptrail.sources import tables

@@ -5,8 +5,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.session import fresh_folder
 from shoptrail.sources import topic
