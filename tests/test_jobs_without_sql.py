@@ -70,3 +70,15 @@ def test_subscribe_latest_skips_what_was_there(spark, sf0001):
     q.awaitTermination()
     assert spark.read.schema("topic_partition int, record_offset long, value string, arrival_ts timestamp") \
         .parquet(out).count() == 0
+
+
+def test_file_profile_summaries_agree_with_hours(spark, sf001):
+    prof = cleaning.profile_event_file(tables.behavior_lines(spark, sf001))
+    hours = prof.hours.collect()
+    days = prof.days.collect()
+    summary = prof.summary.first()
+    assert summary.total == sum(r.n for r in hours) == sum(r.n for r in days)
+    assert [r.day for r in days] == sorted({r.day for r in hours})
+    assert summary.min_ts // 3600 * 3600 == hours[0].hour_start
+    assert summary.max_ts // 3600 * 3600 == hours[-1].hour_start
+    assert summary.min_time.startswith(hours[0].hour_label[:13])

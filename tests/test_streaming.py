@@ -92,6 +92,18 @@ def test_panel_from_the_metric_table(spark):
     assert tuple(empty) == (0, 0, 0)
 
 
+def test_minute_user_state_expires_with_its_minute(spark):
+    folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
+    _stage(folder, EVENTS)
+    ev = live.parse_topic(topic.subscribe_records(spark, folder, max_files_per_trigger=1))
+    (query,) = live.start_live_metrics(ev, store, which=("minute_uv",))
+    query.awaitTermination()
+    # Four (minute, user) pairs and three minutes were seen; with the watermark
+    # at 80 s only the minute starting at 180 s may still hold state.
+    state_rows = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+    assert state_rows <= 2
+
+
 def test_restart_continues_without_double_counting(spark):
     folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
     _stage(folder, EVENTS[:3])
