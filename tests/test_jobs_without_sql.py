@@ -82,3 +82,21 @@ def test_file_profile_summaries_agree_with_hours(spark, sf001):
     assert summary.min_ts // 3600 * 3600 == hours[0].hour_start
     assert summary.max_ts // 3600 * 3600 == hours[-1].hour_start
     assert summary.min_time.startswith(hours[0].hour_label[:13])
+
+
+def test_landing_delay_exact_parts_and_percentile_bounds(spark, sf001, odd):
+    from tests.helpers import duck
+
+    for folder in (sf001, odd):
+        got = {r.dt: r for r in jobs.landing_delay_by_day(spark, folder).collect()}
+        want = duck(folder).execute("""
+            SELECT dt, count(*), count(*) FILTER (WHERE (epoch_us(landed_at) // 1000000) - ts > 3600),
+                   max((epoch_us(landed_at) // 1000000) - ts), min((epoch_us(landed_at) // 1000000) - ts)
+            FROM landed_events
+            WHERE dt IS NOT NULL AND ts BETWEEN -62135596800 AND 253402300799
+            GROUP BY dt""").fetchall()
+        assert len(got) == len(want)
+        for dt_, rows, late, mx, mn in want:
+            r = got[dt_]
+            assert (r.rows, r.late_rows, r.max_delay) == (rows, late, mx)
+            assert mn <= r.p50_delay <= r.p95_delay <= mx
