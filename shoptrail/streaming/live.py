@@ -276,16 +276,42 @@ def cumulative_uv(spark: SparkSession, store: LiveStore) -> DataFrame:
 def approx_cumulative_uv(spark: SparkSession, store: LiveStore) -> DataFrame:
     """Approximate distinct users since the start per non-empty minute: window_end, uv_estimate.
 
-    Sketches of successive minutes are unioned in a running window and the
-    estimate is kept non-decreasing. Memory per minute is fixed by the sketch
-    size, whatever the number of users.
+    The running union of minute sketches is built in two levels so that no
+    task holds more than one day of sketches: a running union inside each day
+    (days in parallel), unioned with the sketch of all earlier days (one row per
+    day). The estimate is kept non-decreasing the same way. Memory per sketch
+    is fixed, whatever the number of users.
     """
     sketches = latest_by_key(store.sketches.read(spark, "window_end timestamp, sketch binary"),
                              ["window_end"], ["sketch"])
-    running = Window.orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    est = sketches.select(
-        "window_end", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(running)).cast("double").alias("e"))
-    return est.select("window_end", F.max("e").over(running).alias("uv_estimate"))
+    day = F.to_date(F.col("window_end") - F.expr("INTERVAL 1 MINUTE"))
+    minutes = sketches.withColumn("day", day)
+    in_day = Window.partitionBy("day").orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days_before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    day_prefix = minutes.select("day", "window_end", F.hll_union_agg("sketch").over(in_day).alias("prefix"))
+    earlier = (
+        minutes.groupBy("day").agg(F.hll_union_agg("sketch").alias("whole_day"))
+        .select(
+            "day",
+            # An empty frame yields an empty default-size sketch rather than NULL.
+            F.when(F.count(F.lit(1)).over(days_before) > 0, F.hll_union_agg("whole_day").over(days_before))
+            .alias("earlier"),
+        )
+    )
+    # One row per day, so broadcasting the earlier-days sketches is bounded by the time span.
+    cum = day_prefix.join(F.broadcast(earlier), "day").select(
+        "day", "window_end",
+        F.hll_sketch_estimate(
+            F.when(F.col("earlier").isNull(), F.col("prefix")).otherwise(F.hll_union("prefix", "earlier"))
+        ).cast("double").alias("e"),
+    )
+    best_in_day = cum.select("day", "window_end", F.max("e").over(in_day).alias("e"))
+    best_before = (
+        cum.groupBy("day").agg(F.max("e").alias("day_max"))
+        .select("day", F.max("day_max").over(days_before).alias("before"))
+    )
+    return best_in_day.join(F.broadcast(best_before), "day").select(
+        "window_end", F.greatest("e", F.coalesce("before", F.lit(0.0))).alias("uv_estimate"))
 
 
 def current_live_metrics(spark: SparkSession, store: LiveStore, as_of: str | None = None) -> DataFrame:

@@ -170,3 +170,28 @@ def test_approximate_cumulative_users_within_bounds(spark):
         assert est >= last
         last = est
     assert exact[approx[-1][0]] == 20000
+
+
+def test_approximate_cumulative_users_across_days(spark):
+    folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
+    os.makedirs(folder, exist_ok=True)
+    # 3000 users over three days, each user seen in one minute per day it visits.
+    events = [(T0 + 86400 * d + 60 * (u % 30), u, 1, "pv") for d in range(3) for u in range(1, 3001) if (u + d) % 3]
+    table = pa.table({
+        "topic_partition": pa.array([0] * len(events), pa.int32()),
+        "record_offset": pa.array(range(len(events)), pa.int64()),
+        "arrival_ts": pa.array([dt.datetime.fromtimestamp(e[0], dt.timezone.utc) for e in events],
+                               pa.timestamp("us", tz="UTC")),
+        "line": pa.array([f"{e[1]},{e[2]},1,{e[3]},1" for e in events]),
+    })
+    pq.write_table(table, os.path.join(folder, "topic_records.parquet"))
+    _run(spark, folder, store, ("minute_pv", "first_seen", "sketches"))
+    exact = {r.window_end: r.uv_total for r in live.cumulative_uv(spark, store).collect()}
+    approx = sorted((r.window_end, r.uv_estimate) for r in live.approx_cumulative_uv(spark, store).collect())
+    assert len(approx) == len(exact) == 60  # a third of each day's 30 minutes has no visitor
+    last = 0.0
+    for end, est in approx:
+        assert abs(est - exact[end]) <= 0.04 * exact[end]
+        assert est >= last
+        last = est
+    assert exact[approx[-1][0]] == 3000
