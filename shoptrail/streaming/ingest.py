@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.parse import drop_blank_lines
 from shoptrail.sources import files, topic
-from shoptrail.streaming.sinks import run_to_end
+from shoptrail.streaming.sinks import BatchTable, run_stream, run_to_end
+
+# Offsets are batch_id * 2^33 plus the row's index within its task, so they
+# rise with every micro-batch within a partition and never collide.
+_ROWS_PER_TASK_BITS = 33
 
 
 def ingest_lines(spark: SparkSession, folder: str, streaming: bool = True) -> DataFrame:
@@ -59,3 +63,37 @@ def publish_to_files(lines: DataFrame, path: str, checkpoint: str, trigger: dict
 def stream_to_files(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Run any line stream into a Parquet file sink until the input is drained (default trigger)."""
     publish_to_files(lines, path, checkpoint, trigger)
+
+
+def topic_records_of(batch: DataFrame, batch_id: int, value_col: str = "value") -> DataFrame:
+    """One micro-batch of lines as stored topic records: topic_partition, record_offset, arrival_ts, line.
+
+    The partition is the writing task; offsets rise with the batch and within
+    a task; arrival time is the batch's processing time.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROWS_PER_TASK_BITS) - 1))
+    return batch.select(
+        F.spark_partition_id().cast("int").alias("topic_partition"),
+        (F.lit(batch_id).cast("bigint") * F.lit(1 << _ROWS_PER_TASK_BITS) + row_in_task).alias("record_offset"),
+        F.current_timestamp().alias("arrival_ts"),
+        F.col(value_col).alias("line"),
+    )
+
+
+def publish_to_record_store(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
+    """Publish lines to a stored topic that ``topic.subscribe_records`` can stream.
+
+    Each micro-batch is written to its own ``batch_id`` folder. Like a producer
+    with leader acknowledgement, a batch replayed after a failure may be seen
+    twice by a reader that already consumed it. With the default trigger the
+    input is drained and the call returns.
+    """
+    table = BatchTable(root)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write(topic_records_of(batch, batch_id), batch_id)
+
+    query = run_stream(lines, sink, checkpoint, "append", trigger=trigger)
+    if trigger is None:
+        run_to_end(query)
+    return query
