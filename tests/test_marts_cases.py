@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoptrail import schema
 from shoptrail.operators import marts, reports
 
-# user, product, category, behavior, ts; the landed day is the UTC date of ts.
+# Events made up for this test: user, product, category, behavior, ts; the
+# landed day is the UTC date of ts.
 EVENTS = [
     (1, 10, 100, "pv", 1511568000),
     (1, 10, 100, "pv", 1511568000),

@@ -9,6 +9,7 @@ H0 = 1511568000
 
 
 def _rows(spark, sizes, dup_every=0):
+    """Events made up for these tests: ``sizes[h]`` rows in hour h, every ``dup_every``-th one a repeat."""
     rows = []
     for h, n in enumerate(sizes):
         for i in range(n):
