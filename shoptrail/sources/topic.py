@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -89,7 +90,9 @@ def _first_start(spark: SparkSession, checkpoint: str) -> int:
     marker = f"{checkpoint.rstrip('/')}-first-start"
     try:
         return int(spark.read.schema("epoch_us bigint").json(marker).first()["epoch_us"])
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         now = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1_000_000)
         spark.createDataFrame([(now,)], "epoch_us bigint").coalesce(1).write.mode("errorifexists").json(marker)
         return now

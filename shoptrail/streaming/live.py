@@ -30,7 +30,7 @@ from shoptrail import schema
 from shoptrail.functions import to_utc_timestamp_seconds, utc_text_epoch
 from shoptrail.operators.params import require_positive
 from shoptrail.operators.parse import parse_event_lines
-from shoptrail.streaming.sinks import BatchTable, latest_by_key, run_stream, run_to_end
+from shoptrail.streaming.sinks import BatchTable, latest_by_key, read_written, run_stream, run_to_end
 
 MINUTE = "1 minute"
 SLIDING_SIZE = "5 minutes"
@@ -195,10 +195,7 @@ def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts",
 
 def metric_values(spark: SparkSession, store: LiveStore) -> DataFrame:
     """The newest value of every live metric and window: (metric, window_end, value)."""
-    try:
-        rows = spark.read.parquet(store.metrics_root)
-    except Exception:
-        rows = spark.createDataFrame([], f"metric string, {METRICS_SCHEMA}, batch_id int")
+    rows = read_written(spark, store.metrics_root, f"metric string, {METRICS_SCHEMA}, batch_id int")
     return latest_by_key(rows, ["metric", "window_end"], ["value"]).select(
         F.col("metric").cast("string").alias("metric"), "window_end", F.col("value").cast("bigint").alias("value"))
 

@@ -11,10 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+# What reading a sink folder that no micro-batch has written to yet raises.
+_NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_written(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:
+    """Read a sink folder, or an empty frame with ``empty_schema`` when nothing was written yet.
+
+    Any other failure (unreadable or corrupt files) is raised, not hidden.
+    """
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException as exc:
+        if exc.getCondition() in _NOTHING_WRITTEN:
+            return spark.createDataFrame([], empty_schema)
+        raise
+
 
 class BatchTable:
     """A folder of per-micro-batch Parquet outputs, partitioned by ``batch_id``."""
@@ -28,10 +45,7 @@ class BatchTable:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All stored rows with their ``batch_id`` (empty with the given schema when nothing was written)."""
-        try:
-            return spark.read.parquet(self.root)
-        except Exception:
-            return spark.createDataFrame([], f"{schema}, batch_id int")
+        return read_written(spark, self.root, f"{schema}, batch_id int")
 
 
 def latest_by_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
