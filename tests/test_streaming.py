@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from shoptrail.session import fresh_folder
@@ -195,3 +196,15 @@ def test_approximate_cumulative_users_across_days(spark):
         assert est >= last
         last = est
     assert exact[approx[-1][0]] == 3000
+
+
+def test_unreadable_sink_is_not_mistaken_for_empty(spark):
+    from shoptrail.streaming.sinks import read_written
+
+    root = fresh_folder(spark, "test-corrupt")
+    assert read_written(spark, root, "value long").count() == 0
+    os.makedirs(f"{root}/batch_id=0".replace("file:", ""), exist_ok=True)
+    with open(f"{root}/batch_id=0/part-00000.parquet".replace("file:", ""), "wb") as fh:
+        fh.write(b"not parquet")  # a deliberately corrupted file, made up for this test
+    with pytest.raises(Exception):
+        read_written(spark, root, "value long").count()
