@@ -4,8 +4,8 @@ import datetime as dt
 import os
 
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
+import pytest
 
 from shoptrail.session import fresh_folder
 from shoptrail.sources import topic
