@@ -30,7 +30,7 @@ from shoptrail import schema
 from shoptrail.functions import to_utc_timestamp_seconds, utc_text_epoch
 from shoptrail.operators.params import require_positive
 from shoptrail.operators.parse import parse_event_lines
-from shoptrail.streaming.sinks import BatchTable, latest_by_key, read_written, run_stream, run_to_end
+from shoptrail.streaming.sinks import BatchTable, latest_by_key, run_stream, run_to_end
 
 MINUTE = "1 minute"
 SLIDING_SIZE = "5 minutes"
@@ -38,6 +38,7 @@ SLIDING_STEP = "1 minute"
 DEFAULT_DELAY = "2 minutes"
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8%
 
+METRICS = ("total_pv", "minute_pv", "minute_uv")
 METRICS_SCHEMA = "window_end timestamp, value bigint"
 PRODUCT_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, product_id bigint, pv bigint"
 
@@ -126,7 +127,17 @@ class LiveStore:
         return f"{self.root.rstrip('/')}/checkpoints/{name}"
 
     def metric(self, name: str) -> BatchTable:
-        return BatchTable(f"{self.root.rstrip('/')}/metrics/metric={name}")
+        base = self.root.rstrip("/")
+        return BatchTable(f"{base}/metrics/metric={name}", f"{base}/metric_snapshots/metric={name}")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the batches written so far in every sink table into snapshots (see ``BatchTable``)."""
+        for m in METRICS:
+            self.metric(m).compact(spark, ["window_end"], ["value"], METRICS_SCHEMA)
+        self.product_windows.compact(spark, ["window_start", "window_end", "product_id"], ["pv"],
+                                     PRODUCT_WINDOW_SCHEMA)
+        self.first_seen.compact(spark, ["user_id"], ["first_seen"], "user_id bigint, first_seen timestamp")
+        self.sketches.compact(spark, ["window_end"], ["sketch"], "window_end timestamp, sketch binary")
 
     @property
     def metrics_root(self) -> str:
@@ -195,7 +206,8 @@ def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts",
 
 def metric_values(spark: SparkSession, store: LiveStore) -> DataFrame:
     """The newest value of every live metric and window: (metric, window_end, value)."""
-    rows = read_written(spark, store.metrics_root, f"metric string, {METRICS_SCHEMA}, batch_id int")
+    parts = [store.metric(m).read(spark, METRICS_SCHEMA).withColumn("metric", F.lit(m)) for m in METRICS]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return latest_by_key(rows, ["metric", "window_end"], ["value"]).select(
         F.col("metric").cast("string").alias("metric"), "window_end", F.col("value").cast("bigint").alias("value"))
 

@@ -34,18 +34,47 @@ def read_written(spark: SparkSession, root: str, empty_schema: str) -> DataFrame
 
 
 class BatchTable:
-    """A folder of per-micro-batch Parquet outputs, partitioned by ``batch_id``."""
+    """A folder of per-micro-batch Parquet outputs, partitioned by ``batch_id``.
 
-    def __init__(self, root: str):
+    ``compact`` folds everything written so far into a snapshot (by default
+    ``<root>-compacted/upto=<batch>``) that keeps each key's last value
+    and batch id. Readers take the newest snapshot plus only the batch folders
+    after it, so reading does not grow with the number of batches. Batch
+    folders are never removed.
+    """
+
+    def __init__(self, root: str, snapshots: str | None = None):
         self.root = root.rstrip("/")
+        self.snapshots = (snapshots or f"{self.root}-compacted").rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows; writing the same batch again replaces them."""
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
+    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        marks = read_written(spark, self.snapshots, "upto bigint")
+        return marks.select("upto").agg(F.max("upto")).first()[0]
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All stored rows with their ``batch_id`` (empty with the given schema when nothing was written)."""
-        return read_written(spark, self.root, f"{schema}, batch_id int")
+        """Stored rows with their ``batch_id`` (empty with the given schema when nothing was written)."""
+        batches = read_written(spark, self.root, f"{schema}, batch_id int")
+        upto = self._newest_snapshot(spark)
+        if upto is None:
+            return batches
+        snapshot = spark.read.schema(f"{schema}, batch_id int").parquet(f"{self.snapshots}/upto={upto}")
+        return snapshot.unionByName(batches.where(F.col("batch_id") > F.lit(upto)))
+
+    def compact(self, spark: SparkSession, keys: list[str], values: list[str], schema: str) -> int | None:
+        """Fold every batch written so far into a new snapshot; returns its last batch id (None if empty)."""
+        rows = self.read(spark, schema)
+        upto = rows.agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return None
+        packed = F.max_by(F.struct(*[F.col(v) for v in values], F.col("batch_id")), F.col("batch_id")).alias("_last")
+        latest = rows.groupBy(*keys).agg(packed).select(
+            *keys, *[F.col(f"_last.{v}").alias(v) for v in values], F.col("_last.batch_id").alias("batch_id"))
+        latest.write.mode("errorifexists").parquet(f"{self.snapshots}/upto={upto}")
+        return upto
 
 
 def latest_by_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -115,6 +115,21 @@ def test_restart_continues_without_double_counting(spark):
     _check_final(spark, store)
 
 
+def test_compaction_keeps_results(spark):
+    folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
+    _stage(folder, EVENTS[:3])
+    _run(spark, folder, store, live.LIVE_QUERIES + ("first_seen", "sketches"))
+    store.compact(spark)
+    assert store.metric("total_pv")._newest_snapshot(spark) is not None
+    _stage(folder, EVENTS[3:], start=3)
+    _run(spark, folder, store, live.LIVE_QUERIES + ("first_seen", "sketches"))
+    _check_final(spark, store)
+    store.compact(spark)
+    _check_final(spark, store)
+    cum = sorted((_secs(r.window_end), r.uv_total) for r in live.cumulative_uv(spark, store).collect())
+    assert cum == [(60, 2), (120, 2), (240, 3)]
+
+
 def test_replayed_batch_changes_nothing(spark):
     table = BatchTable(fresh_folder(spark, "test-batches"))
     rows = spark.createDataFrame([(None, 5)], "window_end timestamp, value long")
