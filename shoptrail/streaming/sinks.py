@@ -68,8 +68,8 @@ class BatchTable:
         """Fold every batch written so far into a new snapshot; returns its last batch id (None if empty)."""
         rows = self.read(spark, schema)
         upto = rows.agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return None
+        if upto is None or upto == self._newest_snapshot(spark):
+            return upto
         packed = F.max_by(F.struct(*[F.col(v) for v in values], F.col("batch_id")), F.col("batch_id")).alias("_last")
         latest = rows.groupBy(*keys).agg(packed).select(
             *keys, *[F.col(f"_last.{v}").alias(v) for v in values], F.col("_last.batch_id").alias("batch_id"))

@@ -125,6 +125,7 @@ def test_compaction_keeps_results(spark):
     _run(spark, folder, store, live.LIVE_QUERIES + ("first_seen", "sketches"))
     _check_final(spark, store)
     store.compact(spark)
+    store.compact(spark)  # nothing new: a no-op
     _check_final(spark, store)
     cum = sorted((_secs(r.window_end), r.uv_total) for r in live.cumulative_uv(spark, store).collect())
     assert cum == [(60, 2), (120, 2), (240, 3)]
