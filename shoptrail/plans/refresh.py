@@ -134,3 +134,37 @@ def days_to_refresh(ev: DataFrame, since: str = "2017-12-03 00:00:00") -> DataFr
         .groupBy("dt")
         .agg(F.count(F.lit(1)).alias("late_rows"), F.max("landed_at").alias("last_landed_at"))
     )
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m shoptrail.plans.refresh --table T --warehouse W [--day D] [--prefix P]``.
+
+    Rebuilds all five marts from the day-partitioned event table ``T`` into the
+    warehouse folder ``W``, or only day ``D`` when given, and prints the rows
+    written per mart and day.
+    """
+    import argparse
+
+    from shoptrail.session import build_session
+
+    parser = argparse.ArgumentParser(prog="python -m shoptrail.plans.refresh")
+    parser.add_argument("--table", required=True, help="day-partitioned event table in the catalog")
+    parser.add_argument("--warehouse", required=True, help="folder holding the mart tables")
+    parser.add_argument("--prefix", default="", help="prefix of the mart table names")
+    parser.add_argument("--day", help="replace only this yyyy-MM-dd day")
+    parser.add_argument("--master", help="Spark master, when not set by spark-submit")
+    args = parser.parse_args(argv)
+    if args.day is not None:
+        require_day(args.day, "day")
+    spark = build_session("shoptrail-refresh", master=args.master)
+    wh = Warehouse(args.warehouse, args.prefix)
+    if args.day is None:
+        result = refresh_all(spark, args.table, wh)
+    else:
+        result = refresh_day(spark, args.table, wh, args.day)
+    result.orderBy("mart", "dt").show(1000, truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -104,3 +104,13 @@ def test_days_to_refresh(spark, sf0001):
     want = {r.dt: r["count"] for r in ev.where("dt IS NOT NULL AND landed_at > timestamp'2017-12-03 00:00:00+00:00'")
             .groupBy("dt").count().collect()}
     assert got == want and got
+
+
+def test_refresh_command_line(spark, event_table, capsys):
+    wh_root = fresh_folder(spark, "test-cli-wh")
+    prefix = unique_name("c") + "_"
+    assert refresh.main(["--table", event_table, "--warehouse", wh_root, "--prefix", prefix, "--day", "2017-11-28"]) == 0
+    assert "top_products" in capsys.readouterr().out
+    assert spark.table(prefix + "daily_stats").where("dt = '2017-11-28'").count() == 1
+    with pytest.raises(ValueError):
+        refresh.main(["--table", event_table, "--warehouse", wh_root, "--day", "2017-02-30"])
