@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shoptrail import schema
 from shoptrail.functions import utc_text_epoch
 from shoptrail.operators import marts
-from shoptrail.operators.params import require_day
+from shoptrail.operators.params import is_valid_day, require_day
 from shoptrail.plans import storage
 
 MARTS = ("daily_stats", "hourly_stats", "funnel_stats", "top_products", "top_categories")
@@ -136,6 +136,25 @@ def days_to_refresh(ev: DataFrame, since: str = "2017-12-03 00:00:00") -> DataFr
     )
 
 
+def refresh_late_days(spark: SparkSession, events_table: str, wh: Warehouse,
+                      since: str = "2017-12-03 00:00:00", k: int = schema.TOP_K) -> DataFrame:
+    """Replace, with ``refresh_day``, every day that received rows after ``since`` (UTC).
+
+    The list of days is one row per calendar day, so it is small enough to
+    bring to the Spark driver; each day is then replaced on its own, which is
+    repeatable. Returns (mart, dt, n_rows) for the days replaced.
+    """
+    storage.recover_partitions(spark, events_table)
+    late = days_to_refresh(spark.table(events_table), since).select("dt").orderBy("dt").collect()
+    results = [refresh_day(spark, events_table, wh, r.dt, k) for r in late if is_valid_day(r.dt)]
+    if not results:
+        return spark.createDataFrame([], "mart string, dt string, n_rows bigint")
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     """``python -m shoptrail.plans.refresh --table T --warehouse W [--day D] [--prefix P]``.
 

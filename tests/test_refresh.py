@@ -114,3 +114,15 @@ def test_refresh_command_line(spark, event_table, capsys):
     assert spark.table(prefix + "daily_stats").where("dt = '2017-11-28'").count() == 1
     with pytest.raises(ValueError):
         refresh.main(["--table", event_table, "--warehouse", wh_root, "--day", "2017-02-30"])
+
+
+def test_late_days_refresh_matches_full_refresh(spark, event_table):
+    full, late = _wh(spark), _wh(spark)
+    refresh.refresh_all(spark, event_table, full)
+    refresh.refresh_all(spark, event_table, late)
+    days = {r.dt for r in refresh.days_to_refresh(spark.table(event_table), "2017-12-03 00:00:00").collect()}
+    out = refresh.refresh_late_days(spark, event_table, late, "2017-12-03 00:00:00")
+    assert {r.dt for r in out.collect()} == days and days
+    for mart in refresh.MARTS:
+        assert _bag(spark.table(full.table(mart))) == _bag(spark.table(late.table(mart))), mart
+    assert refresh.refresh_late_days(spark, event_table, late, "2030-01-01 00:00:00").count() == 0
