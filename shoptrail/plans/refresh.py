@@ -136,23 +136,64 @@ def days_to_refresh(ev: DataFrame, since: str = "2017-12-03 00:00:00") -> DataFr
     )
 
 
+def refresh_days(spark: SparkSession, events_table: str, wh: Warehouse, days: list[str],
+                 k: int = schema.TOP_K) -> DataFrame:
+    """Replace the given days, each of which has landed rows, in all five marts.
+
+    For days with rows the grouped marts equal the one-day forms, so each mart
+    is computed once over just those days and written with one dynamic
+    partition overwrite; a given day missing from a mart's result (a day
+    without views has no ranking rows) is cleared explicitly. Five writes in
+    all instead of five per day. Returns (mart, dt, n_rows) for the days given.
+    """
+    days = sorted({require_day(d, "day") for d in days})
+    if not days:
+        return spark.createDataFrame([], "mart string, dt string, n_rows bigint")
+    storage.recover_partitions(spark, events_table)
+    ev = spark.table(events_table).where(F.col("dt").isin(*days))
+    hours = marts.day_hour_user_activity(ev).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        activity = marts.day_activity_from_hours(hours)
+        results = {
+            "daily_stats": marts.daily_from_activity(activity),
+            "funnel_stats": marts.funnel_from_activity(activity),
+            "hourly_stats": marts.hourly_from_activity(hours),
+            "top_products": marts.top_products(ev, k),
+            "top_categories": marts.top_categories(ev, k),
+        }
+        for mart, df in results.items():
+            written = _one_writer_per_day(df).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                storage.overwrite_present_days(spark, written, wh.table(mart), wh.location(mart))
+                present = {r.dt for r in written.select("dt").distinct().collect()}
+                for day in days:
+                    if day not in present:
+                        storage.overwrite_day(spark, written.limit(0), wh.table(mart), wh.location(mart), day)
+            finally:
+                written.unpersist()
+    finally:
+        hours.unpersist()
+    counts = [
+        spark.table(wh.table(m)).where(F.col("dt").isin(*days)).groupBy("dt").agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit(m).alias("mart"), "dt", "n_rows")
+        for m in MARTS
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def refresh_late_days(spark: SparkSession, events_table: str, wh: Warehouse,
                       since: str = "2017-12-03 00:00:00", k: int = schema.TOP_K) -> DataFrame:
-    """Replace, with ``refresh_day``, every day that received rows after ``since`` (UTC).
+    """Replace every day that received rows after ``since`` (UTC) in all five marts.
 
-    The list of days is one row per calendar day, so it is small enough to
-    bring to the Spark driver; each day is then replaced on its own, which is
-    repeatable. Returns (mart, dt, n_rows) for the days replaced.
+    The list of days is one row per calendar day, small enough to bring to
+    the Spark driver. Returns (mart, dt, n_rows) for the days replaced.
     """
     storage.recover_partitions(spark, events_table)
-    late = days_to_refresh(spark.table(events_table), since).select("dt").orderBy("dt").collect()
-    results = [refresh_day(spark, events_table, wh, r.dt, k) for r in late if is_valid_day(r.dt)]
-    if not results:
-        return spark.createDataFrame([], "mart string, dt string, n_rows bigint")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    late = [r.dt for r in days_to_refresh(spark.table(events_table), since).select("dt").collect()]
+    return refresh_days(spark, events_table, wh, [d for d in late if is_valid_day(d)], k)
 
 
 def main(argv: list[str] | None = None) -> int:
