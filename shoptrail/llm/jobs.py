@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.llm import licenses, packing, tables, token_files
+from shoptrail.llm import licenses, packing, simhash, tables, token_files
 from shoptrail.llm.tokenizing import tokenizer_path
 from shoptrail.session import fresh_folder
 
@@ -25,3 +25,8 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices of all documents."""
     return licenses.scan_licenses(tables.read(spark, folder, "documents"))
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of each document."""
+    return simhash.near_duplicates(tables.read(spark, folder, "documents"))

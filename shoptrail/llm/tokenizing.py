@@ -26,7 +26,7 @@ class WordTokenizer:
     newer is full, it replaces the older, and words still in use move on.
     """
 
-    def __init__(self, path: str, keep: int = 250_000):
+    def __init__(self, path: str, keep: int = 500_000):
         self._whole = Tokenizer.from_file(path)
         sample = ["a b", "a", "b", " "]
         both, first, second, blank = (self._whole.encode(s, add_special_tokens=False).ids for s in sample)
