@@ -6,7 +6,9 @@ covered bytes go. Strings are compared where they can be equal:
 1. Each string has an anchor, the run of ``GRAM`` bytes in it with the least
    hash. Equal strings have equal anchors, so texts are cut into stretches of
    neighbouring strings with one anchor, and stretches meet by its hash.
-2. Of stretches that are equal as a whole, all but the first repeat it.
+2. Of stretches that are equal as a whole, all but the first repeat it. Those
+   read together are settled on the spot, so a passage that is everywhere sends
+   few stretches to where its anchor is looked at.
 3. Where the first ones of an anchor differ, they may still share strings. Their
    texts are fetched, and a suffix array with common prefixes finds the equal
    strings.
@@ -41,7 +43,7 @@ ARRAY_BYTES = 1 << 20
 _PLACE_BITS = 21
 _PART = (1 << _PLACE_BITS) - 1
 
-_STRETCH = "anchor long, content long, doc_id long, start long, strings int"
+_STRETCH = "anchor long, content long, doc_id long, start long, strings int, known boolean"
 
 
 def _gram_hashes(raw: np.ndarray) -> np.ndarray:
@@ -79,18 +81,32 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def _known_repeats(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether an equal stretch with a smaller document id or start is among those given."""
+    order = np.lexsort((start, doc_id, content, anchor))
+    known = np.zeros(len(order), bool)
+    known[order[1:]] = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
+    return known
+
+
 def _cut(docs: DataFrame, length: int) -> DataFrame:
+    """The stretches of all texts; a known repeat gets a number of its own for an anchor, as it need not meet others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in _STRETCH.split(", ")]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                columns: list[list[np.ndarray]] = [[] for _ in names]
+                columns: list[list[np.ndarray]] = [[] for _ in names[:-1]]
                 for doc_id, text in zip(batch.column(0)[at:at + 1000], batch.column(1)[at:at + 1000]):
                     anchor, content, start, strings = stretches(text.as_py(), length)
                     for column, value in zip(columns, (anchor, content, np.full(len(anchor), doc_id.as_py()), start, strings)):
-                        column.append(value)
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(k.to_pandas_dtype()), k) for c, k in zip(columns, kinds)], names)
+                        column.append(value.astype(np.int64))
+                anchor, content, doc_ids, start, strings = (np.concatenate(c) for c in columns)
+                known = _known_repeats(anchor, content, doc_ids, start)
+                own = mixed((doc_ids * 1_000_003 + start).astype(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.where(known, own, anchor)), pa.array(content), pa.array(doc_ids), pa.array(start),
+                    pa.array(strings.astype(np.int32)), pa.array(known)], names)
 
     return docs.mapInArrow(run, _STRETCH)
 
@@ -99,6 +115,7 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
     """Of each anchor's stretches: ``repeat`` for those equal to an earlier one, else first ones that need their text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A known repeat may by chance share its number with an anchor; it is then looked at in vain, but nothing is lost.
         held = None  # the last stretch of the batch before, whose anchor may go on; and whether it is the only content so far
         for batch in batches:
             if not batch.num_rows:
@@ -107,7 +124,7 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
                 batch = pa.Table.from_batches([held[0], batch]).combine_chunks().to_batches()[0]
             anchor, content = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             same_anchor = np.append(False, anchor[1:] == anchor[:-1])
-            repeat = same_anchor & np.append(False, content[1:] == content[:-1])
+            repeat = same_anchor & np.append(False, content[1:] == content[:-1]) | batch.column(5).to_numpy(zero_copy_only=False)
             alone = ~same_anchor & ~np.append(same_anchor[1:], False)
             if held is not None:
                 repeat[0] = held[1]

@@ -84,7 +84,9 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     masks = [int(np.uint64(2**64 - 1 - sum(255 << 8 * i for i in free)).view(np.int64)) for free in combinations(range(8), max_bits)]
     keys = F.array(*[F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bytes"))
                      for i, m in enumerate(masks)])
-    lists = (distinct.select("fingerprint", F.explode(keys).alias("key")).groupBy("key.positions", "key.bytes")
+    # Each fingerprint becomes many keys, so a small table is worth spreading before.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    lists = (spread.select("fingerprint", F.explode(keys).alias("key")).groupBy("key.positions", "key.bytes")
              .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
