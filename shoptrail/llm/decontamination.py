@@ -89,7 +89,7 @@ def _item_runs(items: DataFrame, grams: _Grams) -> DataFrame:
         for frame in batches:
             rows = []
             for item_id, text in zip(frame["item_id"], frame["text"]):
-                for _, words in hashed(pa.array([text], pa.large_string()), plain_words):
+                for _, words in hashed([text], plain_words):
                     rows += [(item_id, *r) for r in grams.item(words)]
             yield pd.DataFrame(rows, columns=["item_id", "size", "run", "place", "around"])
 
@@ -107,7 +107,7 @@ def _document_runs(docs: DataFrame, grams: _Grams, sizes: list[int], slots: np.n
         table = np.unpackbits(known.value).astype(bool)
         for batch in batches:
             counts, found = [], []
-            for own, words in hashed(batch.column(2), plain_words):
+            for own, words in hashed((t.as_py() for t in batch.column(2)), plain_words):
                 counts.append(own)
                 ends = np.cumsum(own)
                 found += [[dict(zip(names, r)) for r in grams.document(words[a:b], sizes, table)] for a, b in zip(ends - own, ends)]

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -58,7 +57,7 @@ def _signatures(counts: np.ndarray, words: np.ndarray) -> list[str]:
 
 @F.pandas_udf(StringType())
 def _fingerprint(texts: pd.Series) -> pd.Series:
-    return pd.Series([s for counts, words in hashed(pa.array(texts, pa.large_string()), spaced_words)
+    return pd.Series([s for counts, words in hashed(texts, spaced_words)
                       for s in _signatures(counts, words)], dtype=object)
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from xxhash import xxh64_intdigest
 
 _WORD_BYTES = bytes(
@@ -22,7 +21,7 @@ def spaced_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def hashed(texts: pa.Array, words: Callable[[str | None], list[bytes]], at_once: int = 400_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def hashed(texts: Iterable[str | None], words: Callable[[str | None], list[bytes]], at_once: int = 400_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of consecutive texts: the number of words of each, and the 64-bit hashes of all their words.
 
     A run ends with the text that brings it to ``at_once`` words, which bounds the memory.
@@ -31,7 +30,7 @@ def hashed(texts: pa.Array, words: Callable[[str | None], list[bytes]], at_once:
     parts: list[np.ndarray] = []
     held = 0
     for text in texts:
-        own = words(text.as_py())
+        own = words(text)
         counts.append(len(own))
         parts.append(np.fromiter(map(xxh64_intdigest, own), np.uint64, len(own)))
         held += len(own)
