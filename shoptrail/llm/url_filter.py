@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.storage import stored
 from shoptrail.llm.tables import ascii_lower
 
 #: Verdict, host and the start of the path.
@@ -69,10 +70,11 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, deviations: float = 1
     label = outcomes.where("page_id is not null and bad is not null").groupBy("page_id").agg(F.max("bad").alias("bad"))
     host = url_host(F.col("url"))
     name = F.regexp_replace(F.regexp_replace("host", r"^.*@", ""), r":\d*$|\.$", "")
-    hosts = (
+    # Each level is estimated from this table, so it is written once instead of being counted for each.
+    hosts = stored(
         pages.select("page_id", host.alias("host")).join(label, "page_id", "left").groupBy("host")
         .agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
-        .withColumn("domain", F.substring_index(name, ".", -2)).withColumn("suffix", F.substring_index(name, ".", -1)))
+        .withColumn("domain", F.substring_index(name, ".", -2)).withColumn("suffix", F.substring_index(name, ".", -1)), "hosts")
     total = lambda *by: hosts.groupBy(*by).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     mean = lambda level: F.col(f"{level}_bad") / (F.col(f"{level}_bad") + F.col(f"{level}_good"))
     overall = total().select(((F.coalesce("bad", F.lit(0)) + 0.5) / (F.coalesce("labelled", F.lit(0)) + 1)).alias("overall"))

@@ -21,7 +21,7 @@ def spaced_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def hashed(texts: Iterable[str | None], words: Callable[[str | None], list[bytes]], at_once: int = 400_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def hashed(texts: Iterable[str | None], words: Callable[[str | None], list[bytes]], at_once: int = 150_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of consecutive texts: the number of words of each, and the 64-bit hashes of all their words.
 
     A run ends with the text that brings it to ``at_once`` words, which bounds the memory.
