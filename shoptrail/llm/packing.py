@@ -138,6 +138,7 @@ def _cutter(path: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.Reco
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
             names = [c.split()[0] for c in PIECE.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows) if rows else [[]] * 7, kinds)], names)
+        tokenizer.trim()
 
     return run
 

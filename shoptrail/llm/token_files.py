@@ -77,6 +77,7 @@ def _packer(path: str, end_id: int, block_tokens: int) -> Callable[[Iterator[pa.
                 held += sizes[-1]
         if held:
             yield block()
+        tokenizer.trim()
 
     return run
 

@@ -26,7 +26,7 @@ class WordTokenizer:
     newer is full, it replaces the older, and words still in use move on.
     """
 
-    def __init__(self, path: str, keep: int = 500_000):
+    def __init__(self, path: str, keep: int = 350_000):
         self._whole = Tokenizer.from_file(path)
         sample = ["a b", "a", "b", " "]
         both, first, second, blank = (self._whole.encode(s, add_special_tokens=False).ids for s in sample)
@@ -53,6 +53,10 @@ class WordTokenizer:
             self._new[""] = b""
         return ids
 
+    def trim(self) -> None:
+        """Give back the memory of the older generation between tasks."""
+        self._old = {}
+
     def _fill(self, word: str) -> bytes:
         ids = self._old.get(word)
         if ids is None:
