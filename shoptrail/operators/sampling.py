@@ -101,12 +101,18 @@ def quota_plan(counts: DataFrame, target: int = DEFAULT_TARGET, seed: int = DEFA
     return plan.checkpoint(eager=True)
 
 
-def _uniform_key(df: DataFrame, seed: int):
-    """Seeded pseudo-random u in [0, 1) from the row's content (identical rows share it)."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+def _uniform_key(columns: list[str], seed: int):
+    """Seeded pseudo-random u in [0, 1) from the row's content and its copy number."""
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """The same rows with ``_copy``, which numbers identical ones, so that each is drawn on its own."""
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.select(*rows.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy"))
+
+
 def _thresholds(quotas: DataFrame) -> DataFrame:
     """Per hour: k = min(quota, n) and the accept (lo) and reject (hi) bounds on u."""
     ln = math.log(_MISS_PROBABILITY)
@@ -131,7 +137,7 @@ def draw_sample(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED, ts
 
     ``rows`` must hold the rows the quotas were counted from (non-NULL ``ts``).
     Which rows is fixed by the seed and the rows' content, not by partitioning;
-    identical rows are interchangeable.
+    copies of a row are drawn independently of each other.
 
     One pass keeps the candidates (u below the hour's high bound), about the
     sample size plus a thin band, and checkpoints them; per-hour counts of the
@@ -146,8 +152,8 @@ def draw_sample(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED, ts
     cols = rows.columns
     limits = _thresholds(quotas)
     keyed = (
-        rows.where(in_calendar_range(ts_col))
-        .withColumn("_u", _uniform_key(rows, seed))
+        _numbered_copies(rows.where(in_calendar_range(ts_col)))
+        .withColumn("_u", _uniform_key([*cols, "_copy"], seed))
         .withColumn("hour_start", epoch_hour_start(ts_col))
         .join(F.broadcast(limits), "hour_start")
     )
@@ -173,7 +179,7 @@ def draw_sample(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED, ts
     ranked_full = keyed.drop("_k").join(full_hours, "hour_start")
     pool = ranked_candidates.unionByName(ranked_full)
     need = F.when(usual, F.col("_k") - F.col("_accepted")).otherwise(F.col("_k"))
-    order = Window.partitionBy("hour_start").orderBy("_u", *cols)
+    order = Window.partitionBy("hour_start").orderBy("_u", *cols, "_copy")
     chosen = pool.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= need)
     return taken.select(*cols).unionByName(chosen.select(*cols))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shoptrail import schema
 from shoptrail.functions import utc_text_epoch
 from shoptrail.operators import marts
-from shoptrail.operators.params import is_valid_day, require_day
+from shoptrail.operators.params import require_day
 from shoptrail.plans import storage
 
 MARTS = ("daily_stats", "hourly_stats", "funnel_stats", "top_products", "top_categories")
@@ -146,7 +146,10 @@ def refresh_days(spark: SparkSession, events_table: str, wh: Warehouse, days: li
     without views has no ranking rows) is cleared explicitly. Five writes in
     all instead of five per day. Returns (mart, dt, n_rows) for the days given.
     """
-    days = sorted({require_day(d, "day") for d in days})
+    return _replace_days(spark, events_table, wh, sorted({require_day(d, "day") for d in days}), k)
+
+
+def _replace_days(spark: SparkSession, events_table: str, wh: Warehouse, days: list[str], k: int) -> DataFrame:
     if not days:
         return spark.createDataFrame([], "mart string, dt string, n_rows bigint")
     storage.recover_partitions(spark, events_table)
@@ -168,7 +171,7 @@ def refresh_days(spark: SparkSession, events_table: str, wh: Warehouse, days: li
                 present = {r.dt for r in written.select("dt").distinct().collect()}
                 for day in days:
                     if day not in present:
-                        storage.overwrite_day(spark, written.limit(0), wh.table(mart), wh.location(mart), day)
+                        storage.overwrite_partition(spark, written.limit(0), wh.table(mart), wh.location(mart), day)
             finally:
                 written.unpersist()
     finally:
@@ -188,12 +191,12 @@ def refresh_late_days(spark: SparkSession, events_table: str, wh: Warehouse,
                       since: str = "2017-12-03 00:00:00", k: int = schema.TOP_K) -> DataFrame:
     """Replace every day that received rows after ``since`` (UTC) in all five marts.
 
-    The list of days is one row per calendar day, small enough to bring to
-    the Spark driver. Returns (mart, dt, n_rows) for the days replaced.
+    The list of days is one row per day folder, small enough to bring to the
+    Spark driver; a folder that is no calendar day is refreshed like the others. Returns (mart, dt, n_rows) for the days replaced.
     """
     storage.recover_partitions(spark, events_table)
     late = [r.dt for r in days_to_refresh(spark.table(events_table), since).select("dt").collect()]
-    return refresh_days(spark, events_table, wh, [d for d in late if is_valid_day(d)], k)
+    return _replace_days(spark, events_table, wh, sorted(set(late)), k)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -222,7 +225,8 @@ def main(argv: list[str] | None = None) -> int:
         result = refresh_all(spark, args.table, wh)
     else:
         result = refresh_day(spark, args.table, wh, args.day)
-    result.orderBy("mart", "dt").show(1000, truncate=False)
+    for row in result.orderBy("mart", "dt").toLocalIterator():
+        print(row.mart, row.dt, row.n_rows)
     return 0
 
 

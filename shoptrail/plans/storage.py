@@ -73,7 +73,12 @@ def overwrite_day(spark: SparkSession, df: DataFrame, name: str, location: str,
 
     Rows of ``df`` on other days are ignored, so no other partition can change.
     """
-    day = require_day(day, "day")
+    overwrite_partition(spark, df, name, location, require_day(day, "day"), fmt, partition_col)
+
+
+def overwrite_partition(spark: SparkSession, df: DataFrame, name: str, location: str, day: str,
+                        fmt: str = "orc", partition_col: str = "dt") -> None:
+    """``overwrite_day`` for a partition value that the data holds, calendar day or not."""
     create_table(spark, name, df, location, fmt, partition_col)
     cols = [c for c in spark.table(name).columns if c != partition_col]
     rows = df.where(F.col(partition_col) == F.lit(day)).select(*cols)

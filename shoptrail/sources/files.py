@@ -57,7 +57,7 @@ def spool_lines(spark: SparkSession, folder: str, streaming: bool = True,
     filter runs before file contents are read); blank lines are kept.
     """
     files = _files(spark, folder, streaming, max_files_per_trigger, None)
-    path = F.col("path")
+    path = F.substring_index("path", "/", -1)
     files = files.where(~path.endswith(IN_PROGRESS_SUFFIX) & ~path.contains(LIVE_LOG_MARK))
     return _lines(files).select(F.col("line").alias("value"), F.col("file_name").alias("filename"))
 
