@@ -245,8 +245,10 @@ def text_without(text: Column, spans: Column) -> Column:
     def rest(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([keep_rest(t.encode(), list(c))[0].decode("utf-8", "ignore") for t, c in zip(texts, cuts)], dtype=object)
 
+    # Spark may repeat a deterministic function for each use of its result, each time with Python workers of its own.
+    once = rest.asNondeterministic()
     no_spans = F.array().cast("array<struct<start:long,stop:long>>")
-    return F.when(spans.isNotNull(), rest(F.coalesce(text, F.lit("")), F.coalesce(spans, no_spans))).otherwise(text)
+    return F.when(spans.isNotNull(), once(F.coalesce(text, F.lit("")), F.coalesce(spans, no_spans))).otherwise(text)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
