@@ -282,7 +282,7 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_live(spark: SparkSession, folder: str, which: tuple[str, ...], clock: str = "arrival_ts",
-              delay: str = live.DEFAULT_DELAY) -> live.LiveStore:
+              delay: str = live.CATCH_UP_DELAY) -> live.LiveStore:
     store = live.LiveStore(fresh_folder(spark, "live"))
     ev = live.parse_topic(_topic_stream(spark, folder))
     if clock == "event_time":

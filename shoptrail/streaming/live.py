@@ -36,6 +36,9 @@ MINUTE = "1 minute"
 SLIDING_SIZE = "5 minutes"
 SLIDING_STEP = "1 minute"
 DEFAULT_DELAY = "2 minutes"
+#: For runs over what a topic has stored: partitions may be read one after the other, so a minute stays open until all are
+#: about a day further. Counts are updated as they grow; the longer delay costs state, not freshness.
+CATCH_UP_DELAY = "1 day"
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8%
 
 METRICS = ("total_pv", "minute_pv", "minute_uv")
@@ -195,7 +198,7 @@ def start_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts
     return queries
 
 
-def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts", delay: str = DEFAULT_DELAY,
+def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts", delay: str = CATCH_UP_DELAY,
                      which: tuple[str, ...] = LIVE_QUERIES) -> None:
     """Process everything available now with each live query and wait for them to finish."""
     for q in start_live_metrics(ev, store, clock, delay, None, which):
