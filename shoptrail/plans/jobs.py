@@ -281,13 +281,9 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return topic.subscribe_records(spark, folder)
 
 
-def _run_live(spark: SparkSession, folder: str, which: tuple[str, ...], clock: str = "arrival_ts",
-              delay: str = live.CATCH_UP_DELAY) -> live.LiveStore:
+def _run_live(spark: SparkSession, folder: str, which: tuple[str, ...]) -> live.LiveStore:
     store = live.LiveStore(fresh_folder(spark, "live"))
-    ev = live.parse_topic(_topic_stream(spark, folder))
-    if clock == "event_time":
-        ev = live.with_event_time(ev)
-    live.run_live_metrics(ev, store, clock, delay, which)
+    live.run_live_metrics(live.parse_topic(_topic_stream(spark, folder)), store, which=which)
     return store
 
 
@@ -388,8 +384,10 @@ def approx_cumulative_uv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_minute_metrics_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-minute page views and visitors on event time, late events beyond ten minutes dropped."""
-    store = _run_live(spark, folder, ("minute_pv", "minute_uv"), clock="event_time", delay="10 minutes")
+    """Per-minute page views and visitors on event time, without events that arrived over ten minutes late."""
+    store = live.LiveStore(fresh_folder(spark, "live"))
+    ev = live.on_time(live.with_event_time(live.parse_topic(_topic_stream(spark, folder))), "10 minutes")
+    live.run_live_metrics(ev, store, "event_time", which=("minute_pv", "minute_uv"))
     pv = live.metric_windows(spark, store, "minute_pv", "pv")
     uv = live.metric_windows(spark, store, "minute_uv", "uv").drop("window_start")
     return pv.join(uv, "window_end", "left").select("window_start", "window_end", "pv", "uv")

@@ -6,17 +6,16 @@ Metrics (clock = arrival time by default; event time is available too):
 * ``minute_pv`` / ``minute_uv``: events and exact distinct users per one-minute
   tumbling window, epoch-aligned and half-open.
 * product views: 'pv' events per product in five-minute windows sliding by one
-  minute; their closed-window counts accumulate into never-expiring scores.
+  minute; their counts accumulate into never-expiring scores.
 * cumulative distinct users since the start, exact (one state row per user)
   or approximate (a HyperLogLog sketch per minute, bounded memory).
 
-Each metric is its own checkpointed streaming query, because Spark keeps one
-streaming aggregation per query in update mode; the queries share one source
-definition. Windowed state is bounded by the watermark: per-minute user
-de-duplication is keyed by (minute, user), so it expires with its minute.
-Aggregations run in update mode into ``BatchTable`` sinks, and readers keep the
-last value written per key, so a window's final count is available as soon as
-its last event is processed, including at the end of a finite stream.
+Each metric is its own checkpointed streaming query. Page views, product views
+and sketches of a micro-batch are aggregated within it and stored under its id,
+and readers add the micro-batches up. So an event counts in its window however
+late its topic partition is read, and no window is held as state. Only distinct
+users need state: a (minute, user) pair is remembered until the watermark has
+passed it, and each pair adds one to its minute when first seen.
 """
 
 from __future__ import annotations
@@ -30,20 +29,22 @@ from shoptrail import schema
 from shoptrail.functions import to_utc_timestamp_seconds, utc_text_epoch
 from shoptrail.operators.params import require_positive
 from shoptrail.operators.parse import parse_event_lines
-from shoptrail.streaming.sinks import BatchTable, latest_by_key, run_stream, run_to_end
+from shoptrail.streaming.sinks import BatchTable, latest_by_key, run_stream, run_to_end, sum_by_key
 
 MINUTE = "1 minute"
-SLIDING_SIZE = "5 minutes"
-SLIDING_STEP = "1 minute"
-DEFAULT_DELAY = "2 minutes"
-#: For runs over what a topic has stored: partitions may be read one after the other, so a minute stays open until all are
-#: about a day further. Counts are updated as they grow; the longer delay costs state, not freshness.
-CATCH_UP_DELAY = "1 day"
+SLIDING_MINUTES = 5
+ARRIVAL = "arrival_ts"
+#: How long a visitor of a minute is remembered. Topic partitions may be read one after the other, so it spans a day of
+#: arrivals; a longer time costs state, not freshness.
+USER_DELAY = "1 day"
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8%
 
 METRICS = ("total_pv", "minute_pv", "minute_uv")
 METRICS_SCHEMA = "window_end timestamp, value bigint"
-PRODUCT_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, product_id bigint, pv bigint"
+PRODUCT_MINUTE_SCHEMA = "window_start timestamp, product_id bigint, pv bigint"
+SCORE_SCHEMA = "product_id bigint, score bigint"
+FIRST_SEEN_SCHEMA = "user_id bigint, first_seen timestamp"
+SKETCH_SCHEMA = "window_end timestamp, sketch binary"
 
 
 def parse_topic(records: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -57,65 +58,54 @@ def with_event_time(ev: DataFrame, col: str = "event_time") -> DataFrame:
     return ev.withColumn(col, to_utc_timestamp_seconds("ts")).where(F.col(col).isNotNull())
 
 
-# Streaming aggregations -------------------------------------------------------------
+def on_time(ev: DataFrame, delay: str, clock: str = "event_time") -> DataFrame:
+    """Events that arrived no more than ``delay`` after ``clock``; each is judged by its own two times alone."""
+    return ev.where(F.col(ARRIVAL) <= F.col(clock) + F.expr(f"INTERVAL {delay}"))
+
+
+# Aggregations: over the stream where state is needed, else within a micro-batch ---------
 
 def total_pv(ev: DataFrame) -> DataFrame:
     """Running count of all events (one row, updated each micro-batch)."""
-    return ev.groupBy().agg(F.count(F.lit(1)).alias("value"))
+    return ev.groupBy().agg(F.count(F.lit(1)).alias("value")).select(F.lit(None).cast("timestamp").alias("window_end"), "value")
 
 
-def minute_pv(ev: DataFrame, clock: str = "arrival_ts", delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Events per one-minute tumbling window of ``clock``: window_start, window_end, pv."""
-    return (
-        ev.withWatermark(clock, delay)
-        .groupBy(F.window(clock, MINUTE).alias("w"))
-        .agg(F.count(F.lit(1)).alias("pv"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pv")
-    )
+def minute_counts(rows: DataFrame, clock: str = ARRIVAL) -> DataFrame:
+    """Rows per one-minute tumbling window of ``clock``: window_end, value."""
+    return rows.groupBy(F.window(clock, MINUTE).end.alias("window_end")).agg(F.count(F.lit(1)).alias("value"))
 
 
-def minute_uv(ev: DataFrame, clock: str = "arrival_ts", delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Exact distinct users per one-minute window: window_start, window_end, uv.
+def minute_users(ev: DataFrame, clock: str = ARRIVAL, delay: str = USER_DELAY) -> DataFrame:
+    """Each user once per one-minute window of ``clock``: minute, user_id.
 
-    Users are de-duplicated per (minute, user) under the watermark, then
-    counted, so the de-duplication state of a minute expires with it.
+    On arrival time, a minute's users are forgotten once the watermark passes
+    the minute. On event time the watermark still follows arrivals, so an event
+    dated in the future never makes the ones after it late.
     """
-    minute = F.window(clock, MINUTE).start
-    return (
-        ev.select(minute.alias("window_start"), "user_id")
-        .withWatermark("window_start", delay)
-        .dropDuplicates(["window_start", "user_id"])
-        .groupBy("window_start")
-        .agg(F.count(F.lit(1)).alias("uv"))
-        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), "uv")
-    )
+    pairs = ev.select(F.window(clock, MINUTE).start.alias("minute"), "user_id", ARRIVAL)
+    if clock == ARRIVAL:
+        return pairs.drop(ARRIVAL).withWatermark("minute", delay).dropDuplicates(["minute", "user_id"])
+    return pairs.withWatermark(ARRIVAL, delay).dropDuplicatesWithinWatermark(["minute", "user_id"]).drop(ARRIVAL)
 
 
-def product_views(ev: DataFrame, clock: str = "arrival_ts", delay: str = DEFAULT_DELAY) -> DataFrame:
-    """'pv' events per product in five-minute windows sliding every minute."""
-    return (
-        ev.where(F.col("behavior") == F.lit("pv"))
-        .withWatermark(clock, delay)
-        .groupBy(F.window(clock, SLIDING_SIZE, SLIDING_STEP).alias("w"), "product_id")
-        .agg(F.count(F.lit(1)).alias("pv"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "product_id", "pv")
-    )
+def product_minutes(ev: DataFrame, clock: str = ARRIVAL) -> DataFrame:
+    """'pv' events per product and minute: window_start, product_id, pv."""
+    views = ev.where(F.col("behavior") == F.lit("pv"))
+    return views.groupBy(F.window(clock, MINUTE).start.alias("window_start"), "product_id").agg(F.count(F.lit(1)).alias("pv"))
 
 
-def user_first_seen(ev: DataFrame, clock: str = "arrival_ts") -> DataFrame:
+def user_first_seen(ev: DataFrame, clock: str = ARRIVAL) -> DataFrame:
     """Earliest ``clock`` per user since the stream began (state: one row per user)."""
     return ev.groupBy("user_id").agg(F.min(clock).alias("first_seen"))
 
 
-def minute_user_sketches(ev: DataFrame, clock: str = "arrival_ts", delay: str = DEFAULT_DELAY,
-                         lg_k: int = HLL_LG_K) -> DataFrame:
+def minute_user_sketches(ev: DataFrame, clock: str = ARRIVAL, lg_k: int = HLL_LG_K) -> DataFrame:
     """A HyperLogLog sketch of the users of each one-minute window (bounded size per window)."""
-    return (
-        ev.withWatermark(clock, delay)
-        .groupBy(F.window(clock, MINUTE).alias("w"))
-        .agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
-        .select(F.col("w.end").alias("window_end"), "sketch")
-    )
+    return ev.groupBy(F.window(clock, MINUTE).end.alias("window_end")).agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+
+
+def _union_sketches(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_end").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 # The job ---------------------------------------------------------------------------
@@ -134,21 +124,26 @@ class LiveStore:
         return BatchTable(f"{base}/metrics/metric={name}", f"{base}/metric_snapshots/metric={name}")
 
     def compact(self, spark: SparkSession) -> None:
-        """Fold the batches written so far in every sink table into snapshots (see ``BatchTable``)."""
+        """Fold the micro-batches written so far in every sink table into snapshots (see ``BatchTable``)."""
         for m in METRICS:
-            self.metric(m).compact(spark, ["window_end"], ["value"], METRICS_SCHEMA)
-        self.product_windows.compact(spark, ["window_start", "window_end", "product_id"], ["pv"],
-                                     PRODUCT_WINDOW_SCHEMA)
-        self.first_seen.compact(spark, ["user_id"], ["first_seen"], "user_id bigint, first_seen timestamp")
-        self.sketches.compact(spark, ["window_end"], ["sketch"], "window_end timestamp, sketch binary")
+            self.metric(m).compact(spark, METRICS_SCHEMA, lambda rows, m=m: _metric_rows(rows, m))
+        self.product_minutes.compact(
+            spark, PRODUCT_MINUTE_SCHEMA, lambda rows: sum_by_key(rows, ["window_start", "product_id"], "pv"))
+        self.scores.compact(spark, SCORE_SCHEMA, lambda rows: sum_by_key(rows, ["product_id"], "score"))
+        self.first_seen.compact(spark, FIRST_SEEN_SCHEMA, lambda rows: latest_by_key(rows, ["user_id"], ["first_seen"]))
+        self.sketches.compact(spark, SKETCH_SCHEMA, _union_sketches)
 
     @property
     def metrics_root(self) -> str:
         return f"{self.root.rstrip('/')}/metrics"
 
     @property
-    def product_windows(self) -> BatchTable:
-        return BatchTable(f"{self.root.rstrip('/')}/product_windows")
+    def product_minutes(self) -> BatchTable:
+        return BatchTable(f"{self.root.rstrip('/')}/product_minutes")
+
+    @property
+    def scores(self) -> BatchTable:
+        return BatchTable(f"{self.root.rstrip('/')}/product_scores")
 
     @property
     def first_seen(self) -> BatchTable:
@@ -159,37 +154,34 @@ class LiveStore:
         return BatchTable(f"{self.root.rstrip('/')}/minute_sketches")
 
 
-def _metric_sink(table: BatchTable, value_col: str):
-    def sink(df: DataFrame, batch_id: int) -> None:
-        table.write(df.select("window_end", F.col(value_col).alias("value")), batch_id)
-    return sink
-
-
-def _total_sink(table: BatchTable):
-    def sink(df: DataFrame, batch_id: int) -> None:
-        table.write(df.select(F.lit(None).cast("timestamp").alias("window_end"), "value"), batch_id)
-    return sink
-
-
-def _table_sink(table: BatchTable):
-    def sink(df: DataFrame, batch_id: int) -> None:
-        table.write(df, batch_id)
-    return sink
+def _write_product_views(store: LiveStore, ev: DataFrame, clock: str, batch_id: int) -> None:
+    """Store a micro-batch's views per minute, and what they add to the product scores."""
+    views = product_minutes(ev, clock).persist()
+    try:
+        store.product_minutes.write(views, batch_id)
+        # Each view lies in five sliding windows, each of which adds it once.
+        store.scores.write(views.groupBy("product_id").agg((F.sum("pv") * SLIDING_MINUTES).alias("score")), batch_id)
+    finally:
+        views.unpersist()
 
 
 LIVE_QUERIES = ("total_pv", "minute_pv", "minute_uv", "product_views")
 
 
-def start_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts", delay: str = DEFAULT_DELAY,
+def start_live_metrics(ev: DataFrame, store: LiveStore, clock: str = ARRIVAL, delay: str = USER_DELAY,
                        trigger: dict | None = None, which: tuple[str, ...] = LIVE_QUERIES) -> list:
-    """Start the live metric queries over parsed events; returns the running queries."""
+    """Start the live metric queries over parsed events; returns the running queries.
+
+    ``delay`` bounds how long the visitors of a minute are remembered.
+    """
+    pv, uv = store.metric("minute_pv"), store.metric("minute_uv")
     builders = {
-        "total_pv": lambda: (total_pv(ev), _total_sink(store.metric("total_pv"))),
-        "minute_pv": lambda: (minute_pv(ev, clock, delay), _metric_sink(store.metric("minute_pv"), "pv")),
-        "minute_uv": lambda: (minute_uv(ev, clock, delay), _metric_sink(store.metric("minute_uv"), "uv")),
-        "product_views": lambda: (product_views(ev, clock, delay), _table_sink(store.product_windows)),
-        "first_seen": lambda: (user_first_seen(ev, clock), _table_sink(store.first_seen)),
-        "sketches": lambda: (minute_user_sketches(ev, clock, delay), _table_sink(store.sketches)),
+        "total_pv": lambda: (total_pv(ev), store.metric("total_pv").write),
+        "minute_pv": lambda: (ev, lambda df, i: pv.write(minute_counts(df, clock), i)),
+        "minute_uv": lambda: (minute_users(ev, clock, delay), lambda df, i: uv.write(minute_counts(df, "minute"), i)),
+        "product_views": lambda: (ev, lambda df, i: _write_product_views(store, df, clock, i)),
+        "first_seen": lambda: (user_first_seen(ev, clock), store.first_seen.write),
+        "sketches": lambda: (ev, lambda df, i: store.sketches.write(minute_user_sketches(df, clock), i)),
     }
     queries = []
     for name in which:
@@ -198,7 +190,7 @@ def start_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts
     return queries
 
 
-def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts", delay: str = CATCH_UP_DELAY,
+def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = ARRIVAL, delay: str = USER_DELAY,
                      which: tuple[str, ...] = LIVE_QUERIES) -> None:
     """Process everything available now with each live query and wait for them to finish."""
     for q in start_live_metrics(ev, store, clock, delay, None, which):
@@ -207,19 +199,23 @@ def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = "arrival_ts",
 
 # Readers ---------------------------------------------------------------------------
 
+def _metric_rows(rows: DataFrame, metric: str) -> DataFrame:
+    """One value per window: the total as last written, other metrics summed over micro-batches."""
+    if metric == "total_pv":
+        return latest_by_key(rows, ["window_end"], ["value"])
+    return sum_by_key(rows, ["window_end"], "value")
+
+
 def metric_values(spark: SparkSession, store: LiveStore) -> DataFrame:
-    """The newest value of every live metric and window: (metric, window_end, value)."""
-    parts = [store.metric(m).read(spark, METRICS_SCHEMA).withColumn("metric", F.lit(m)) for m in METRICS]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return latest_by_key(rows, ["metric", "window_end"], ["value"]).select(
-        F.col("metric").cast("string").alias("metric"), "window_end", F.col("value").cast("bigint").alias("value"))
+    """The value of every live metric and window: (metric, window_end, value)."""
+    parts = [_metric_rows(store.metric(m).read(spark, METRICS_SCHEMA), m).select(F.lit(m).alias("metric"), "window_end", "value")
+             for m in METRICS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def metric_windows(spark: SparkSession, store: LiveStore, metric: str, value_name: str) -> DataFrame:
     """One windowed metric as (window_start, window_end, <value_name>)."""
-    rows = store.metric(metric).read(spark, METRICS_SCHEMA)
-    latest = latest_by_key(rows, ["window_end"], ["value"])
-    return latest.select(
+    return _metric_rows(store.metric(metric).read(spark, METRICS_SCHEMA), metric).select(
         (F.col("window_end") - F.expr("INTERVAL 1 MINUTE")).alias("window_start"), "window_end",
         F.col("value").alias(value_name))
 
@@ -230,24 +226,35 @@ def total_value(spark: SparkSession, store: LiveStore) -> DataFrame:
     return rows.agg(F.coalesce(F.max_by("value", "batch_id"), F.lit(0)).cast("bigint").alias("total_pv"))
 
 
+def _views_per_minute(spark: SparkSession, store: LiveStore) -> DataFrame:
+    return sum_by_key(store.product_minutes.read(spark, PRODUCT_MINUTE_SCHEMA), ["window_start", "product_id"], "pv")
+
+
 def product_window_counts(spark: SparkSession, store: LiveStore) -> DataFrame:
-    """Newest count per sliding window and product: (window_start, window_end, product_id, pv)."""
-    rows = store.product_windows.read(spark, PRODUCT_WINDOW_SCHEMA)
-    return latest_by_key(rows, ["window_start", "window_end", "product_id"], ["pv"])
+    """Views per sliding window and product: (window_start, window_end, product_id, pv).
+
+    A window adds up its five minutes, so only counts per minute are repeated, never events.
+    """
+    start = F.explode(F.expr(f"sequence(window_start - INTERVAL {SLIDING_MINUTES - 1} MINUTES, window_start, INTERVAL 1 MINUTE)"))
+    windows = _views_per_minute(spark, store).select(start.alias("window_start"), "product_id", "pv")
+    return sum_by_key(windows, ["window_start", "product_id"], "pv").select(
+        "window_start", (F.col("window_start") + F.expr(f"INTERVAL {SLIDING_MINUTES} MINUTES")).alias("window_end"),
+        "product_id", "pv")
 
 
 def accumulated_scores(spark: SparkSession, store: LiveStore, as_of: str | None = None) -> DataFrame:
     """Per product, the sum of its counts over closed sliding windows: (product_id, score).
 
-    A window is closed when its end is at or before ``as_of`` (a UTC
-    'yyyy-MM-dd HH:mm:ss'); with no ``as_of`` the stream is taken as finished
-    and every window is closed, so a score is five times the product's views.
-    Each window's count is taken once, from its last write.
+    With no ``as_of`` the stream is taken as finished and every window is
+    closed, so a score is five times the product's views and comes straight
+    from the score table. Else a window is closed when its end is at or before
+    ``as_of`` (a UTC 'yyyy-MM-dd HH:mm:ss').
     """
-    windows = product_window_counts(spark, store)
-    if as_of is not None:
-        windows = windows.where(F.col("window_end") <= F.timestamp_seconds(F.lit(utc_text_epoch(as_of))))
-    return windows.groupBy("product_id").agg(F.sum("pv").cast("bigint").alias("score"))
+    if as_of is None:
+        return sum_by_key(store.scores.read(spark, SCORE_SCHEMA), ["product_id"], "score")
+    past = F.floor((F.lit(utc_text_epoch(as_of)) - F.unix_seconds("window_start")) / 60)
+    closed = _views_per_minute(spark, store).withColumn("closed", F.least(past, F.lit(SLIDING_MINUTES))).where("closed > 0")
+    return closed.groupBy("product_id").agg(F.sum(F.col("pv") * F.col("closed")).cast("bigint").alias("score"))
 
 
 def hot_products(windows: DataFrame, top: int = schema.TOP_K) -> DataFrame:
@@ -273,7 +280,7 @@ def cumulative_uv(spark: SparkSession, store: LiveStore) -> DataFrame:
     A user first seen in minute m counts from m's end onwards. The running sum
     runs over one row per minute, which is bounded by the time covered.
     """
-    first = latest_by_key(store.first_seen.read(spark, "user_id bigint, first_seen timestamp"),
+    first = latest_by_key(store.first_seen.read(spark, FIRST_SEEN_SCHEMA),
                           ["user_id"], ["first_seen"])
     new_users = first.groupBy(F.window("first_seen", MINUTE).end.alias("window_end")).agg(
         F.count(F.lit(1)).alias("new_users"))
@@ -294,8 +301,7 @@ def approx_cumulative_uv(spark: SparkSession, store: LiveStore) -> DataFrame:
     day). The estimate is kept non-decreasing the same way. Memory per sketch
     is fixed, whatever the number of users.
     """
-    sketches = latest_by_key(store.sketches.read(spark, "window_end timestamp, sketch binary"),
-                             ["window_end"], ["sketch"])
+    sketches = _union_sketches(store.sketches.read(spark, SKETCH_SCHEMA))
     day = F.to_date(F.col("window_end") - F.expr("INTERVAL 1 MINUTE"))
     minutes = sketches.withColumn("day", day)
     in_day = Window.partitionBy("day").orderBy("window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,17 +2,19 @@
 
 ``foreachBatch`` may run a micro-batch again after a failure. Each batch's
 rows are therefore written to their own ``batch_id=<n>`` folder with overwrite,
-so a replay replaces exactly what the first attempt wrote, and readers resolve
-"last write wins" with ``max_by(value, batch_id)`` per key. Nothing is ever
-incremented in place.
+so a replay replaces exactly what the first attempt wrote. Readers take each
+key's last write where rows hold running values, and add up the micro-batches
+where rows hold what each of them contributed. Nothing is ever incremented in
+place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,11 +38,10 @@ def read_written(spark: SparkSession, root: str, empty_schema: str) -> DataFrame
 class BatchTable:
     """A folder of per-micro-batch Parquet outputs, partitioned by ``batch_id``.
 
-    ``compact`` folds everything written so far into a snapshot (by default
-    ``<root>-compacted/upto=<batch>``) that keeps each key's last value
-    and batch id. Readers take the newest snapshot plus only the batch folders
-    after it, so reading does not grow with the number of batches. Batch
-    folders are never removed.
+    ``compact`` folds everything written so far into a snapshot, a new folder
+    under ``<root>-compacted`` that is listed as finished once its write has
+    ended; one that broke off is never read. Readers take the newest snapshot
+    plus only the batch folders after it. Batch folders are never removed.
     """
 
     def __init__(self, root: str, snapshots: str | None = None):
@@ -51,32 +52,39 @@ class BatchTable:
         """Write one micro-batch's rows; writing the same batch again replaces them."""
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
-    def _newest_snapshot(self, spark: SparkSession) -> int | None:
-        marks = read_written(spark, self.snapshots, "upto bigint")
-        return marks.select("upto").agg(F.max("upto")).first()[0]
+    def _newest_snapshot(self, spark: SparkSession) -> Row | None:
+        """``upto`` (the last batch id it holds) and ``name`` of the newest finished snapshot."""
+        finished = read_written(spark, f"{self.snapshots}/finished", "upto int, name string")
+        return finished.orderBy(F.desc("upto"), "name").first()
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Stored rows with their ``batch_id`` (empty with the given schema when nothing was written)."""
         batches = read_written(spark, self.root, f"{schema}, batch_id int")
-        upto = self._newest_snapshot(spark)
-        if upto is None:
+        newest = self._newest_snapshot(spark)
+        if newest is None:
             return batches
-        snapshot = spark.read.schema(f"{schema}, batch_id int").parquet(f"{self.snapshots}/upto={upto}")
-        return snapshot.unionByName(batches.where(F.col("batch_id") > F.lit(upto)))
+        snapshot = spark.read.schema(f"{schema}, batch_id int").parquet(f"{self.snapshots}/{newest.name}")
+        return snapshot.unionByName(batches.where(F.col("batch_id") > F.lit(newest.upto)))
 
-    def compact(self, spark: SparkSession, keys: list[str], values: list[str], schema: str) -> int | None:
-        """Fold every batch written so far into a new snapshot; returns its last batch id (None if empty)."""
+    def compact(self, spark: SparkSession, schema: str, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+        """Store ``fold`` of every batch written so far as a snapshot; returns its last batch id (None if empty)."""
         rows = self.read(spark, schema)
         upto = rows.agg(F.max("batch_id")).first()[0]
-        if upto is None or upto == self._newest_snapshot(spark):
+        newest = self._newest_snapshot(spark)
+        if upto is None or newest is not None and upto == newest.upto:
             return upto
-        packed = F.max_by(F.struct(*[F.col(v) for v in values], F.col("batch_id")), F.col("batch_id")).alias("_last")
-        latest = rows.groupBy(*keys).agg(packed).select(
-            *keys, *[F.col(f"_last.{v}").alias(v) for v in values], F.col("_last.batch_id").alias("batch_id"))
-        latest.write.mode("errorifexists").parquet(f"{self.snapshots}/upto={upto}")
+        name = f"snapshot-{uuid.uuid4().hex}"
+        fold(rows.where(F.col("batch_id") <= F.lit(upto))).withColumn("batch_id", F.lit(upto)).write.parquet(f"{self.snapshots}/{name}")
+        mark = spark.createDataFrame([(upto, name)], "upto int, name string")
+        mark.coalesce(1).write.mode("append").parquet(f"{self.snapshots}/finished")
         return upto
 
 
+def sum_by_key(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """For each key, the sum of what the micro-batches contributed."""
+    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
 def latest_by_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """For each key, the values written by the highest batch id (last write wins)."""
     packed = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_last")

@@ -10,7 +10,7 @@ import pytest
 from shoptrail.session import fresh_folder
 from shoptrail.sources import topic
 from shoptrail.streaming import live
-from shoptrail.streaming.sinks import BatchTable
+from shoptrail.streaming.sinks import BatchTable, sum_by_key
 
 # Arrival seconds below are relative to T0 (2017-12-02 00:00:00 UTC), a minute
 # boundary away from the epoch, where Spark's initial watermark sits.
@@ -39,11 +39,9 @@ def _secs(ts):
     return int(ts.timestamp()) - T0
 
 
-def _run(spark, folder, store, which=live.LIVE_QUERIES, clock="arrival_ts", delay=live.DEFAULT_DELAY):
+def _run(spark, folder, store, which=live.LIVE_QUERIES):
     ev = live.parse_topic(topic.subscribe_records(spark, folder, max_files_per_trigger=1))
-    if clock == "event_time":
-        ev = live.with_event_time(ev)
-    live.run_live_metrics(ev, store, clock, delay, which)
+    live.run_live_metrics(ev, store, which=which)
 
 
 def _check_final(spark, store):
@@ -97,7 +95,7 @@ def test_minute_user_state_expires_with_its_minute(spark):
     folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
     _stage(folder, EVENTS)
     ev = live.parse_topic(topic.subscribe_records(spark, folder, max_files_per_trigger=1))
-    (query,) = live.start_live_metrics(ev, store, which=("minute_uv",))
+    (query,) = live.start_live_metrics(ev, store, delay="2 minutes", which=("minute_uv",))
     query.awaitTermination()
     # Four (minute, user) pairs and three minutes were seen; with the watermark
     # at 80 s only the minute starting at 180 s may still hold state.
@@ -151,17 +149,47 @@ def test_live_snapshot_shows_last_non_empty_closed_minute(spark):
     assert (none.total_pv, none.minute_pv, none.minute_uv) == (1, 0, 0)
 
 
-def test_event_time_windows_drop_late_events(spark):
+def test_partitions_read_one_after_the_other_lose_nothing(spark):
     folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
-    # Event times after T0: 1000 s, 1010 s, then 100 s (far behind the watermark),
-    # then 1019 s. A row is judged late against the watermark of the batch
-    # before, so the third batch is the first that can drop one.
-    times = {0: 1000, 1: 1010, 2: 100, 3: 1019}
-    _stage(folder, [(i, i + 1, 10, "pv") for i in range(4)], ts_of=lambda e: T0 + times[e[0]])
-    _run(spark, folder, store, ("minute_pv", "minute_uv"), clock="event_time", delay="2 minutes")
-    pv = sorted((_secs(r.window_start), r.pv) for r in live.metric_windows(spark, store, "minute_pv", "pv").collect())
-    uv = sorted((_secs(r.window_start), r.uv) for r in live.metric_windows(spark, store, "minute_uv", "uv").collect())
-    assert pv == [(960, 3)] and uv == [(960, 3)]
+    # Two partitions cover the same 20 minutes; the second is read after the first has ended.
+    events = [(60 * m + 7 * p, 100 * p + m % 3, 10 + p, "pv") for p in range(2) for m in range(0, 20, 2)]
+    _stage(folder, events)
+    _run(spark, folder, store, live.LIVE_QUERIES + ("first_seen", "sketches"))
+    pv = {_secs(r.window_start): r.pv for r in live.metric_windows(spark, store, "minute_pv", "pv").collect()}
+    uv = {_secs(r.window_start): r.uv for r in live.metric_windows(spark, store, "minute_uv", "uv").collect()}
+    assert pv == uv == {60 * m: 2 for m in range(0, 20, 2)}
+    assert live.total_value(spark, store).first().total_pv == sum(pv.values()) == 20
+    assert sum(r.pv for r in live.product_window_counts(spark, store).collect()) == 5 * 20
+    assert {r.product_id: r.score for r in live.accumulated_scores(spark, store).collect()} == {10: 50, 11: 50}
+    cum = [r.uv_total for r in live.cumulative_uv(spark, store).orderBy("window_end").collect()]
+    approx = [round(r.uv_estimate) for r in live.approx_cumulative_uv(spark, store).orderBy("window_end").collect()]
+    assert cum == approx == [2, 4] + [6] * 8
+
+
+def test_event_time_lateness_is_judged_per_event(spark):
+    # Arrival and event second of events made up for this test: the third is 200 s late, the fourth a year early.
+    times = {0: 0, 60: 10, 300: 100, 310: 31_536_000, 320: 250, 330: 251}
+    results = []
+    for files_per_batch in (1, 100):
+        folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
+        _stage(folder, [(at, 1, 10, "pv") for at in times], ts_of=lambda e: T0 + times[e[0]])
+        ev = live.parse_topic(topic.subscribe_records(spark, folder, max_files_per_trigger=files_per_batch))
+        live.run_live_metrics(live.on_time(live.with_event_time(ev), "2 minutes"), store, "event_time",
+                              which=("minute_pv", "minute_uv"))
+        results.append([sorted((_secs(r.window_start), r.n) for r in live.metric_windows(spark, store, m, "n").collect())
+                        for m in ("minute_pv", "minute_uv")])
+    assert results[0] == results[1] == [[(0, 2), (240, 2), (31_536_000, 1)], [(0, 1), (240, 1), (31_536_000, 1)]]
+
+
+def test_a_snapshot_that_broke_off_is_not_read(spark):
+    table, schema = BatchTable(fresh_folder(spark, "test-batches")), "product_id long, score long"
+    table.write(spark.createDataFrame([(1, 5)], schema), 0)
+    table.write(spark.createDataFrame([(1, 10)], schema), 1)
+    spark.createDataFrame([(1, 5, 1)], f"{schema}, batch_id int").write.parquet(f"{table.snapshots}/snapshot-unfinished")
+    total = lambda: [tuple(r) for r in sum_by_key(table.read(spark, schema), ["product_id"], "score").collect()]
+    assert total() == [(1, 15)]
+    table.compact(spark, schema, lambda rows: sum_by_key(rows, ["product_id"], "score"))
+    assert total() == [(1, 15)] and table.read(spark, schema).count() == 1
 
 
 def test_approximate_cumulative_users_within_bounds(spark):
