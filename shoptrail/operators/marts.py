@@ -186,7 +186,11 @@ def day_daily_stats(ev: DataFrame, day: str = schema.DEFAULT_DAY) -> DataFrame:
     An empty day gives ``pv = uv = 0`` and NULL behaviour counts.
     """
     day = require_day(day, "day")
-    activity = day_user_activity(filter_day(ev, day))
+    return day_daily_from_activity(day_user_activity(filter_day(ev, day)), day)
+
+
+def day_daily_from_activity(activity: DataFrame, day: str) -> DataFrame:
+    """``day_daily_stats`` from the ``day_user_activity`` rows of the day."""
     return activity.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("pv"),
         F.count("user_id").alias("uv"),
@@ -197,8 +201,12 @@ def day_daily_stats(ev: DataFrame, day: str = schema.DEFAULT_DAY) -> DataFrame:
 def day_funnel_stats(ev: DataFrame, day: str = schema.DEFAULT_DAY) -> DataFrame:
     """``funnel_stats`` for one day as exactly one row; an empty day gives zeros and NULL rates."""
     day = require_day(day, "day")
-    counts = day_user_activity(filter_day(ev, day)).agg(*_funnel_counts())
-    return _with_rates(counts.withColumn("dt", F.lit(day)))
+    return day_funnel_from_activity(day_user_activity(filter_day(ev, day)), day)
+
+
+def day_funnel_from_activity(activity: DataFrame, day: str) -> DataFrame:
+    """``day_funnel_stats`` from the ``day_user_activity`` rows of the day."""
+    return _with_rates(activity.agg(*_funnel_counts()).withColumn("dt", F.lit(day)))
 
 
 def day_hourly_stats(ev: DataFrame, day: str = schema.DEFAULT_DAY) -> DataFrame:

@@ -27,7 +27,7 @@ def require_day(text: object, name: str = "date") -> str:
     """Return the day unchanged, or raise ``ValueError`` when it is not a valid 'yyyy-MM-dd' date."""
     if not is_valid_day(text):
         raise ValueError(f"{name} must be a valid yyyy-MM-dd date, got {text!r}")
-    return text  # type: ignore[return-value]
+    return text
 
 
 def require_positive(n: object, name: str = "top") -> int:
@@ -35,9 +35,3 @@ def require_positive(n: object, name: str = "top") -> int:
     if isinstance(n, bool) or not isinstance(n, int) or n < 1:
         raise ValueError(f"{name} must be an integer >= 1, got {n!r}")
     return n
-
-
-def day_start_epoch(day: str) -> int:
-    """Epoch second of 00:00:00 UTC on a validated day."""
-    d = _dt.date.fromisoformat(require_day(day))
-    return (d - _dt.date(1970, 1, 1)).days * 86400

@@ -80,13 +80,18 @@ def latest_day_slice(mart: DataFrame, daily: DataFrame) -> DataFrame:
     return mart.join(F.broadcast(newest_day(daily)), "dt", "left_semi")
 
 
+def _newest_row(mart: DataFrame) -> DataFrame:
+    """The row of the greatest day of a mart with one row per day, found in one pass over it."""
+    return mart.where(F.col("dt").isNotNull()).orderBy(F.desc("dt")).limit(1)
+
+
 def report_behavior_share(daily: DataFrame) -> DataFrame:
     """The newest day's four behaviour counts as rows, with each one's share of their sum.
 
     ``pct`` is ``100 * n / (pv_count + buy_count + cart_count + fav_count)``
     rounded half up to two places, NULL when the sum is 0.
     """
-    latest = daily.join(F.broadcast(newest_day(daily)), "dt", "left_semi")
+    latest = _newest_row(daily)
     base = sum((F.col(f"{b}_count") for b in schema.BEHAVIORS), F.lit(0))
     long = latest.withColumn("_base", base).select(
         "dt", "_base",
@@ -103,7 +108,7 @@ def report_behavior_share(daily: DataFrame) -> DataFrame:
 
 def report_funnel_stages(funnel: DataFrame) -> DataFrame:
     """The newest funnel day as three rows: (1, 'pv', viewers), (2, 'cart', ...), (3, 'buy', ...)."""
-    latest = funnel.join(F.broadcast(newest_day(funnel)), "dt", "left_semi")
+    latest = _newest_row(funnel)
     stages = [(1, "pv", "pv_uv"), (2, "cart", "cart_uv"), (3, "buy", "buy_uv")]
     long = latest.select(
         "dt",

@@ -228,19 +228,25 @@ def report_best_category_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_best_category_days(top_categories(spark, folder))
 
 
+def _newest_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of the newest landed day, so that no other day is aggregated to report on it."""
+    ev = tables.landed_events(spark, folder)
+    return reports.latest_day_slice(ev, ev)
+
+
 def report_behavior_share(spark: SparkSession, folder: str) -> DataFrame:
     """The newest day's behaviour counts with their shares."""
-    return reports.report_behavior_share(daily_stats(spark, folder))
+    return reports.report_behavior_share(marts.daily_stats(_newest_events(spark, folder)))
 
 
 def report_funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
     """The newest funnel day as three stage rows."""
-    return reports.report_funnel_stages(funnel_stats(spark, folder))
+    return reports.report_funnel_stages(marts.funnel_stats(_newest_events(spark, folder)))
 
 
 def latest_day_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly stats of the newest day of the daily stats."""
-    return reports.latest_day_slice(hourly_stats(spark, folder), daily_stats(spark, folder))
+    return marts.hourly_stats(_newest_events(spark, folder))
 
 
 def validate_report_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shoptrail import schema
 from shoptrail.functions import utc_text_epoch
 from shoptrail.operators import marts
+from shoptrail.operators.filters import filter_day
 from shoptrail.operators.params import require_day
 from shoptrail.plans import storage
 
@@ -103,15 +104,20 @@ def refresh_day(spark: SparkSession, events_table: str, wh: Warehouse, day: str,
     day = require_day(day, "day")
     storage.recover_partitions(spark, events_table)
     ev = spark.table(events_table)
-    results = {
-        "daily_stats": marts.day_daily_stats(ev, day),
-        "funnel_stats": marts.day_funnel_stats(ev, day),
-        "hourly_stats": marts.day_hourly_stats(ev, day),
-        "top_products": marts.day_top_products(ev, day, k),
-        "top_categories": marts.day_top_categories(ev, day, k),
-    }
-    for mart, df in results.items():
-        storage.overwrite_day(spark, df.coalesce(1), wh.table(mart), wh.location(mart), day)
+    hours = marts.day_hour_user_activity(filter_day(ev, day)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        activity = marts.day_activity_from_hours(hours)
+        results = {
+            "daily_stats": marts.day_daily_from_activity(activity, day),
+            "funnel_stats": marts.day_funnel_from_activity(activity, day),
+            "hourly_stats": marts.hourly_from_activity(hours),
+            "top_products": marts.day_top_products(ev, day, k),
+            "top_categories": marts.day_top_categories(ev, day, k),
+        }
+        for mart, df in results.items():
+            storage.overwrite_day(spark, df.coalesce(1), wh.table(mart), wh.location(mart), day)
+    finally:
+        hours.unpersist()
     counts = [
         spark.table(wh.table(m)).where(F.col("dt") == F.lit(day)).agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(m).alias("mart"), F.lit(day).alias("dt"), "n_rows")

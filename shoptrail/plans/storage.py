@@ -40,11 +40,6 @@ def sync_partitions(spark: SparkSession, name: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
-
-
 def _ordered(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return df.select(*spark.table(name).columns)
 

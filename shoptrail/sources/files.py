@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 LIVE_LOG_MARK = "user_behavior.log"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-IN_PROGRESS_SUFFIX = ".tmp"
+#: Base names that do not end in ``.tmp``, the mark of a file still being written.
+FINISHED_NAMES = "{*[!p],*[!m]p,*[!t]mp,*[!.]tmp,p,mp,tmp}"
 
 
 def _lines(files: DataFrame) -> DataFrame:
@@ -53,12 +54,12 @@ def spool_lines(spark: SparkSession, folder: str, streaming: bool = True,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of finished history files, tagged with the file's base name: (value, filename).
 
-    In-progress ``*.tmp`` copies and live-log segments are skipped (the path
-    filter runs before file contents are read); blank lines are kept.
+    In-progress ``*.tmp`` copies are never opened, live-log segments are
+    skipped and blank lines are kept.
     """
-    files = _files(spark, folder, streaming, max_files_per_trigger, None)
+    files = _files(spark, folder, streaming, max_files_per_trigger, FINISHED_NAMES)
     path = F.substring_index("path", "/", -1)
-    files = files.where(~path.endswith(IN_PROGRESS_SUFFIX) & ~path.contains(LIVE_LOG_MARK))
+    files = files.where(~path.contains(LIVE_LOG_MARK))
     return _lines(files).select(F.col("line").alias("value"), F.col("file_name").alias("filename"))
 
 

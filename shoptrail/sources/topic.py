@@ -18,7 +18,6 @@ import datetime as _dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import schema
 
@@ -40,21 +39,6 @@ def topic_payload(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col(value_col), "UTF-8").alias("value"))
 
 
-def publish_to_kafka(lines: DataFrame, servers: str, checkpoint: str, topic: str = TOPIC,
-                     value_col: str = "value", trigger: dict | None = None) -> StreamingQuery:
-    """Start a streaming query that publishes each line to the topic, checkpointing progress."""
-    writer = (
-        topic_payload(lines, value_col).writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers).option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-    )
-    for k, v in PRODUCER_OPTIONS.items():
-        writer = writer.option(k, v)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
 def _project_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("partition").alias("topic_partition"),

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.parse import drop_blank_lines
 from shoptrail.sources import files, topic
-from shoptrail.streaming.sinks import BatchTable, run_stream, run_to_end
+from shoptrail.streaming.sinks import BatchTable, read_written, run_stream, run_to_end
+
+STORED_RECORD = "line string, headers array<struct<key: string, value: binary>>"
 
 # Offsets are batch_id * 2^33 plus the row's index within its task, so they
 # rise with every micro-batch within a partition and never collide.
@@ -29,12 +31,12 @@ def ingest_lines(spark: SparkSession, folder: str, streaming: bool = True) -> Da
 
 
 def with_filename_header(lines: DataFrame) -> DataFrame:
-    """Topic records with the spool file name as a record header, as the transport carries it."""
+    """Topic records (key, value, headers): key NULL, the spool file's name as a header, none for live-log lines."""
     header = F.when(
         F.col("filename").isNotNull(),
         F.array(F.struct(F.lit("filename").alias("key"), F.encode("filename", "UTF-8").alias("value"))),
     )
-    return topic.topic_payload(lines).withColumn("headers", header)
+    return lines.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"), header.alias("headers"))
 
 
 def publish_to_kafka(lines: DataFrame, servers: str, checkpoint: str, topic_name: str = topic.TOPIC,
@@ -50,33 +52,31 @@ def publish_to_kafka(lines: DataFrame, servers: str, checkpoint: str, topic_name
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def publish_to_files(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Append lines (value, filename) to a Parquet record store through the exactly-once file sink."""
+def stream_to_files(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Append a stream to Parquet files through the exactly-once file sink, until it is drained by default."""
     q = (
-        lines.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+        rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True})).start()
     )
     if trigger is None:
         run_to_end(q)
 
 
-def stream_to_files(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Run any line stream into a Parquet file sink until the input is drained (default trigger)."""
-    publish_to_files(lines, path, checkpoint, trigger)
-
+def topic_records_of(batch: DataFrame, batch_id: int) -> DataFrame:
+    """One micro-batch of lines (value, filename) as stored topic records.
 
-def topic_records_of(batch: DataFrame, batch_id: int, value_col: str = "value") -> DataFrame:
-    """One micro-batch of lines as stored topic records: topic_partition, record_offset, arrival_ts, line.
+    Columns: topic_partition, record_offset, arrival_ts, line, and the key and
+    headers of ``with_filename_header``.
 
     The partition is the writing task; offsets rise with the batch and within
     a task; arrival time is the batch's processing time.
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROWS_PER_TASK_BITS) - 1))
-    return batch.select(
+    return with_filename_header(batch).select(
         F.spark_partition_id().cast("int").alias("topic_partition"),
         (F.lit(batch_id).cast("bigint") * F.lit(1 << _ROWS_PER_TASK_BITS) + row_in_task).alias("record_offset"),
         F.current_timestamp().alias("arrival_ts"),
-        F.col(value_col).alias("line"),
+        F.decode("value", "UTF-8").alias("line"), "key", "headers",
     )
 
 
@@ -97,3 +97,9 @@ def publish_to_record_store(lines: DataFrame, root: str, checkpoint: str, trigge
     if trigger is None:
         run_to_end(query)
     return query
+
+
+def published_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of a stored topic with the file name from their headers: (value, filename)."""
+    name = F.get(F.filter("headers", lambda h: h["key"] == "filename"), F.lit(0))["value"]
+    return read_written(spark, root, STORED_RECORD).select(F.col("line").alias("value"), F.decode(name, "UTF-8").alias("filename"))

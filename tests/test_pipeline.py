@@ -44,6 +44,10 @@ def test_files_to_marts(spark):
     assert published == expected
     assert records.select("topic_partition", "record_offset").distinct().count() == len(expected)
 
+    assert records.where("key is not null").count() == 0
+    names = {(r.value, r.filename) for r in ingest.published_lines(spark, f"{root}/topic").collect()}
+    assert names == {(s, None if "user_behavior.log" in n else n) for n, ls in FILES.items() for s in ls if s in expected}
+
     # Land: datable lines under dt= folders, the rest in the routing log with a reason.
     store = landing.LandingStore(f"{root}/landing")
     landing.land_topic(topic.subscribe_records(spark, f"{root}/topic", file_glob="*.parquet"), store)
