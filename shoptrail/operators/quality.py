@@ -57,3 +57,17 @@ def landing_delay_by_day(ev: DataFrame, late_after: int = 3600, accuracy: int =
         .select("dt", "rows", "late_rows", "max_delay",
                 F.col("_q")[0].alias("p50_delay"), F.col("_q")[1].alias("p95_delay"))
     )
+
+
+def drop_redeliveries(ev: DataFrame) -> DataFrame:
+    """Each event once, as the row that landed first (then the least ``dt``), with its number of ``deliveries``.
+
+    Rows without a user or time cannot be told from other events, so each is
+    kept. Copies are folded before the shuffle, so a hot event costs nothing.
+    """
+    known = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    order = F.struct(F.col("landed_at").isNull(), F.col("landed_at").alias("landed_at"), F.col("dt").isNull(), F.col("dt").alias("dt"))
+    first = ev.where(known).groupBy(*EVENT_KEY).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("deliveries"))
+    columns = [*EVENT_KEY, "dt", "landed_at", "deliveries"]
+    return first.select(*EVENT_KEY, "first.dt", "first.landed_at", "deliveries").unionByName(
+        ev.where(~known).withColumn("deliveries", F.lit(1).cast("bigint")).select(*columns))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schema
-from shoptrail.operators import filters, marts, parse, profile, quality, reports, requests, sampling
+from shoptrail.operators import filters, journeys, marts, parse, profile, quality, reports, requests, sampling
 from shoptrail.plans import cleaning, dashboard, reconcile, refresh, storage
 from shoptrail.session import fresh_folder, unique_name
 from shoptrail.sources import csv_files, tables, topic
@@ -421,3 +421,25 @@ def repeated_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def landing_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed day: how long after their event time rows landed, and how many over an hour late."""
     return quality.landing_delay_by_day(tables.landed_events(spark, folder))
+
+
+def drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed events without re-delivered copies, each with its number of deliveries."""
+    return quality.drop_redeliveries(tables.landed_events(spark, folder))
+
+
+# How users move through the shop --------------------------------------------------------
+
+def user_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits, parted by half an hour of silence."""
+    return journeys.user_visits(tables.landed_events(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users came back on each day after they first appeared."""
+    return journeys.user_retention(tables.landed_events(spark, folder))
+
+
+def purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """What buyers did with a product before first buying it."""
+    return journeys.purchase_paths(tables.landed_events(spark, folder))

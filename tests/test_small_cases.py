@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from shoptrail import schema
-from shoptrail.operators import filters, profile, quality
+from shoptrail.operators import filters, journeys, profile, quality
 from shoptrail.plans.reconcile import reconcile_counts
 from shoptrail.session import fresh_folder
 from shoptrail.sources import files
@@ -62,3 +62,17 @@ def test_files_still_being_written_are_never_opened(spark):
     finally:
         spark.conf.set(key, before)
     assert found == set(names) - {"c.tmp", ".tmp"}
+
+
+def test_visits_end_after_silence_beyond_the_gap(spark):
+    t = schema.SPAN_START
+    rows = [(1, p, 1, b, t + s, None, None) for p, b, s in [(5, "pv", 0), (5, "pv", 0), (None, "cart", 1800), (6, "buy", 3601)]]
+    found = journeys.user_visits(spark.createDataFrame(rows, schema.LANDED_EVENT)).orderBy("visit_start").collect()
+    assert [tuple(r) for r in found] == [(1, t, t + 1800, 3, 1, 2, 1, 0, 0), (1, t + 3601, t + 3601, 1, 1, 0, 0, 0, 1)]
+
+
+def test_dropping_redeliveries_twice_removes_nothing_more(spark):
+    once = quality.drop_redeliveries(_events(spark))
+    assert sorted(r.deliveries for r in once.collect()) == [1, 1, 1, 1, 2]
+    again = quality.drop_redeliveries(once.drop("deliveries"))
+    assert {r.deliveries for r in again.collect()} == {1} and again.count() == 5
