@@ -32,10 +32,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occurred earlier; one with nothing else in it goes."""
-    spans = stored(repeats.repeated_spans(docs), "spans").withColumnRenamed("doc_id", "id")
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("id")), "left").withColumn(
-        "text", repeats.text_without(F.col("text"), F.col("spans")))
-    return joined.where(F.col("spans").isNull() | (F.trim("text") != "")).withColumn(
+    rest = repeats.with_spans(docs).withColumn("text", repeats.text_without(F.col("text"), F.col("spans")))
+    return rest.where(F.col("spans").isNull() | (F.trim("text") != "")).withColumn(
         "n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 

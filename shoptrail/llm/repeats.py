@@ -32,6 +32,7 @@ from xxhash import xxh3_64_intdigest
 
 from shoptrail.llm.storage import stored
 from shoptrail.llm.suffixes import common_prefixes, suffix_array
+from shoptrail.llm.tables import marked_copies
 from shoptrail.llm.words import mixed
 
 GRAM = 32
@@ -43,7 +44,7 @@ ARRAY_BYTES = 1 << 20
 _PLACE_BITS = 21
 _PART = (1 << _PLACE_BITS) - 1
 
-_STRETCH = "anchor long, content long, doc_id long, start long, strings int, known boolean"
+_STRETCH = "anchor long, content long, doc_id long, key long, start long, strings int, known boolean"
 
 
 def _gram_hashes(raw: np.ndarray) -> np.ndarray:
@@ -81,9 +82,9 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _known_repeats(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Whether an equal stretch with a smaller document id or start is among those given."""
-    order = np.lexsort((start, doc_id, content, anchor))
+def _known_repeats(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, key: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether an equal stretch of an earlier document or with a smaller start is among those given."""
+    order = np.lexsort((start, key, doc_id, content, anchor))
     known = np.zeros(len(order), bool)
     known[order[1:]] = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
     return known
@@ -97,15 +98,16 @@ def _cut(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 columns: list[list[np.ndarray]] = [[] for _ in names[:-1]]
-                for doc_id, text in zip(batch.column(0)[at:at + 1000], batch.column(1)[at:at + 1000]):
+                for doc_id, key, text in zip(*(c[at:at + 1000] for c in batch.columns)):
                     anchor, content, start, strings = stretches(text.as_py(), length)
-                    for column, value in zip(columns, (anchor, content, np.full(len(anchor), doc_id.as_py()), start, strings)):
+                    same = (np.full(len(anchor), value.as_py(), np.int64) for value in (doc_id, key))
+                    for column, value in zip(columns, (anchor, content, *same, start, strings)):
                         column.append(value.astype(np.int64))
-                anchor, content, doc_ids, start, strings = (np.concatenate(c) for c in columns)
-                known = _known_repeats(anchor, content, doc_ids, start)
-                own = mixed((doc_ids * 1_000_003 + start).astype(np.uint64)).view(np.int64)
+                anchor, content, doc_ids, keys, start, strings = (np.concatenate(c) for c in columns)
+                known = _known_repeats(anchor, content, doc_ids, keys, start)
+                own = mixed((keys + start * 1_000_003).view(np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.where(known, own, anchor)), pa.array(content), pa.array(doc_ids), pa.array(start),
+                    pa.array(np.where(known, own, anchor)), pa.array(content), pa.array(doc_ids), pa.array(keys), pa.array(start),
                     pa.array(strings.astype(np.int32)), pa.array(known)], names)
 
     return docs.mapInArrow(run, _STRETCH)
@@ -124,7 +126,7 @@ def _compare(cut: DataFrame, length: int) -> DataFrame:
                 batch = pa.Table.from_batches([held[0], batch]).combine_chunks().to_batches()[0]
             anchor, content = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             same_anchor = np.append(False, anchor[1:] == anchor[:-1])
-            repeat = same_anchor & np.append(False, content[1:] == content[:-1]) | batch.column(5).to_numpy(zero_copy_only=False)
+            repeat = same_anchor & np.append(False, content[1:] == content[:-1]) | batch.column("known").to_numpy(zero_copy_only=False)
             alone = ~same_anchor & ~np.append(same_anchor[1:], False)
             if held is not None:
                 repeat[0] = held[1]
@@ -146,7 +148,8 @@ def _with_kind(batch: pa.RecordBatch, rows: np.ndarray, repeat: np.ndarray) -> p
     return pa.RecordBatch.from_arrays([*chosen.columns, pa.array(repeat[rows])], [*chosen.schema.names, "repeat"])
 
 
-def repeated_in(texts: list[bytes], strings: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_in(texts: list[bytes], strings: np.ndarray, doc_ids: np.ndarray, keys: np.ndarray, starts: np.ndarray,
+                length: int) -> tuple[np.ndarray, np.ndarray]:
     """Number of the stretch and of the string in it, for each string that an earlier one equals.
 
     A stretch's text holds its ``strings`` first strings of ``length`` bytes.
@@ -160,22 +163,22 @@ def repeated_in(texts: list[bytes], strings: np.ndarray, doc_ids: np.ndarray, st
     string = order - begins[stretch]
     kept = string < strings[stretch]
     group, stretch, string = group[kept], stretch[kept], string[kept]
-    by = np.lexsort((starts[stretch] + string, doc_ids[stretch], group))
+    by = np.lexsort((starts[stretch] + string, keys[stretch], doc_ids[stretch], group))
     group, stretch, string = group[by], stretch[by], string[by]
     again = np.append(False, group[1:] == group[:-1])
     return stretch[again], string[again]
 
 
 def _search(fetched: DataFrame, length: int) -> DataFrame:
-    """Repeated strings of stretches ``anchor, doc_id, start, strings, text``, which come sorted by anchor."""
+    """Repeated strings of stretches ``anchor, doc_id, key, start, strings, text``, which come sorted by anchor."""
 
     def found(held: pd.DataFrame) -> pd.DataFrame:
-        strings, doc_ids, starts = (held[c].to_numpy() for c in ("strings", "doc_id", "start"))
-        stretch, string = repeated_in(list(held["text"]), strings, doc_ids, starts, length)
-        out = pd.DataFrame({"doc_id": doc_ids[stretch], "start": starts[stretch] + string}).sort_values(["doc_id", "start"]).drop_duplicates()
-        new = (out["doc_id"].diff() != 0) | (out["start"].diff() != 1)
+        strings, doc_ids, keys, starts = (held[c].to_numpy() for c in ("strings", "doc_id", "key", "start"))
+        stretch, string = repeated_in(list(held["text"]), strings, doc_ids, keys, starts, length)
+        out = pd.DataFrame({"key": keys[stretch], "start": starts[stretch] + string}).sort_values(["key", "start"]).drop_duplicates()
+        new = (out["key"] != out["key"].shift()) | (out["start"].diff() != 1)
         runs = out.groupby(new.cumsum())
-        return pd.DataFrame({"doc_id": runs["doc_id"].first(), "start": runs["start"].first(), "stop": runs["start"].last() + length})
+        return pd.DataFrame({"key": runs["key"].first(), "start": runs["start"].first(), "stop": runs["start"].last() + length})
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[pd.DataFrame] = []
@@ -195,32 +198,42 @@ def _search(fetched: DataFrame, length: int) -> DataFrame:
         if parts and sum(map(len, parts)):
             yield found(pd.concat(parts, ignore_index=True))
 
-    return fetched.mapInPandas(run, "doc_id long, start long, stop long")
+    return fetched.mapInPandas(run, "key long, start long, stop long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id, spans`` for each document of ``docs`` (doc_id, text) with bytes to remove.
+    """``key, spans`` for each document of ``docs`` (doc_id, key, text; no key twice) with bytes to remove.
 
     Spans are ``start, stop`` in the text's UTF-8; they may overlap. Earlier
-    means a smaller ``doc_id``, or an earlier start in the same document; NULL ids
-    come first. Rows that share a ``doc_id`` count as one document.
+    means a smaller ``doc_id``, of equal ids a smaller ``key``, or an earlier
+    start in the same document; NULL ids come first.
     """
-    least = F.lit(-(2**63))
-    texts = docs.select(F.coalesce("doc_id", least).alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    cut = _cut(texts, length).repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start")
+    texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc_id"), "key", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    cut = _cut(texts, length).repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "key", "start")
     compared = stored(_compare(cut, length), "stretches")
-    whole = compared.where("repeat").select("doc_id", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
+    whole = compared.where("repeat").select("key", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
 
     firsts = compared.where("not repeat")
     several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    asked = firsts.join(several, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("asked"))
+    asked = firsts.join(several, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("asked"))
     own = F.substring("text", (F.col("ask.start") + 1).cast("int"), F.col("ask.strings") + (length - 1))
-    fetched = (texts.join(asked, "doc_id").select("doc_id", "text", F.explode("asked").alias("ask"))
-               .select("ask.anchor", "doc_id", "ask.start", "ask.strings", own.alias("text"))
+    fetched = (texts.join(asked, "key").select("doc_id", "key", "text", F.explode("asked").alias("ask"))
+               .select("ask.anchor", "doc_id", "key", "ask.start", "ask.strings", own.alias("text"))
                .repartition("anchor").sortWithinPartitions("anchor"))
     spans = whole.unionByName(_search(fetched, length))
-    return spans.groupBy(F.when(F.col("doc_id") != least, F.col("doc_id")).alias("doc_id")).agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+
+
+def with_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` (doc_id, text and others) with the ``spans`` to remove from each row; NULL if there are none.
+
+    Of rows that share id and text, one counts as the first, and the whole text of the others repeats it.
+    """
+    rows = marked_copies(docs)
+    spans = stored(repeated_spans(rows.where("not again"), length), "spans")
+    size = F.octet_length("text").cast("long")
+    whole = F.when(size >= length, F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("stop"))))
+    return rows.join(spans, "key", "left").withColumn("spans", F.when(F.col("again"), whole).otherwise(F.col("spans"))).drop("key", "again")
 
 
 def keep_rest(text: bytes, spans: list | None) -> tuple[bytes, int]:
@@ -259,9 +272,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     character) and ``kept_sha256``. NULL texts are empty, and texts shorter than
     ``length`` stay whole. Other columns are ignored.
     """
-    spans = stored(repeated_spans(docs, length), "spans")
-    joined = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(
-        spans.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    found = with_spans(docs.select("doc_id", "text"), length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,5 +286,5 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return joined.select("doc_id", "text", "spans").mapInArrow(
+    return found.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), "spans").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

@@ -215,6 +215,16 @@ def test_repeated_strings_are_removed_to_the_byte(spark, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_rows_are_told_apart_by_id_and_text(spark):
+    rng = random.Random(7)
+    a, b, c, d, shared = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(5))
+    rows = [(1, a), (1, a), (1, a), (2, b + shared), (2, c), (None, d), (None, shared + "x"), (None, None), (None, None), (3, "short"), (3, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in repeats.remove_repeats(docs).collect())
+    assert got == sorted([(1, 300, 0), (1, 300, 300), (1, 300, 300), (2, 600, 300), (2, 300, 0), (0, 300, 0), (0, 301, 0), (0, 0, 0), (0, 0, 0),
+                          (3, 5, 0), (3, 5, 0)])
+
+
 def test_benchmark_words_match_all_windows(spark, no_docs):
     rng = random.Random(5)
     items = [(i, " ".join(rng.choices("abcd", k=rng.choice([0, 11, 12, 13, 14, 20])))) for i in range(20)] + [(99, None)]
