@@ -12,9 +12,12 @@ covered bytes go. Strings are compared where they can be equal:
 3. Where the first ones of an anchor differ, they may still share strings. Their
    texts are fetched, and a suffix array with common prefixes finds the equal
    strings.
+4. An anchor with more text than a suffix array should cover, such as a phrase
+   that many documents have in different surroundings, has its stretches split
+   into single strings. These meet by their hashes, spread over all tasks.
 
-Stretches of an anchor are read in order and in batches, so one that is
-everywhere needs no more memory than any other.
+Equal stretches are read in order and in batches, and suffix arrays have a bound,
+so an anchor that is everywhere needs no more memory than any other.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ from shoptrail.llm.words import mixed
 
 GRAM = 32
 
-#: Bytes of text that one suffix array covers, unless a single anchor has more.
+#: Bytes of text that one suffix array covers, give or take a batch; an anchor with more is compared string by string.
 ARRAY_BYTES = 1 << 20
 
 #: Places in a text take this many bits of the numbers that choose anchors, so longer texts are cut with an overlap.
@@ -201,6 +204,33 @@ def _search(fetched: DataFrame, length: int) -> DataFrame:
     return fetched.mapInPandas(run, "key long, start long, stop long")
 
 
+def _with_hashes(fetched: DataFrame, length: int) -> DataFrame:
+    """Stretches of anchors that are ``large`` with their strings' ``hashes`` in place of their text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, hashes = batch.column("text").to_pylist(), [None] * batch.num_rows
+            for row in np.flatnonzero(batch.column("large").to_numpy(zero_copy_only=False)):
+                text, texts[row] = texts[row], None
+                hashes[row] = np.array([xxh3_64_intdigest(text[i:i + length]) for i in range(len(text) - length + 1)], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:5], pa.array(texts, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
+                [*batch.schema.names[:5], "text", "hashes"])
+
+    return fetched.select("anchor", "doc_id", "key", "start", "strings", "text", "large").mapInArrow(
+        run, "anchor long, doc_id long, key long, start long, strings int, text binary, hashes array<long>")
+
+
+def _search_hashes(hashed: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of stretches ``anchor, doc_id, key, start, hashes``, in any order and of anchors of any size."""
+    strings = hashed.select("anchor", "doc_id", "key", "start", F.posexplode("hashes").alias("at", "string")).select(
+        "anchor", "string", "doc_id", "key", (F.col("start") + F.col("at")).alias("start"))
+    place = F.struct("doc_id", "key", "start")
+    first = strings.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return strings.join(first, ["anchor", "string"]).where(place != F.col("first")).select(
+        "key", "start", (F.col("start") + length).alias("stop"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """``key, spans`` for each document of ``docs`` (doc_id, key, text; no key twice) with bytes to remove.
 
@@ -214,13 +244,17 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     whole = compared.where("repeat").select("key", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
 
     firsts = compared.where("not repeat")
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    asked = firsts.join(several, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("asked"))
+    size = F.sum(F.col("strings") + (length - 1))
+    several = firsts.groupBy("anchor").agg(F.count("*").alias("n"), (size > ARRAY_BYTES).alias("large")).where("n > 1").drop("n")
+    asked = firsts.join(several, "anchor").groupBy("key").agg(
+        F.collect_list(F.struct("anchor", "start", "strings", "large")).alias("asked"))
     own = F.substring("text", (F.col("ask.start") + 1).cast("int"), F.col("ask.strings") + (length - 1))
     fetched = (texts.join(asked, "key").select("doc_id", "key", "text", F.explode("asked").alias("ask"))
-               .select("ask.anchor", "doc_id", "key", "ask.start", "ask.strings", own.alias("text"))
-               .repartition("anchor").sortWithinPartitions("anchor"))
-    spans = whole.unionByName(_search(fetched, length))
+               .select("ask.anchor", "doc_id", "key", "ask.start", "ask.strings", "ask.large", own.alias("text")))
+    # Written once, as the texts would otherwise be fetched for each of the searches.
+    fetched = stored(_with_hashes(fetched, length), "fetched")
+    small = fetched.where("hashes is null").drop("hashes").repartition("anchor").sortWithinPartitions("anchor")
+    spans = whole.unionByName(_search(small, length)).unionByName(_search_hashes(fetched.where("hashes is not null"), length))
     return spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 

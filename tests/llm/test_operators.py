@@ -195,7 +195,9 @@ def test_suffix_arrays_and_common_prefixes():
             assert common[i] == min(next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b))), 100)
 
 
-def test_repeated_strings_are_removed_to_the_byte(spark, no_docs):
+@pytest.mark.parametrize("array_bytes", [repeats.ARRAY_BYTES, 2000])
+def test_repeated_strings_are_removed_to_the_byte(spark, no_docs, monkeypatch, array_bytes):
+    monkeypatch.setattr(repeats, "ARRAY_BYTES", array_bytes)
     rng = random.Random(4)
     texts = ["".join(rng.choice(["ab", "ba ", "é", "a" * 43]) for _ in range(rng.randint(0, 200))) for _ in range(30)]
     texts += [rng.choice(texts)[rng.randint(0, 50):400] + "xyz" + rng.choice(texts)[20:] for _ in range(30)] + ["a" * 3000, None, "", "ab" * 900]
@@ -215,6 +217,23 @@ def test_repeated_strings_are_removed_to_the_byte(spark, no_docs):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_no_suffix_array_covers_all_surroundings_of_a_phrase(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "ARRAY_BYTES", 20_000)
+    search, most = repeats._search, []
+
+    def watched(fetched, length):
+        most.append(fetched.groupBy("anchor").agg(F.sum(F.length("text")).alias("n")).agg(F.max("n")).first()[0] or 0)
+        return search(fetched, length)
+
+    monkeypatch.setattr(repeats, "_search", watched)
+    rng = random.Random(8)
+    around = lambda: "".join(rng.choices("abcdefgh ", k=150))
+    phrase = "all pages of this made-up site end in the same words, whatever else they say"
+    docs = spark.createDataFrame([(i, around() + phrase + around()) for i in range(500)], "doc_id long, text string")
+    assert {r.n_removed for r in repeats.remove_repeats(docs).collect()} == {0}
+    assert max(most) <= 20_000
+
+
 def test_rows_are_told_apart_by_id_and_text(spark):
     rng = random.Random(7)
     a, b, c, d, shared = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(5))
