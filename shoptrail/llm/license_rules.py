@@ -8,16 +8,22 @@ bare mention. ``SENTENCES`` are wordings of the licence texts themselves.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """Every match of ``pattern`` holds one of the ``keywords``, which ``|`` separates; a higher ``priority`` is better evidence."""
+    """Every match of ``pattern`` holds one of the ``keywords``, which ``|`` separates; a higher ``priority`` is better evidence.
+
+    If there are ``signs``, every match holds one of them as well. They tell
+    texts without notices apart where keywords are parts of common words.
+    """
 
     label: str
     priority: int
     keywords: str
     pattern: str
+    signs: str = ""
 
 
 #: Label, keywords, pattern of the name.
@@ -94,12 +100,13 @@ LICENSES = [
     ("zpl-2.1", "zpl|zope", r"(?:zpl 2 1|zope public license)"),
 ]
 
-#: Priority and pattern; ``NAME`` stands for the licence's name.
+#: Priority, signs and pattern; ``NAME`` stands for the licence's name.
 FORMS = [
-    (3, r"spdx license identifier NAME(?: only| or later)?"),
-    (2, r"(?:licen[cs]ed|released|distributed|published|provided|available|covered)(?: \S+){0,3}? (?:under|by)"
-        r"(?: the)?(?: terms of)?(?: the)?(?: gnu)? NAME(?: licen[cs]e)?"),
-    (1, r"(?:NAME licen[cs]e|licen[cs]e NAME)"),
+    (3, "spdx license", r"spdx license identifier NAME(?: only| or later)?"),
+    (2, "licen|released|distributed|published|provided|available|covered",
+     r"(?:licen[cs]ed|released|distributed|published|provided|available|covered)(?: \S+){0,3}? (?:under|by)"
+     r"(?: the)?(?: terms of)?(?: the)?(?: gnu)? NAME(?: licen[cs]e)?"),
+    (1, "licen", r"(?:NAME licen[cs]e|licen[cs]e NAME)"),
 ]
 
 #: Label, keywords, wording.
@@ -131,13 +138,14 @@ SENTENCES = [
     ("copyright", "copyright", r"copyright(?: c)? (?:19|20)[0-9]{2}"),
 ]
 
-#: Each match of a rule holds one of these, whatever its other words are.
-KEYWORDS = ("licen", "copyright", "permission", "permitted", "redistribut", "public domain", "creativecommons", "rights reserved",
-            "confidential", "warranty", "endorse", "advertising materials", "you want to", "all copies")
+def gate(rules: Iterable[Rule], phrases: Iterable[str] = ()) -> list[str]:
+    """Words of which every match of the rules and every phrase holds one."""
+    words = {*phrases, *(word for rule in rules for word in (rule.signs or rule.keywords).split("|"))}
+    return sorted(word for word in words if not any(other != word and other in word for other in words))
 
 
 def default_rules() -> list[Rule]:
     """The rules for all licences and wordings, best evidence first."""
-    named = [Rule(label, priority, keywords, pattern.replace("NAME", name))
-             for priority, pattern in FORMS for label, keywords, name in LICENSES]
+    named = [Rule(label, priority, keywords, pattern.replace("NAME", name), signs)
+             for priority, signs, pattern in FORMS for label, keywords, name in LICENSES]
     return sorted(named + [Rule(label, 3, keywords, text) for label, keywords, text in SENTENCES], key=lambda r: -r.priority)

@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.license_rules import KEYWORDS, Rule, default_rules
+from shoptrail.llm.license_rules import Rule, default_rules, gate
 from shoptrail.llm.tables import ascii_lower
 
 #: Phrases that are always reported, with their labels.
@@ -85,8 +85,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None, phrases:
     commas. NULL texts have no words; repeated rows are each scanned; other
     columns are ignored.
     """
-    table = _rule_table(default_rules() if rules is None else rules)
-    keywords = sorted({*KEYWORDS, *phrases})
+    rules = default_rules() if rules is None else rules
+    table, keywords = _rule_table(rules), gate(rules, phrases)
     plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _GAP, " "))
     n_words = F.when(F.col("plain") == "", 0).otherwise(_blanks(F.col("plain")) + 1)
     # Lower-casing all letters is quicker than A-Z alone, and finds at least as many texts.

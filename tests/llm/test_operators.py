@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm import (chat, decontamination, edit_fingerprints, licenses, packing, quality, repeats, simhash,
+from shoptrail.llm import (chat, decontamination, edit_fingerprints, license_rules, licenses, packing, quality, repeats, simhash,
                            suffixes, token_files, tokenizing, url_filter)
 from shoptrail.session import fresh_folder
 
@@ -148,6 +148,50 @@ def test_license_phrases_and_rules(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_notices_without_the_word_licence_are_found(spark):
+    # Made-up notices.
+    verbs = ["released", "distributed", "published", "provided", "available", "covered"]
+    docs = spark.createDataFrame([(i, f"{verb} under the MIT") for i, verb in enumerate(verbs)] + [(9, "Distributed under GPL v3"), (10, "odd notice")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()}
+    assert got == {**{i: ("mit", 0.8) for i in range(6)}, 9: ("gpl-3.0", 0.8), 10: ("", 0.0)}
+    own = licenses.scan_licenses(docs, [license_rules.Rule("odd", 1, "odd", "odd notice")], {}).where("labels = 'odd'")
+    assert [r.doc_id for r in own.collect()] == [10]
+
+
+def written_out(parts, rng):
+    """A random text that a parsed pattern matches."""
+    text = ""
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                text += chr(value)
+            case "NOT_LITERAL":
+                text += "q"
+            case "IN":
+                kind, value = rng.choice(value)
+                text += "q" if str(kind) == "CATEGORY" else chr(value if str(kind) == "LITERAL" else rng.randint(*value))
+            case "BRANCH":
+                text += written_out(rng.choice(value[1]), rng)
+            case "SUBPATTERN":
+                text += written_out(value[3], rng)
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                text += "".join(written_out(value[2], rng) for _ in range(rng.randint(value[0], min(value[1], value[0] + 2))))
+            case _:
+                raise ValueError(kind)
+    return text
+
+
+def test_matches_of_each_rule_hold_its_keywords():
+    rng, rules = random.Random(9), license_rules.default_rules()
+    words = license_rules.gate(rules)
+    for rule in rules:
+        for _ in range(30):
+            text = written_out(re._parser.parse(rule.pattern), rng)
+            assert re.fullmatch(rule.pattern, text)
+            assert any(k in text for k in rule.keywords.split("|")) and any(w in text for w in words), (rule, text)
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
     rng = random.Random(2)
     base = ["".join(rng.choices("abc", k=3)) for _ in range(200)]
