@@ -3,7 +3,7 @@
 Each stage takes a session, the documents kept so far and the folder of tables,
 and returns the documents that go on, with the columns of ``documents``; the last
 returns the place of each piece of text in a sequence. Rows that share a
-``doc_id`` count as one document.
+``doc_id`` but not a text are different documents.
 """
 
 from __future__ import annotations
@@ -24,10 +24,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the least id."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("other")).distinct()
-    return docs.join(others, F.col("doc_id").eqNullSafe(F.col("other")), "left_anti")
+    """Of each group of near duplicates, the row with the least id; one without an id only if none has any."""
+    rows = tables.marked_copies(docs).where("not again").drop("again")
+    groups = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    members = stored(rows.select("key", "doc_id").join(groups, "key"), "members")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    chosen = members.groupBy("component_id").agg(least.alias("least")).select("least.key")
+    others = members.select("key").join(chosen, "key", "left_anti")
+    return rows.join(others, "key", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoptrail.llm import (chat, decontamination, edit_fingerprints, license_rules, licenses, packing, quality, repeats, simhash,
                            suffixes, token_files, tokenizing, url_filter)
 from shoptrail.session import fresh_folder
@@ -212,6 +213,15 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(10)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(5))
+    rows = [(1, a), (None, a), (None, b), (None, c), (2, d), (3, d), (3, e), (4, e.upper()), (4, e), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (None, b), (None, c), (2, d), (3, e), (5, None)], key=str)
+
+
 def test_edit_fingerprints_tell_order(spark):
     words = [f"w{i}" for i in range(400)]
     half = words[:200] + [f"v{i}" for i in range(200)]
