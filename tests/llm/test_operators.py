@@ -131,6 +131,15 @@ def test_addresses_follow_the_longest_rule_else_the_host(spark):
     assert url_filter.judge_pages(pages.limit(0), outcomes.limit(0), rules).count() == 0
 
 
+def test_sites_under_a_suffix_of_two_labels_are_strangers(spark):
+    # Made-up addresses: one site's pages are bad, and another host of each of two sites has no labels.
+    urls = ["http://a.bad.co.uk/"] * 40 + [f"http://www.good{i}.co.uk/" for i in range(40)] + ["http://b.bad.co.uk/", "http://b.good1.co.uk/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, i < 40) for i in range(80)], "page_id long, bad boolean")
+    share = {r.host: r.bad_share for r in url_filter.host_reputation(pages, outcomes).collect()}
+    assert share["b.bad.co.uk"] > 0.8 > 0.5 > share["b.good1.co.uk"]
+
+
 def test_license_phrases_and_rules(spark, no_docs):
     # Made-up notices; the long one crosses the blocks that a text is read in.
     texts = [None, "", "big apache. " * 700 + "MIT-License, mit license", "SPDX-License-Identifier: GPL-3.0-only", "The General\nPublic License",
