@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import decontamination, licenses, packing, quality, repeats, simhash, tables, token_files
+from shoptrail.llm import decontamination, language_model, licenses, packing, quality, repeats, simhash, tables, token_files
 from shoptrail.llm.tokenizing import tokenizer_path
 from shoptrail.session import fresh_folder
 
@@ -62,3 +62,10 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more that occurred earlier, and a digest of the rest."""
     return repeats.remove_repeats(tables.read(spark, folder, "documents")).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document, by a model learned from nine documents in ten."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = language_model.score_texts(tables.read(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
