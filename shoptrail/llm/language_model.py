@@ -12,7 +12,7 @@ with the corpus. They are summed from the longest contexts to the shortest; then
 the mixture is handed from the shortest to the longest. A context has at most 256
 longer ones, so no key of these joins is hot.
 
-Texts are scored in blocks of some megabytes. A block takes from the tables just
+Texts are scored in blocks of 32 MiB. A block takes from the tables just
 the byte sequences and words that occur in it.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.storage import stored
 
 DEPTH = 4
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 32 << 20
 AT_ONCE = 1 << 20
 SMOOTHING = 0.1
 
