@@ -25,13 +25,14 @@ from math import log, log10, pi
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.storage import stored
 
 DEPTH = 4
 BLOCK_BYTES = 32 << 20
+ROWS_AT_ONCE = 500
 AT_ONCE = 1 << 20
 SMOOTHING = 0.1
 
@@ -41,9 +42,8 @@ BORDER = b"\xff"
 END = b""
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
-_PIECES = "block long, doc_id long, learned boolean, text binary, sequence long, word binary, n long"
-_PIECE_KINDS = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("learned", pa.bool_()), ("text", pa.binary()),
-                          ("sequence", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
+_PIECES = "block long, texts binary, sequence long, word binary, n long"
+_PIECE_KINDS = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("sequence", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
 _SCORES = "doc_id long, n_bytes long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -110,20 +110,28 @@ def _batch(**columns) -> pa.RecordBatch:
         [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in _PIECE_KINDS], schema=_PIECE_KINDS)
 
 
+def _squeezed(texts: pa.RecordBatch) -> bytes:
+    """Texts and their ids as one compressed value: they are stored and sent to their block's values once more."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(texts)
+    return out.getvalue().to_pybytes()
+
+
 def _in_blocks(docs: DataFrame, depth: int) -> DataFrame:
-    """The texts with the number of their block, and each block's sequences and words, stored."""
+    """The texts of each block, and its sequences and words with how often they were learned from, stored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         block = _Block(first, depth)
         for batch in batches:
-            numbers = []
-            for text, learned in zip(batch["text"], batch["learned"].to_pylist()):
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
                 if block.size >= BLOCK_BYTES:
                     yield from block.pieces()
                     block = _Block(block.number + 1, depth)
-                numbers.append(block.number)
-                block.add(text.as_py(), learned)
-            yield _batch(block=numbers, doc_id=batch["doc_id"], learned=batch["learned"], text=batch["text"])
+                for text, learned in zip(rows["text"], rows["learned"]):
+                    block.add(text.as_py(), learned.as_py())
+                yield _batch(block=[block.number], texts=[_squeezed(rows.select(["doc_id", "text"]))])
         if block.words:
             yield from block.pieces()
 
@@ -189,39 +197,42 @@ def sequence_scores(counts: DataFrame, depth: int) -> DataFrame:
 
 # Scoring --------------------------------------------------------------------------------
 
-def _score_blocks(texts: DataFrame, values: DataFrame, depth: int) -> DataFrame:
-    """Score each text with its block's ``values`` (block, sequence or word, value, known)."""
+def _score_blocks(texts: DataFrame, values: DataFrame, depth: int, total: int, distinct: int) -> DataFrame:
+    """Score each text with what its block holds: ``values`` (block; sequence, value; word, n)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts, words = None, [], {}
         known_sequences = sequence_values = np.zeros(0)
         for batch in batches:
-            blocks, is_text = batch["block"].to_numpy(), batch["text"].is_valid().to_numpy(zero_copy_only=False)
+            blocks, is_text = batch["block"].to_numpy(), batch["texts"].is_valid().to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(is_text.astype(np.int8)) != 0)) + 1
             for start, stop in zip([0, *cuts], [*cuts, len(blocks)]):
                 rows = batch.slice(start, stop - start)
                 if blocks[start] != current:
                     current, parts, words = blocks[start], [], {}
                 if not is_text[start]:
-                    of_words = rows.filter(rows["word"].is_valid())
-                    words.update(zip(of_words["word"].to_pylist(), zip(of_words["value"].to_pylist(), of_words["known"].to_pylist())))
-                    rest = rows.filter(rows["sequence"].is_valid())
-                    parts.append((rest["sequence"].to_numpy(), rest["value"].to_numpy()))
+                    of_words, of_sequences = (rows.filter(rows[name].is_valid()) for name in ("word", "sequence"))
+                    words.update(zip(of_words["word"].to_pylist(), of_words["n"].to_pylist()))
+                    parts.append((of_sequences["sequence"].to_numpy(), of_sequences["value"].to_numpy()))
                     continue
                 if parts:
                     known_sequences, sequence_values = (np.concatenate(column) for column in zip(*parts))
                     order = np.argsort(known_sequences)
                     known_sequences, sequence_values, parts = known_sequences[order], sequence_values[order], []
-                scored = []
-                for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"]):
-                    text = text.as_py()
-                    own = [words[word] for word in tokens(text)]
-                    score = sum(float(sequence_values[np.searchsorted(known_sequences, part)].sum()) for part in sequences(text, depth))
-                    scored.append((doc_id, len(text), len(own), sum(known for _, known in own), sum(value for value, _ in own), score))
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                    zip(*scored), [pa.int64()] * 4 + [pa.float64()] * 2)], ["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score"])
-
-    rows = values.unionByName(texts.select("block", "doc_id", "text"), allowMissingColumns=True)
-    return rows.repartition("block").sortWithinPartitions("block", F.col("text").isNotNull()).mapInArrow(run, _SCORES)
+                for squeezed in rows["texts"]:
+                    held = pa.ipc.open_stream(squeezed.as_buffer()).read_all()
+                    scored = []
+                    for text in held["text"]:
+                        text = text.as_py()
+                        uses = np.array([words[word] for word in tokens(text)])
+                        base = np.log10((uses + SMOOTHING) / (total + SMOOTHING * (distinct + 1))).sum()
+                        score = sum(sequence_values[np.searchsorted(known_sequences, part)].sum() for part in sequences(text, depth))
+                        scored.append((len(text), len(uses), np.count_nonzero(uses), base, score))
+                    columns = [pa.array(column, kind) for column, kind in zip(zip(*scored), [pa.int64()] * 3 + [pa.float64()] * 2)]
+                    yield pa.RecordBatch.from_arrays([held["doc_id"].combine_chunks(), *columns],
+                                                     ["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score"])
+
+    rows = values.unionByName(texts, allowMissingColumns=True)
+    return rows.repartition("block").sortWithinPartitions("block", F.col("texts").isNotNull()).mapInArrow(run, _SCORES)
 
 
 def score_texts(docs: DataFrame, learned: Column, depth: int = DEPTH) -> DataFrame:
@@ -246,14 +257,15 @@ def score_texts(docs: DataFrame, learned: Column, depth: int = DEPTH) -> DataFra
     pieces = _in_blocks(wanted, depth)
     own_sequences, own_words = pieces.where("sequence is not null"), pieces.where("word is not null")
 
-    words = stored(own_words.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    share = F.log10(F.col("n") + SMOOTHING) - log10(total["n"] + SMOOTHING * (total["distinct"] + 1))
-    of_words = own_words.select("block", "word").join(words.select("word", share.alias("value"), (F.col("n") > 0).alias("known")), "word")
+    everywhere = Window.partitionBy("word")
+    words = stored(own_words.select("block", "word", F.sum("n").over(everywhere).alias("n"), (
+        F.col("block") == F.min("block").over(everywhere)).alias("first")), "words")
+    learned_words = words.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
 
     counts = stored(own_sequences.groupBy("sequence").agg(F.sum("n").alias("n")), "sequences")
     of_sequences = own_sequences.select("block", "sequence").join(sequence_scores(counts, depth), "sequence")
 
-    values = of_sequences.unionByName(of_words, allowMissingColumns=True)
-    return _score_blocks(pieces.where("text is not null"), values, depth).withColumns({
-        "train_tokens": F.lit(total["n"]).cast("long"), "bits_per_byte": -F.col("score") / log10(2) / (F.col("n_bytes") + 1)})
+    values = of_sequences.unionByName(words.drop("first"), allowMissingColumns=True)
+    scores = _score_blocks(pieces.where("texts is not null").select("block", "texts"), values, depth, *learned_words)
+    return scores.withColumns({
+        "train_tokens": F.lit(learned_words["total"]).cast("long"), "bits_per_byte": -F.col("score") / log10(2) / (F.col("n_bytes") + 1)})
