@@ -16,7 +16,7 @@ from shoptrail.operators import baskets, filters, journeys, marts, parse, profil
 from shoptrail.plans import cleaning, dashboard, reconcile, refresh, storage
 from shoptrail.session import fresh_folder, unique_name
 from shoptrail.sources import csv_files, tables, topic
-from shoptrail.streaming import ingest, landing, live, sinks
+from shoptrail.streaming import compaction, ingest, landing, live, sinks
 
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,6 +314,16 @@ def land_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
     return landing.read_landed_text(spark, f"{root}/landed")
 
 
+def compact_landed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic landed in many small files, then merged: lines, bytes and files of each day."""
+    root = fresh_folder(spark, "compact")
+    routed = parse.derive_event_date(_topic_stream(spark, folder), line_col="value")
+    sinks.run_to_end(landing.start_land_by_event_date(routed, f"{root}/landed", f"{root}/checkpoint", {"availableNow": True}, 500))
+    days = compaction.LandedDays(f"{root}/landed", f"{root}/merged")
+    days.compact(spark)
+    return days.describe(spark)
+
+
 def land_topic_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
     """The whole topic landed by event date; one routing row per record (dt or reason)."""
     store = landing.LandingStore(fresh_folder(spark, "landing"))
@@ -389,6 +399,12 @@ def approx_cumulative_uv(spark: SparkSession, folder: str) -> DataFrame:
     return live.approx_cumulative_uv(spark, _run_live(spark, folder, ("sketches",)))
 
 
+def approx_cumulative_uv_oracle(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimate of distinct live users beside the exact count, minute by minute, with its relative error."""
+    store = _run_live(spark, folder, ("minute_pv", "first_seen", "sketches"))
+    return live.judge_cumulative_uv(live.cumulative_uv(spark, store), live.approx_cumulative_uv(spark, store))
+
+
 def stream_minute_metrics_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute page views and visitors on event time, without events that arrived over ten minutes late."""
     store = live.LiveStore(fresh_folder(spark, "live"))

@@ -13,10 +13,8 @@ reachable. The Kafka functions need the Spark Kafka connector on the classpath.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schema
@@ -69,17 +67,18 @@ def subscribe_kafka(spark: SparkSession, servers: str, topic: str = TOPIC, start
     return _project_kafka(reader.load())
 
 
-def _first_start(spark: SparkSession, checkpoint: str) -> int:
-    """Epoch microseconds of the query's first start, kept in a marker beside its checkpoint."""
-    marker = f"{checkpoint.rstrip('/')}-first-start"
+def _start_offsets(spark: SparkSession, records: DataFrame, checkpoint: str) -> DataFrame:
+    """Where each topic partition ended when the query first started, kept in a table beside its checkpoint."""
+    saved, kept_as = f"{checkpoint.rstrip('/')}-start-offsets", "topic_partition int, first_offset long"
     try:
-        return int(spark.read.schema("epoch_us bigint").json(marker).first()["epoch_us"])
+        return spark.read.schema(kept_as).parquet(saved)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        now = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1_000_000)
-        spark.createDataFrame([(now,)], "epoch_us bigint").coalesce(1).write.mode("errorifexists").json(marker)
-        return now
+    ends = records.groupBy("topic_partition").agg((F.max("record_offset") + 1).alias("first_offset"))
+    # One file, so that the offsets are there as a whole or not at all.
+    ends.coalesce(1).write.mode("errorifexists").parquet(saved)
+    return spark.read.schema(kept_as).parquet(saved)
 
 
 def subscribe_records(spark: SparkSession, folder: str, start: str = "earliest", checkpoint: str | None = None,
@@ -87,20 +86,23 @@ def subscribe_records(spark: SparkSession, folder: str, start: str = "earliest",
     """Stream stored topic records with the Kafka projection.
 
     Files matching ``file_glob`` in ``folder`` are picked up as they appear.
-    With ``start='latest'`` only records that arrived after the query first
-    started are read; that start time is kept beside the checkpoint, so a
-    restart resumes rather than starting over.
+    With ``start='latest'`` only records are read that were not in the topic yet
+    when the query first started. The offsets at which it started are kept beside
+    ``checkpoint``, so a restart goes on and also reads what came while it was stopped.
     """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
-    reader = spark.readStream.schema(schema.TOPIC_RECORD).option("pathGlobFilter", file_glob)
+    if start == "latest" and checkpoint is None:
+        raise ValueError("start='latest' needs the query's checkpoint folder")
+    stored = lambda reader: reader.schema(schema.TOPIC_RECORD).option("pathGlobFilter", file_glob)
+    reader = stored(spark.readStream)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.parquet(folder).select(
         "topic_partition", "record_offset", F.col("line").alias("value"), "arrival_ts")
     if start == "latest":
-        if checkpoint is None:
-            raise ValueError("start='latest' needs the query's checkpoint folder")
-        since: Column = F.timestamp_micros(F.lit(_first_start(spark, checkpoint)))
-        records = records.where(F.col("arrival_ts") > since)
+        starts = _start_offsets(spark, stored(spark.read).parquet(folder), checkpoint)
+        # One row for each topic partition; partitions added later have none and are read from their beginning.
+        records = records.join(F.broadcast(starts), "topic_partition", "left").where(
+            F.col("record_offset") >= F.coalesce("first_offset", F.lit(0))).select(*RECORD_COLUMNS)
     return records

@@ -85,16 +85,21 @@ def land_topic(records: DataFrame, store: LandingStore, trigger: dict | None = N
             run_to_end(q)
 
 
+def lines_of(files: DataFrame, *keep: str) -> DataFrame:
+    """The lines of whole text files (``value`` and columns to ``keep``), every byte but the line feeds unchanged."""
+    text = F.col("value")
+    # A final line feed ends the last line rather than starting an empty one.
+    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
+    lines = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+    return files.select(F.explode(lines).alias("value"), *keep)
+
+
 def read_landed_text(spark: SparkSession, landed_root: str) -> DataFrame:
     """Landed lines read back from ``dt=`` folders: (value, dt), dt as text, lines unchanged.
 
     Only files committed by the landing query are read (its sink log is honoured).
     """
-    files = spark.read.schema("value string, dt string").text(landed_root, wholetext=True)
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
-    lines = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return files.select(F.explode(lines).alias("value"), "dt")
+    return lines_of(spark.read.schema("value string, dt string").text(landed_root, wholetext=True), "dt")
 
 
 def routing_log(spark: SparkSession, store: LandingStore) -> DataFrame:

@@ -332,6 +332,12 @@ def approx_cumulative_uv(spark: SparkSession, store: LiveStore) -> DataFrame:
         "window_end", F.greatest("e", F.coalesce("before", F.lit(0.0))).alias("uv_estimate"))
 
 
+def judge_cumulative_uv(exact: DataFrame, estimated: DataFrame) -> DataFrame:
+    """How far the estimated distinct users are off at each minute: window_end, uv_exact, uv_estimate, rel_error."""
+    both = exact.join(estimated, "window_end").select("window_end", F.col("uv_total").alias("uv_exact"), "uv_estimate")
+    return both.withColumn("rel_error", F.abs(F.col("uv_estimate") - F.col("uv_exact")) / F.col("uv_exact"))
+
+
 def current_live_metrics(spark: SparkSession, store: LiveStore, as_of: str | None = None) -> DataFrame:
     """What the live panel shows, read from the stored metric table: total_pv, minute_pv, minute_uv.
 

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.plans import jobs
 from shoptrail.session import fresh_folder
 from shoptrail.sources import topic
-from shoptrail.streaming import live
+from shoptrail.streaming import ingest, live
 from shoptrail.streaming.sinks import BatchTable, sum_by_key
 
 # Arrival seconds below are relative to T0 (2017-12-02 00:00:00 UTC), a minute
@@ -252,3 +253,29 @@ def test_unreadable_sink_is_not_mistaken_for_empty(spark):
         fh.write(b"not parquet")  # a deliberately corrupted file, made up for this test
     with pytest.raises(Exception):
         read_written(spark, root, "value long").count()
+
+
+def test_latest_goes_on_from_where_the_topic_ended(spark):
+    folder, root = fresh_folder(spark, "test-topic"), fresh_folder(spark, "test-latest")
+
+    def read():
+        new = topic.subscribe_records(spark, folder, "latest", f"{root}/checkpoint")
+        ingest.stream_to_files(new, f"{root}/rows", f"{root}/checkpoint")
+        return sorted(r.record_offset for r in spark.read.schema("record_offset long").parquet(f"{root}/rows").collect())
+
+    _stage(folder, EVENTS[:2])
+    assert read() == []
+    # One record arrives at the very time of the last one before the start, all while the reader is stopped.
+    _stage(folder, [EVENTS[1], EVENTS[2]], start=2)
+    assert read() == [2, 3]
+    _stage(folder, EVENTS[3:], start=4)
+    assert read() == [2, 3, 4, 5]
+    assert read() == [2, 3, 4, 5]
+
+
+def test_judge_of_the_estimate(spark, sf001):
+    rows = jobs.approx_cumulative_uv_oracle(spark, sf001).orderBy("window_end").collect()
+    exact = {r.window_end: r.uv_total for r in jobs.stream_cumulative_uv(spark, sf001).collect()}
+    assert {r.window_end: r.uv_exact for r in rows} == exact
+    assert all(abs(r.rel_error - abs(r.uv_estimate - r.uv_exact) / r.uv_exact) < 1e-12 and r.rel_error <= 0.04 for r in rows)
+    assert all(a.uv_estimate <= b.uv_estimate for a, b in zip(rows, rows[1:]))
