@@ -7,15 +7,17 @@ Metrics (clock = arrival time by default; event time is available too):
   tumbling window, epoch-aligned and half-open.
 * product views: 'pv' events per product in five-minute windows sliding by one
   minute; their counts accumulate into never-expiring scores.
-* cumulative distinct users since the start, exact (one state row per user)
+* cumulative distinct users since the start, exact (one row per user)
   or approximate (a HyperLogLog sketch per minute, bounded memory).
 
-Each metric is its own checkpointed streaming query. Page views, product views
-and sketches of a micro-batch are aggregated within it and stored under its id,
-and readers add the micro-batches up. So an event counts in its window however
-late its topic partition is read, and no window is held as state. Only distinct
-users need state: a (minute, user) pair is remembered until the watermark has
-passed it, and each pair adds one to its minute when first seen.
+One checkpointed query parses each micro-batch once and feeds it to all metrics.
+Each stores what the micro-batch adds under its id, and readers add the
+micro-batches up. So an event counts in its window however late its topic
+partition is read, a replay changes nothing, and the stream keeps no state.
+
+A minute's visitors are stored as users, since two micro-batches may hold the same
+one. ``LiveStore.compact`` turns them into a count once every topic partition has
+been read past the minute.
 """
 
 from __future__ import annotations
@@ -24,25 +26,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import schema
 from shoptrail.functions import to_utc_timestamp_seconds, utc_text_epoch
 from shoptrail.operators.params import require_positive
 from shoptrail.operators.parse import parse_event_lines
-from shoptrail.streaming.sinks import BatchTable, latest_by_key, run_stream, run_to_end, sum_by_key
+from shoptrail.streaming.sinks import BatchTable, run_stream, run_to_end, sum_by_key
 
 MINUTE = "1 minute"
 SLIDING_MINUTES = 5
 ARRIVAL = "arrival_ts"
-#: How long a visitor of a minute is remembered. Topic partitions may be read one after the other, so it spans a day of
-#: arrivals; a longer time costs state, not freshness.
-USER_DELAY = "1 day"
 HLL_LG_K = 14  # 2^14 registers: relative standard error about 0.8%
 
-METRICS = ("total_pv", "minute_pv", "minute_uv")
+SUMMED_METRICS = ("total_pv", "minute_pv")
+METRICS = (*SUMMED_METRICS, "minute_uv")
 METRICS_SCHEMA = "window_end timestamp, value bigint"
 PRODUCT_MINUTE_SCHEMA = "window_start timestamp, product_id bigint, pv bigint"
 SCORE_SCHEMA = "product_id bigint, score bigint"
+#: Either a visitor of a minute, or the number ``n`` of its visitors.
+VISITOR_SCHEMA = "minute timestamp, user_id bigint, n bigint"
+PROGRESS_SCHEMA = "topic_partition int, read_to timestamp"
 FIRST_SEEN_SCHEMA = "user_id bigint, first_seen timestamp"
 SKETCH_SCHEMA = "window_end timestamp, sketch binary"
 
@@ -63,10 +67,10 @@ def on_time(ev: DataFrame, delay: str, clock: str = "event_time") -> DataFrame:
     return ev.where(F.col(ARRIVAL) <= F.col(clock) + F.expr(f"INTERVAL {delay}"))
 
 
-# Aggregations: over the stream where state is needed, else within a micro-batch ---------
+# What a micro-batch adds to each metric ----------------------------------------------
 
 def total_pv(ev: DataFrame) -> DataFrame:
-    """Running count of all events (one row, updated each micro-batch)."""
+    """The number of events, in one row: window_end (NULL), value."""
     return ev.groupBy().agg(F.count(F.lit(1)).alias("value")).select(F.lit(None).cast("timestamp").alias("window_end"), "value")
 
 
@@ -75,17 +79,14 @@ def minute_counts(rows: DataFrame, clock: str = ARRIVAL) -> DataFrame:
     return rows.groupBy(F.window(clock, MINUTE).end.alias("window_end")).agg(F.count(F.lit(1)).alias("value"))
 
 
-def minute_users(ev: DataFrame, clock: str = ARRIVAL, delay: str = USER_DELAY) -> DataFrame:
-    """Each user once per one-minute window of ``clock``: minute, user_id.
+def minute_users(ev: DataFrame, clock: str = ARRIVAL) -> DataFrame:
+    """Each user once per one-minute window of ``clock``: minute, user_id, n (NULL)."""
+    return ev.select(F.window(clock, MINUTE).start.alias("minute"), "user_id", F.lit(None).cast("bigint").alias("n")).distinct()
 
-    On arrival time, a minute's users are forgotten once the watermark passes
-    the minute. On event time the watermark still follows arrivals, so an event
-    dated in the future never makes the ones after it late.
-    """
-    pairs = ev.select(F.window(clock, MINUTE).start.alias("minute"), "user_id", ARRIVAL)
-    if clock == ARRIVAL:
-        return pairs.drop(ARRIVAL).withWatermark("minute", delay).dropDuplicates(["minute", "user_id"])
-    return pairs.withWatermark(ARRIVAL, delay).dropDuplicatesWithinWatermark(["minute", "user_id"]).drop(ARRIVAL)
+
+def partition_progress(ev: DataFrame) -> DataFrame:
+    """How far each topic partition was read: topic_partition, read_to. Records arrive in order within one."""
+    return ev.groupBy("topic_partition").agg(F.max(ARRIVAL).alias("read_to"))
 
 
 def product_minutes(ev: DataFrame, clock: str = ARRIVAL) -> DataFrame:
@@ -95,7 +96,7 @@ def product_minutes(ev: DataFrame, clock: str = ARRIVAL) -> DataFrame:
 
 
 def user_first_seen(ev: DataFrame, clock: str = ARRIVAL) -> DataFrame:
-    """Earliest ``clock`` per user since the stream began (state: one row per user)."""
+    """Earliest ``clock`` per user: user_id, first_seen."""
     return ev.groupBy("user_id").agg(F.min(clock).alias("first_seen"))
 
 
@@ -104,6 +105,29 @@ def minute_user_sketches(ev: DataFrame, clock: str = ARRIVAL, lg_k: int = HLL_LG
     return ev.groupBy(F.window(clock, MINUTE).end.alias("window_end")).agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
 
 
+def _visitor_counts(rows: DataFrame) -> DataFrame:
+    """``minute, n`` from visitors and counts of visitors; users are told apart before any minute is gathered."""
+    users = rows.where("n is null").select("minute", "user_id").distinct().select("minute", F.lit(1).cast("bigint").alias("n"))
+    return sum_by_key(users.unionByName(rows.where("n is not null").select("minute", "n")), ["minute"], "n")
+
+
+def _settle_visitors(rows: DataFrame, passed: int | None) -> DataFrame:
+    """Count the visitors of minutes that ended by ``passed`` (epoch microseconds); keep those of later minutes, each once."""
+    over = F.coalesce(F.col("minute") + F.expr(f"INTERVAL {MINUTE}") <= F.timestamp_micros(F.lit(passed).cast("bigint")), F.lit(False))
+    counted = _visitor_counts(rows.where(over)).select("minute", F.lit(None).cast("bigint").alias("user_id"), "n")
+    open_minutes = rows.where(~over)
+    return counted.unionByName(open_minutes.select("minute", "user_id", "n").where("n is null").distinct()).unionByName(
+        open_minutes.select("minute", "user_id", "n").where("n is not null"))
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"))
+
+
+def _furthest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic_partition").agg(F.max("read_to").alias("read_to"))
+
+
 def _union_sketches(rows: DataFrame) -> DataFrame:
     return rows.groupBy("window_end").agg(F.hll_union_agg("sketch").alias("sketch"))
 
@@ -123,16 +147,36 @@ class LiveStore:
         base = self.root.rstrip("/")
         return BatchTable(f"{base}/metrics/metric={name}", f"{base}/metric_snapshots/metric={name}")
 
-    def compact(self, spark: SparkSession) -> None:
-        """Fold the micro-batches written so far in every sink table into snapshots (see ``BatchTable``)."""
-        for m in METRICS:
-            self.metric(m).compact(spark, METRICS_SCHEMA, lambda rows, m=m: _metric_rows(rows, m))
+    def compact(self, spark: SparkSession, topic_partitions: int | None = None, delay: str = "0 seconds") -> None:
+        """Fold the micro-batches written so far in every sink table into snapshots (see ``BatchTable``).
+
+        Given the topic's number of partitions, the visitors of each minute that
+        all of them have been read past are folded into their count; until then,
+        and for minutes still open, the users stay. ``delay`` is how much later
+        than its minute an event may arrive, for metrics on event time.
+        """
+        for m in SUMMED_METRICS:
+            self.metric(m).compact(spark, METRICS_SCHEMA, lambda rows: sum_by_key(rows, ["window_end"], "value"))
+        # Progress is read first, so it never runs ahead of the visitors.
+        read_to = _furthest(self.progress.read(spark, PROGRESS_SCHEMA)).agg(
+            F.count("*").alias("partitions"), F.unix_micros(F.min("read_to") - F.expr(f"INTERVAL {delay}")).alias("passed")).first()
+        passed = read_to.passed if topic_partitions is not None and read_to.partitions >= topic_partitions else None
+        self.visitors.compact(spark, VISITOR_SCHEMA, lambda rows: _settle_visitors(rows, passed))
+        self.progress.compact(spark, PROGRESS_SCHEMA, _furthest)
         self.product_minutes.compact(
             spark, PRODUCT_MINUTE_SCHEMA, lambda rows: sum_by_key(rows, ["window_start", "product_id"], "pv"))
         self.scores.compact(spark, SCORE_SCHEMA, lambda rows: sum_by_key(rows, ["product_id"], "score"))
-        self.first_seen.compact(spark, FIRST_SEEN_SCHEMA, lambda rows: latest_by_key(rows, ["user_id"], ["first_seen"]))
+        self.first_seen.compact(spark, FIRST_SEEN_SCHEMA, _earliest)
         self.sketches.compact(spark, SKETCH_SCHEMA, _union_sketches)
 
+    @property
+    def visitors(self) -> BatchTable:
+        return BatchTable(f"{self.root.rstrip('/')}/minute_visitors")
+
+    @property
+    def progress(self) -> BatchTable:
+        return BatchTable(f"{self.root.rstrip('/')}/partition_progress")
+
     @property
     def metrics_root(self) -> str:
         return f"{self.root.rstrip('/')}/metrics"
@@ -168,62 +212,73 @@ def _write_product_views(store: LiveStore, ev: DataFrame, clock: str, batch_id:
 LIVE_QUERIES = ("total_pv", "minute_pv", "minute_uv", "product_views")
 
 
-def start_live_metrics(ev: DataFrame, store: LiveStore, clock: str = ARRIVAL, delay: str = USER_DELAY,
-                       trigger: dict | None = None, which: tuple[str, ...] = LIVE_QUERIES) -> list:
-    """Start the live metric queries over parsed events; returns the running queries.
+def _write_visitors(store: LiveStore, ev: DataFrame, clock: str, batch_id: int) -> None:
+    store.visitors.write(minute_users(ev, clock), batch_id)
+    store.progress.write(partition_progress(ev), batch_id)
 
-    ``delay`` bounds how long the visitors of a minute are remembered.
+
+def start_live_metrics(ev: DataFrame, store: LiveStore, clock: str = ARRIVAL, trigger: dict | None = None,
+                       which: tuple[str, ...] = LIVE_QUERIES) -> StreamingQuery:
+    """Start one query over parsed events that feeds the metrics in ``which``; returns the running query.
+
+    The events of a micro-batch are read and parsed once and held, on disk where
+    memory is short, until every metric has stored its part. A metric that is added
+    after a restart counts from then on.
     """
-    pv, uv = store.metric("minute_pv"), store.metric("minute_uv")
-    builders = {
-        "total_pv": lambda: (total_pv(ev), store.metric("total_pv").write),
-        "minute_pv": lambda: (ev, lambda df, i: pv.write(minute_counts(df, clock), i)),
-        "minute_uv": lambda: (minute_users(ev, clock, delay), lambda df, i: uv.write(minute_counts(df, "minute"), i)),
-        "product_views": lambda: (ev, lambda df, i: _write_product_views(store, df, clock, i)),
-        "first_seen": lambda: (user_first_seen(ev, clock), store.first_seen.write),
-        "sketches": lambda: (ev, lambda df, i: store.sketches.write(minute_user_sketches(df, clock), i)),
+    sinks = {
+        "total_pv": lambda df, i: store.metric("total_pv").write(total_pv(df), i),
+        "minute_pv": lambda df, i: store.metric("minute_pv").write(minute_counts(df, clock), i),
+        "minute_uv": lambda df, i: _write_visitors(store, df, clock, i),
+        "product_views": lambda df, i: _write_product_views(store, df, clock, i),
+        "first_seen": lambda df, i: store.first_seen.write(user_first_seen(df, clock), i),
+        "sketches": lambda df, i: store.sketches.write(minute_user_sketches(df, clock), i),
     }
-    queries = []
-    for name in which:
-        df, sink = builders[name]()
-        queries.append(run_stream(df, sink, store.checkpoint(name), "update", trigger=trigger))
-    return queries
+    wanted = [sinks[name] for name in which]
+
+    def feed_all(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for sink in wanted:
+                sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    columns = dict.fromkeys(["user_id", "product_id", "behavior", "topic_partition", ARRIVAL, clock])
+    return run_stream(ev.select(*columns), feed_all, store.checkpoint("live"), "append", trigger=trigger)
 
 
-def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = ARRIVAL, delay: str = USER_DELAY,
-                     which: tuple[str, ...] = LIVE_QUERIES) -> None:
-    """Process everything available now with each live query and wait for them to finish."""
-    for q in start_live_metrics(ev, store, clock, delay, None, which):
-        run_to_end(q)
+def run_live_metrics(ev: DataFrame, store: LiveStore, clock: str = ARRIVAL, which: tuple[str, ...] = LIVE_QUERIES) -> None:
+    """Process everything available now and wait for the end."""
+    run_to_end(start_live_metrics(ev, store, clock, None, which))
 
 
 # Readers ---------------------------------------------------------------------------
 
-def _metric_rows(rows: DataFrame, metric: str) -> DataFrame:
-    """One value per window: the total as last written, other metrics summed over micro-batches."""
-    if metric == "total_pv":
-        return latest_by_key(rows, ["window_end"], ["value"])
-    return sum_by_key(rows, ["window_end"], "value")
+def _metric(spark: SparkSession, store: LiveStore, name: str) -> DataFrame:
+    """One value per window, all micro-batches added up: window_end (NULL for the total), value."""
+    if name == "minute_uv":
+        return _visitor_counts(store.visitors.read(spark, VISITOR_SCHEMA)).select(
+            (F.col("minute") + F.expr(f"INTERVAL {MINUTE}")).alias("window_end"), F.col("n").alias("value"))
+    return sum_by_key(store.metric(name).read(spark, METRICS_SCHEMA), ["window_end"], "value")
 
 
 def metric_values(spark: SparkSession, store: LiveStore) -> DataFrame:
     """The value of every live metric and window: (metric, window_end, value)."""
-    parts = [_metric_rows(store.metric(m).read(spark, METRICS_SCHEMA), m).select(F.lit(m).alias("metric"), "window_end", "value")
-             for m in METRICS]
+    parts = [_metric(spark, store, m).select(F.lit(m).alias("metric"), "window_end", "value") for m in METRICS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def metric_windows(spark: SparkSession, store: LiveStore, metric: str, value_name: str) -> DataFrame:
     """One windowed metric as (window_start, window_end, <value_name>)."""
-    return _metric_rows(store.metric(metric).read(spark, METRICS_SCHEMA), metric).select(
+    return _metric(spark, store, metric).select(
         (F.col("window_end") - F.expr("INTERVAL 1 MINUTE")).alias("window_start"), "window_end",
         F.col("value").alias(value_name))
 
 
 def total_value(spark: SparkSession, store: LiveStore) -> DataFrame:
-    """The running total: one row (total_pv)."""
+    """The number of events so far: one row (total_pv)."""
     rows = store.metric("total_pv").read(spark, METRICS_SCHEMA)
-    return rows.agg(F.coalesce(F.max_by("value", "batch_id"), F.lit(0)).cast("bigint").alias("total_pv"))
+    return rows.agg(F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("total_pv"))
 
 
 def _views_per_minute(spark: SparkSession, store: LiveStore) -> DataFrame:
@@ -280,8 +335,7 @@ def cumulative_uv(spark: SparkSession, store: LiveStore) -> DataFrame:
     A user first seen in minute m counts from m's end onwards. The running sum
     runs over one row per minute, which is bounded by the time covered.
     """
-    first = latest_by_key(store.first_seen.read(spark, FIRST_SEEN_SCHEMA),
-                          ["user_id"], ["first_seen"])
+    first = _earliest(store.first_seen.read(spark, FIRST_SEEN_SCHEMA))
     new_users = first.groupBy(F.window("first_seen", MINUTE).end.alias("window_end")).agg(
         F.count(F.lit(1)).alias("new_users"))
     minutes = metric_windows(spark, store, "minute_pv", "pv").select("window_end")

@@ -2,10 +2,9 @@
 
 ``foreachBatch`` may run a micro-batch again after a failure. Each batch's
 rows are therefore written to their own ``batch_id=<n>`` folder with overwrite,
-so a replay replaces exactly what the first attempt wrote. Readers take each
-key's last write where rows hold running values, and add up the micro-batches
-where rows hold what each of them contributed. Nothing is ever incremented in
-place.
+so a replay replaces exactly what the first attempt wrote. Rows hold what their
+micro-batch contributed, and readers add the micro-batches up. Nothing is ever
+incremented in place.
 """
 
 from __future__ import annotations
@@ -85,12 +84,6 @@ def sum_by_key(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
-def latest_by_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For each key, the values written by the highest batch id (last write wins)."""
-    packed = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_last")
-    return rows.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_last.{v}").alias(v) for v in values])
-
-
 def run_stream(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "update",
                name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Start ``df`` into a ``foreachBatch`` sink with a checkpoint.

@@ -6,6 +6,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.plans import jobs
 from shoptrail.session import fresh_folder
@@ -21,18 +22,21 @@ T0 = 1512172800
 EVENTS = [(0, 1, 10, "pv"), (30, 1, 10, "pv"), (59, 2, 20, "buy"), (60, 2, 20, "pv"), (200, 3, 20, "pv")]
 
 
-def _stage(folder, events, start=0, ts_of=lambda e: 1511568000 + e[0]):
+def _stage(folder, events, start=0, ts_of=lambda e: 1511568000 + e[0], partition=0, name=None):
+    """Append records to a topic folder: one file each, or all in one file with the given name."""
     os.makedirs(folder, exist_ok=True)
-    for i, e in enumerate(events, start=start):
+    numbered = list(enumerate(events, start=start))
+    for part in [numbered] if name else [[pair] for pair in numbered]:
         table = pa.table({
-            "topic_partition": pa.array([0], pa.int32()),
-            "record_offset": pa.array([i], pa.int64()),
-            "arrival_ts": pa.array([dt.datetime.fromtimestamp(T0 + e[0], dt.timezone.utc)], pa.timestamp("us", tz="UTC")),
-            "line": pa.array([f"{e[1]},{e[2]},1,{e[3]},{ts_of(e)}"]),
+            "topic_partition": pa.array([partition] * len(part), pa.int32()),
+            "record_offset": pa.array([i for i, _ in part], pa.int64()),
+            "arrival_ts": pa.array([dt.datetime.fromtimestamp(T0 + e[0], dt.timezone.utc) for _, e in part], pa.timestamp("us", tz="UTC")),
+            "line": pa.array([f"{e[1]},{e[2]},1,{e[3]},{ts_of(e)}" for _, e in part]),
         })
-        path = os.path.join(folder, f"topic_records-{i:05d}.parquet")
+        first = part[0][0]
+        path = os.path.join(folder, f"topic_records-{name or format(first, '05d')}.parquet")
         pq.write_table(table, path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        os.utime(path, (1_700_000_000 + first, 1_700_000_000 + first))
 
 
 def _secs(ts):
@@ -92,16 +96,47 @@ def test_panel_from_the_metric_table(spark):
     assert tuple(empty) == (0, 0, 0)
 
 
-def test_minute_user_state_expires_with_its_minute(spark):
+def test_visitors_are_counted_once_all_partitions_have_passed_their_minute(spark):
+    folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
+    day = 86_400
+    # Made-up visits of the same 20 users, by two topic partitions; the second is read two days behind.
+    visits = [(day * d + 60 * m, u, 10, "pv") for d in range(3) for m in range(2) for u in range(20)]
+    _stage(folder, visits, name="a")
+    _run(spark, folder, store)
+    store.compact(spark, topic_partitions=2)
+    rows = store.visitors.read(spark, live.VISITOR_SCHEMA)
+    assert rows.count() == len(visits) and rows.where("n is not null").isEmpty()
+    late = [(at + 5, u + 10, 10, "pv") for at, u, _, _ in visits]
+    half = len(late) // 2
+    _stage(folder, late[:half], start=len(visits), partition=1, name="b")
+    _run(spark, folder, store)
+    store.compact(spark, topic_partitions=2)
+    # The second partition has been read into the second minute of the second day's visits or before.
+    assert {r.n for r in store.visitors.read(spark, live.VISITOR_SCHEMA).where("n is not null").collect()} == {30}
+    _stage(folder, late[half:], start=len(visits) + half, partition=1, name="c")
+    _run(spark, folder, store)
+    store.compact(spark, topic_partitions=2)
+    uv = [r.uv for r in live.metric_windows(spark, store, "minute_uv", "uv").collect()]
+    pv = [r.pv for r in live.metric_windows(spark, store, "minute_pv", "pv").collect()]
+    assert uv == [30] * 6 and pv == [40] * 6
+    rows = store.visitors.read(spark, live.VISITOR_SCHEMA)
+    assert rows.where("n is not null").count() == 5 and rows.where("n is null").count() == 30
+
+
+def test_each_micro_batch_is_parsed_once_for_all_metrics(spark):
     folder, store = fresh_folder(spark, "test-topic"), live.LiveStore(fresh_folder(spark, "test-live"))
     _stage(folder, EVENTS)
-    ev = live.parse_topic(topic.subscribe_records(spark, folder, max_files_per_trigger=1))
-    (query,) = live.start_live_metrics(ev, store, delay="2 minutes", which=("minute_uv",))
-    query.awaitTermination()
-    # Four (minute, user) pairs and three minutes were seen; with the watermark
-    # at 80 s only the minute starting at 180 s may still hold state.
-    state_rows = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
-    assert state_rows <= 2
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(_):
+        parsed.add(1)
+        return True
+
+    ev = live.parse_topic(topic.subscribe_records(spark, folder)).where(seen("user_id"))
+    live.run_live_metrics(ev, store, which=live.LIVE_QUERIES + ("first_seen", "sketches"))
+    assert parsed.value == len(EVENTS)
+    _check_final(spark, store)
 
 
 def test_restart_continues_without_double_counting(spark):
