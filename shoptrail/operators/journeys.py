@@ -9,35 +9,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from shoptrail import schema
 from shoptrail.functions import half_up_ratio
 from shoptrail.operators.params import require_positive
 
 _DAY = 86_400
+_HOUR = 3_600
 
 
 def _in_period(ev: DataFrame) -> DataFrame:
     return ev.where(F.col("user_id").isNotNull() & F.col("ts").between(schema.SPAN_START, schema.SPAN_END))
 
 
+def _opened_by(rows: DataFrame, group: WindowSpec, start: str, end: str, gap: int, name: str) -> DataFrame:
+    """Add to each row, as ``name``, the start of the first one before it with no silence over ``gap`` seconds since."""
+    order = group.orderBy(start)
+    before = F.lag(end).over(order)
+    opened = F.when(before.isNull() | (F.col(start) - before > gap), F.col(start))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("opened", opened).withColumn(name, F.last("opened", ignorenulls=True).over(so_far)).drop("opened")
+
+
 def user_visits(ev: DataFrame, gap: int = 1800) -> DataFrame:
     """One row per visit: a user's events with no more than ``gap`` seconds between one and the next.
 
-    Events are first counted per user, second and product, so the rows that are
-    sorted for a user are bounded by the period, not by how often events repeat.
+    Visits are first found within each hour, so that a very active user's events
+    are spread over tasks. Those of one user are then put in order and joined where
+    one goes on in the next hour; they are bounded by the length of the period.
     """
     gap = require_positive(gap, "gap")
     kinds = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
     seconds = _in_period(ev).groupBy("user_id", "ts", "product_id").agg(
         F.count(F.lit(1)).alias("events"), *[F.count_if(F.col("behavior") == b).alias(name) for name, b in kinds.items()])
-    by_time = Window.partitionBy("user_id").orderBy("ts")
-    before = F.lag("ts").over(by_time)
-    opened = F.when(before.isNull() | (F.col("ts") - before > gap), F.col("ts"))
-    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = seconds.withColumn("opened", opened).withColumn("visit_start", F.last("opened", ignorenulls=True).over(so_far))
+    in_hour = seconds.withColumn("hour", F.floor(F.col("ts") / _HOUR))
+    parts = _opened_by(in_hour, Window.partitionBy("user_id", "hour"), "ts", "ts", gap, "part_start")
     counts = [F.sum(c).cast("bigint").alias(c) for c in ("events", *kinds)]
-    per_product = marked.groupBy("user_id", "visit_start", "product_id").agg(F.max("ts").alias("visit_end"), *counts)
+    per_product = parts.groupBy("user_id", "part_start", "product_id").agg(F.max("ts").alias("part_end"), *counts)
+
+    ends = parts.groupBy("user_id", "part_start").agg(F.max("ts").alias("part_end"))
+    visits = _opened_by(ends, Window.partitionBy("user_id"), "part_start", "part_end", gap, "visit_start").drop("part_end")
+    per_product = per_product.join(visits, ["user_id", "part_start"]).groupBy("user_id", "visit_start", "product_id").agg(
+        F.max("part_end").alias("visit_end"), *counts)
     return per_product.groupBy("user_id", "visit_start").agg(
         F.max("visit_end").alias("visit_end"), F.count("product_id").alias("products"), *counts,
     ).select("user_id", "visit_start", "visit_end", "events", "products", *kinds)
