@@ -104,7 +104,8 @@ LICENSES = [
 FORMS = [
     (3, "spdx license", r"spdx license identifier NAME(?: only| or later)?"),
     (2, "licen|released|distributed|published|provided|available|covered",
-     r"(?:licen[cs]ed|released|distributed|published|provided|available|covered)(?: \S+){0,3}? (?:under|by)"
+     # What is published "by" someone names its author; only a licence covers something "by" its terms.
+     r"(?:(?:licen[cs]ed|covered)(?: \S+){0,3}? (?:under|by)|(?:released|distributed|published|provided|available)(?: \S+){0,3}? under)"
      r"(?: the)?(?: terms of)?(?: the)?(?: gnu)? NAME(?: licen[cs]e)?"),
     (1, "licen", r"(?:NAME licen[cs]e|licen[cs]e NAME)"),
 ]

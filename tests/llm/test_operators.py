@@ -192,6 +192,13 @@ def written_out(parts, rng):
     return text
 
 
+def test_publishers_are_no_licences(spark):
+    texts = ["a study published by MIT", "guidelines published by the W3C", "the code is covered by the MIT license", "published under MIT"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert got == {0: "", 1: "", 2: "mit", 3: "mit"}
+
+
 def test_matches_of_each_rule_hold_its_keywords():
     rng, rules = random.Random(9), license_rules.default_rules()
     words = license_rules.gate(rules)
