@@ -101,6 +101,9 @@ def quota_plan(counts: DataFrame, target: int = DEFAULT_TARGET, seed: int = DEFA
     return plan.checkpoint(eager=True)
 
 
+_COPIES_AT_ONCE = 50_000
+
+
 def _uniform_key(columns: list[str], seed: int):
     """Seeded pseudo-random u in [0, 1) from the row's content and its copy number."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
@@ -110,7 +113,11 @@ def _uniform_key(columns: list[str], seed: int):
 def _numbered_copies(rows: DataFrame) -> DataFrame:
     """The same rows with ``_copy``, which numbers identical ones, so that each is drawn on its own."""
     counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return counted.select(*rows.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy"))
+    # Numbered a run at a time, so that no array is as long as a very common event has copies.
+    before = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(_COPIES_AT_ONCE).cast("long")))
+    runs = counted.withColumn("_before", before)
+    last = F.least(F.col("_before") + _COPIES_AT_ONCE, "_copies")
+    return runs.select(*rows.columns, F.explode(F.sequence(F.col("_before") + 1, last)).alias("_copy"))
 
 
 def _thresholds(quotas: DataFrame) -> DataFrame:

@@ -12,3 +12,10 @@ def test_half_of_doubled_events_keeps_one_copy_of_about_half(spark):
     assert 850 < sum(c == 1 for c in copies) < 1150
     again = sampling.draw_sample(rows.repartition(5), quotas)
     assert drawn.exceptAll(again).count() == 0
+
+
+def test_copies_are_numbered_over_several_runs(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_COPIES_AT_ONCE", 3)
+    rows = spark.createDataFrame([("a",)] * 7 + [("b",)] + [("c",)] * 3 + [(None,)] * 4, "event string")
+    got = sorted(((r.event or "", r._copy) for r in sampling._numbered_copies(rows).collect()))
+    assert got == [(event, i + 1) for event, n in (("", 4), ("a", 7), ("b", 1), ("c", 3)) for i in range(n)]
