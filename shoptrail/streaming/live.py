@@ -425,17 +425,15 @@ def live_snapshot(ev: DataFrame, as_of: str = "2017-12-02 12:00:00", clock: str
     (an empty minute leaves the previous one showing); 0 when there is none.
     """
     cut = F.timestamp_seconds(F.lit(utc_text_epoch(as_of)))
-    per_minute = (
-        ev.where(F.col(clock) < cut)
-        .groupBy(F.window(clock, MINUTE).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("u"))
-    )
+    per_minute = ev.where(F.col(clock) < cut).groupBy(F.window(clock, MINUTE).alias("w")).agg(F.count(F.lit(1)).alias("n"))
     closed_start = F.when(F.col("w.end") <= cut, F.col("w.start"))
-    return per_minute.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_pv"),
-        F.coalesce(F.max_by("n", closed_start), F.lit(0)).cast("bigint").alias("minute_pv"),
-        F.coalesce(F.max_by("u", closed_start), F.lit(0)).cast("bigint").alias("minute_uv"),
-    )
+    counts = per_minute.agg(F.sum("n").alias("total"), F.max_by("n", closed_start).alias("pv"),
+                            F.unix_micros(F.max(closed_start)).alias("start")).first()
+    # Users are told apart for the minute shown only, whose bounds reach the scan as a filter.
+    start = F.timestamp_micros(F.lit(counts.start).cast("bigint"))
+    shown = ev.where((F.col(clock) >= start) & (F.col(clock) < start + F.expr(f"INTERVAL {MINUTE}")))
+    return shown.agg(F.count_distinct("user_id").alias("minute_uv")).select(
+        F.lit(counts.total or 0).cast("bigint").alias("total_pv"), F.lit(counts.pv or 0).cast("bigint").alias("minute_pv"), "minute_uv")
 
 
 def scores_at(ev: DataFrame, as_of: str, clock: str = "arrival_ts") -> DataFrame:
