@@ -3,10 +3,8 @@
 Lines are built and parsed with column expressions rather than the CSV data
 source, so the quoting rule is exact: a field holding a comma, double quote, CR
 or LF is quoted with inner quotes doubled, every other field is written as it
-is (blanks and Unicode included; a field opening with a byte-order mark is
-quoted so the mark survives readers that skip one at the start of a file).
-Files are read with LF as
-the only line separator, so a carriage return stays inside its field.
+is (blanks, Unicode and a leading byte-order mark included). Files are read with
+LF as the only line separator, so a carriage return stays inside its field.
 """
 
 from __future__ import annotations
@@ -16,11 +14,9 @@ from pyspark.sql import functions as F
 
 from shoptrail import schema
 from shoptrail.functions import csv_tokens, epoch_hour_start, int64_or_null, strip_control, unquote_csv_field
+from shoptrail.sources.files import file_lines
 
-# Quote a field holding a comma, double quote, CR or LF, and one that starts with
-# a byte-order mark: line readers drop a BOM at the very start of a file, and
-# quoting keeps it inside the field.
-_NEEDS_QUOTES = r'[,"\r\n]|^\x{FEFF}'
+_NEEDS_QUOTES = r'[,"\r\n]'
 
 
 def csv_field(c: Column) -> Column:
@@ -48,8 +44,9 @@ def write_event_csv(records: DataFrame, path: str, by_hour: bool = False, partit
     if by_hour:
         hour = epoch_hour_start(int64_or_null(strip_control("ts")))
         out = out.withColumn("_hour", hour).withColumn("_spread", F.xxhash64(*cols))
-        n = partitions or out.sparkSession.sparkContext.defaultParallelism
-        out = out.repartitionByRange(n, "_hour", "_spread").sortWithinPartitions("_hour", "_spread")
+        keys = ("_hour", "_spread")
+        out = out.repartitionByRange(partitions, *keys) if partitions else out.repartitionByRange(*keys)
+        out = out.sortWithinPartitions(*keys)
     out.select(csv_line(cols).alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
@@ -60,8 +57,8 @@ def read_event_csv(spark: SparkSession, path: str) -> DataFrame:
     single lines). A quoted field holding a line feed would be written
     correctly but is not reassembled here; such files need a whole-file reader.
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
-    tokens = lines.where(F.col("value") != F.lit("")).select(csv_tokens("value").alias("_tokens"))
+    lines = file_lines(spark, path, streaming=False)
+    tokens = lines.where(F.col("line") != F.lit("")).select(csv_tokens("line").alias("_tokens"))
     return tokens.select(
         *[unquote_csv_field(F.get(F.col("_tokens"), i)).alias(name) for i, name in enumerate(schema.RAW_FIELDS)]
     )
