@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import schema
-from shoptrail.operators import reports
+from shoptrail.functions import utc_text_epoch
+from shoptrail.operators import marts, parse, reports
 
 COLUMNS = ["panel", "dt", "position", "label", "value"]
 
@@ -65,3 +66,18 @@ def reports_hot(scores: DataFrame, top: int) -> DataFrame:
     """The ``top`` best scores with their position."""
     w = Window.orderBy(F.col("score").desc(), F.col("product_id").asc())
     return scores.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= F.lit(top))
+
+
+def daily_trend_to_now(daily: DataFrame, records: DataFrame, as_of: str) -> DataFrame:
+    """Daily stats of the days before ``as_of`` (UTC text) and, from the topic, of its day so far; by day.
+
+    The running day counts the topic ``records`` that arrived before ``as_of`` and are dated
+    to it, typed as the landed table types them, and never what has landed of it. So
+    nothing counts twice, and the row is what the day's mart would show at that time.
+    """
+    today = as_of[:10]
+    arrived = records.where(F.col("arrival_ts") < F.timestamp_seconds(F.lit(utc_text_epoch(as_of))))
+    events = parse.parse_landed_text(parse.derive_event_date(arrived).where(F.col("dt") == F.lit(today)))
+    running = marts.day_daily_stats(events, today).na.fill(0)
+    finished = daily.where(F.col("dt") < F.lit(today))
+    return finished.withColumn("is_live", F.lit(False)).unionByName(running.withColumn("is_live", F.lit(True))).orderBy("dt")

@@ -16,7 +16,7 @@ from shoptrail.operators import baskets, filters, journeys, marts, parse, profil
 from shoptrail.plans import cleaning, dashboard, reconcile, refresh, storage
 from shoptrail.session import fresh_folder, unique_name
 from shoptrail.sources import csv_files, tables, topic
-from shoptrail.streaming import compaction, ingest, landing, live, sinks
+from shoptrail.streaming import carts, compaction, ingest, landing, live, sinks
 
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,6 +427,19 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_trend_to_now(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily stats up to 2017-12-02 12:00:00 UTC, those of the running day from the topic."""
+    return dashboard.daily_trend_to_now(daily_stats(spark, folder), tables.topic_records(spark, folder), "2017-12-02 12:00:00")
+
+
+def stream_abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products left in a cart for half an hour, found while the topic is read."""
+    store = carts.CartStore(fresh_folder(spark, "carts"))
+    partitions = tables.topic_records(spark, folder).select("topic_partition").distinct().count()
+    carts.find_abandoned_carts(_topic_stream(spark, folder), store, f"{store.root}/checkpoint", partitions)
+    return store.reminders(spark, ended=True)
+
+
 # Data quality of the landed table -----------------------------------------------------
 
 def repeated_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:

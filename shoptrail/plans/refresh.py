@@ -152,10 +152,11 @@ def refresh_days(spark: SparkSession, events_table: str, wh: Warehouse, days: li
     without views has no ranking rows) is cleared explicitly. Five writes in
     all instead of five per day. Returns (mart, dt, n_rows) for the days given.
     """
-    return _replace_days(spark, events_table, wh, sorted({require_day(d, "day") for d in days}), k)
+    return replace_days(spark, events_table, wh, sorted({require_day(d, "day") for d in days}), k)
 
 
-def _replace_days(spark: SparkSession, events_table: str, wh: Warehouse, days: list[str], k: int) -> DataFrame:
+def replace_days(spark: SparkSession, events_table: str, wh: Warehouse, days: list[str], k: int = schema.TOP_K) -> DataFrame:
+    """``refresh_days`` for day folders as the table holds them, calendar days or not; one left without rows loses its mart rows."""
     if not days:
         return spark.createDataFrame([], "mart string, dt string, n_rows bigint")
     storage.recover_partitions(spark, events_table)
@@ -202,7 +203,7 @@ def refresh_late_days(spark: SparkSession, events_table: str, wh: Warehouse,
     """
     storage.recover_partitions(spark, events_table)
     late = [r.dt for r in days_to_refresh(spark.table(events_table), since).select("dt").collect()]
-    return _replace_days(spark, events_table, wh, sorted(set(late)), k)
+    return replace_days(spark, events_table, wh, sorted(set(late)), k)
 
 
 def main(argv: list[str] | None = None) -> int:

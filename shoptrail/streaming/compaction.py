@@ -85,15 +85,53 @@ class LandedDays:
         if not changed:
             return
         files = self._merged_files(spark, days.where(F.col("dt").isin(changed))).unionByName(small)
-        # One row for each day. A day's lines are dealt to its parts in turn, and each part becomes one file.
         parts = files.groupBy("dt").agg(F.ceil(F.sum("size") / size).cast("int").alias("parts"))
-        dealt = lines_of(files, "dt").join(F.broadcast(parts), "dt").withColumn("part", F.monotonically_increasing_id() % F.col("parts"))
+        self._replace(spark, number, last, small, changed, lines_of(files, "dt"), parts)
+
+    def restore(self, spark: SparkSession, expected: DataFrame, size: int = ROLL_BYTES) -> DataFrame:
+        """Make every day hold exactly the ``expected`` lines (value, dt), repeats included.
+
+        Returns what each expected day held before: dt, expected_lines, landed_lines,
+        missing_lines, surplus_lines. Lines are told apart by every character, and equal
+        ones by their number. Only days that differ are written, and they all change at
+        once, when the run has finished. Files that land meanwhile stay; the next run
+        finds what they hold too often.
+        """
+        number, last = self._newest_run(spark)
+        small = self._small_files(spark, last)
+        held = lines_of(self._merged_files(spark, self._noted(spark, last, "days", _DAYS)).unionByName(small), "dt")
+        both = expected.select("dt", "value", F.lit(1).alias("due"), F.lit(0).alias("held")).unionByName(
+            held.select("dt", "value", F.lit(0).alias("due"), F.lit(1).alias("held")))
+        copies = both.groupBy("dt", "value").agg(F.sum("due").alias("due"), F.sum("held").alias("held"))
+        missing, surplus = F.greatest(F.col("due") - F.col("held"), F.lit(0)), F.greatest(F.col("held") - F.col("due"), F.lit(0))
+        days = copies.groupBy("dt").agg(
+            F.sum("due").alias("expected_lines"), F.sum("held").alias("landed_lines"),
+            F.sum(missing).alias("missing_lines"), F.sum(surplus).alias("surplus_lines"),
+            F.ceil(F.sum(F.col("due") * (F.octet_length("value") + 1)) / size).cast("int").alias("parts"))
+        found = spark.createDataFrame(days.collect(), days.schema)  # one row for each day
+        wrong = [row.dt for row in found.where("missing_lines + surplus_lines > 0").collect()]
+        if wrong:
+            lines = expected.select("value", "dt").where(F.col("dt").isin(wrong))
+            self._replace(spark, number, last, small, wrong, lines, found.select("dt", "parts"))
+        return found.where("expected_lines > 0").drop("parts")
+
+    def _replace(self, spark: SparkSession, number: int, last: str | None, small: DataFrame, changed: list[str],
+                 lines: DataFrame, parts: DataFrame) -> None:
+        """Let ``lines`` (value, dt) stand for the last run's and the ``small`` files of the ``changed`` days.
+
+        Each day becomes its number of files in ``parts`` (dt, parts), none if that is 0.
+        """
+        days = self._noted(spark, last, "days", _DAYS)
+        # One row for each day. A day's lines are dealt to its parts in turn, and each part becomes one file.
+        dealt = lines.join(F.broadcast(parts), "dt").withColumn("part", F.monotonically_increasing_id() % F.col("parts"))
 
         run = f"{self.merged}/run-{uuid.uuid4().hex}"
         dealt.select("value", "dt", "part").repartition("dt", "part").write.partitionBy("dt", "part").text(f"{run}/lines")
-        merged = spark.createDataFrame([(dt, f"{run}/lines/dt={dt}") for dt in changed], _DAYS)
+        filled = [row.dt for row in parts.where("parts > 0").collect()]
+        merged = spark.createDataFrame([(dt, f"{run}/lines/dt={dt}") for dt in changed if dt in filled], _DAYS)
         days.where(~F.col("dt").isin(changed)).unionByName(merged).write.parquet(f"{run}/days")
-        self._noted(spark, last, "small-files", _SMALL_FILES).unionByName(small.select("dt", "file")).write.parquet(f"{run}/small-files")
+        replaced = small.where(F.col("dt").isin(changed)).select("dt", "file")
+        self._noted(spark, last, "small-files", _SMALL_FILES).unionByName(replaced).write.parquet(f"{run}/small-files")
         self._finish(spark, number + 1, run)
 
     def _finish(self, spark: SparkSession, number: int, run: str) -> None:

@@ -75,3 +75,23 @@ def test_large_days_are_split(spark, days):
     days.compact(spark, size=400)
     ((_, n_lines, n_bytes, n_files),) = _described(spark, days)
     assert (n_lines, n_bytes, n_files) == (12, 1200, 3)
+
+
+def test_restored_days_hold_what_is_expected(spark, days, monkeypatch):
+    _land(spark, days, DAYS)
+    days.compact(spark)
+    _land(spark, days, {"2017-12-01": ["same", "A"], "2017-12-04": ["1", "1"], "2017-12-05": ["gone"]})
+    rows = [(line, dt) for dt, lines in {**DAYS, "2017-12-01": [" a\r", "a", "same", "new", "new"], "2017-12-04": ["1", "1"]}.items() for line in lines]
+    expected = spark.createDataFrame(rows, "value string, dt string")
+    before = _lines(spark, days)
+    with monkeypatch.context() as broken:
+        broken.setattr(LandedDays, "_finish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            days.restore(spark, expected)
+    assert _lines(spark, days) == before
+    found = sorted(tuple(r) for r in days.restore(spark, expected).collect())
+    assert found == [("2017-12-01", 5, 7, 3, 5), ("2017-12-02", 3, 3, 0, 0), ("2017-12-04", 2, 2, 0, 0)]
+    assert _lines(spark, days) == sorted(rows)
+    assert sorted(tuple(r) for r in days.restore(spark, expected).collect()) == [(dt, n, n, 0, 0) for dt, n, *_ in found]
+    days.compact(spark)
+    assert _lines(spark, days) == sorted(rows)

@@ -11,6 +11,7 @@ ORDERED = {
     "report_daily", "report_hourly", "report_funnel", "report_top_products", "report_top_categories",
     "report_best_product_days", "report_best_category_days", "report_behavior_share", "report_funnel_stages",
     "profile_daily_counts", "profile_hourly_counts", "profile_event_file",
+    "daily_trend_to_now",
 }
 
 
