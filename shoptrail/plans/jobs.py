@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schema
-from shoptrail.operators import baskets, filters, journeys, marts, parse, profile, quality, reports, requests, sampling
+from shoptrail.operators import baskets, buyers, filters, journeys, marts, parse, profile, quality, reports, requests, sampling
 from shoptrail.plans import cleaning, dashboard, reconcile, refresh, storage
 from shoptrail.session import fresh_folder, unique_name
 from shoptrail.sources import csv_files, tables, topic
@@ -477,3 +477,8 @@ def purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the ten products most often bought by the same user on the same day."""
     return baskets.products_bought_together(tables.landed_events(spark, folder))
+
+
+def predict_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each known user is to buy on 2017-12-02, learned from the days before."""
+    return buyers.predict_buyers(tables.landed_events(spark, folder))
