@@ -4,8 +4,8 @@ Fingerprints are indexed by their bytes and the bytes' positions. If two differ
 in at most ``max_bits`` bits, at least ``8 - max_bits`` of their eight bytes are
 the same, which is the count that a pair must reach. So the index has a list for
 each choice of that many positions and the bytes there, and a pair meets in a
-list exactly when its count of shared bytes suffices. The bits of the pairs that
-meet are then compared. Lists hold distinct fingerprints, so copies cost
+list exactly when its count of shared bytes suffices. The shared bytes of the pairs
+that meet are counted, and the bits of those that have enough compared. Lists hold distinct fingerprints, so copies cost
 nothing, and with two free bytes no list has more than 65,536 of them.
 """
 
@@ -71,7 +71,9 @@ def _linked(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
-            near = np.bitwise_count(left ^ reached[-1]) <= max_bits
+            differing = left ^ reached[-1]
+            shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+            near = (shared >= 8 - max_bits) & (np.bitwise_count(differing) <= max_bits)
             one = reached.pop()
             pairs += [(int(one), int(other)) for other in left[near]]
             reached += list(left[near])
@@ -84,8 +86,8 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     masks = [int(np.uint64(2**64 - 1 - sum(255 << 8 * i for i in free)).view(np.int64)) for free in combinations(range(8), max_bits)]
     keys = F.array(*[F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bytes"))
                      for i, m in enumerate(masks)])
-    # Each fingerprint becomes many keys, so a small table is worth spreading before.
-    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    # Each fingerprint becomes many keys, so a small table is worth dealing to all tasks before.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     lists = (spread.select("fingerprint", F.explode(keys).alias("key")).groupBy("key.positions", "key.bytes")
              .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
 
