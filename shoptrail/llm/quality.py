@@ -22,9 +22,12 @@ from pyspark.sql.types import DoubleType
 #: Triples are hashed to this many features.
 FEATURES = 1 << 16
 
-#: Most labelled texts that a fit reads; the sample and its features then stay below 100 MB.
+#: Most labelled texts that a fit reads. The driver gets at most 8 KiB for each.
 SAMPLE = 8192
 
+#: Most features that the texts of a fit hold together. The fit takes about ten bytes for each.
+SAMPLE_FEATURES = 1 << 25
+
 
 class Model(NamedTuple):
     """A text's margin is the sum of its features' ``weights`` over the root of that of their ``squares``, plus ``bias``.
@@ -57,6 +60,21 @@ def features(text: str | None) -> np.ndarray:
     return np.flatnonzero(held).astype(np.uint16)
 
 
+def _packed(row: np.ndarray) -> bytes:
+    """Feature numbers as a list or, where that is shorter, as one bit for each feature."""
+    if len(row) < FEATURES // 16:
+        return row.astype("<u2").tobytes()
+    held = np.zeros(FEATURES, bool)
+    held[row] = True
+    return np.packbits(held).tobytes()
+
+
+def _unpacked(held: bytes) -> np.ndarray:
+    if len(held) < FEATURES // 8:
+        return np.frombuffer(held, "<u2")
+    return np.flatnonzero(np.unpackbits(np.frombuffer(held, np.uint8))).astype(np.uint16)
+
+
 def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """For each feature, the log ratio of its share of the good texts' features to that of the bad ones'."""
 
@@ -113,23 +131,33 @@ def fit_rows(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, rounds
     return model._replace(slope=slope, offset=offset)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, sample_features: int = SAMPLE_FEATURES) -> Model:
     """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, good: boolean) marks.
 
-    At most ``sample`` labelled ids are used, chosen by a hash of the id. NULL
-    ids and labels are left out. The driver gets the sampled texts' features.
+    At most ``sample`` rows are used, chosen by a hash of the id, and of these, in
+    random order, as many as hold ``sample_features`` features. NULL ids and labels
+    are left out. The driver gets the sampled texts' features.
     """
     chosen = labels.where("doc_id is not null and good is not null").select("doc_id", "good").orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(t.as_py()).astype("<u2").tobytes() for t in batch.column(2)]
+            rows = [_packed(features(t.as_py())) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())], ["doc_id", "good", "held"])
 
     held = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "text")
-    found = held.mapInArrow(run, "doc_id long, good boolean, held binary").toPandas().sort_values(["doc_id", "held"])
+    rows = held.mapInArrow(run, "doc_id long, good boolean, held binary")
+    # An id may stand in many rows.
+    found = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "held", "good").limit(sample).toPandas().sort_values(["doc_id", "held"])
     found = found.sample(frac=1.0, random_state=1)  # ids may follow an order that the calibration must not
-    return fit_rows([np.frombuffer(h, "<u2") for h in found["held"]], found["good"].to_numpy(bool))
+    texts, total = [], 0
+    for packed in found["held"]:
+        text = _unpacked(packed)
+        total += len(text)
+        if total > sample_features:
+            break
+        texts.append(text)
+    return fit_rows(texts, found["good"].to_numpy(bool)[:len(texts)])
 
 
 def quality_score(text: Column, model: Model) -> Column:
