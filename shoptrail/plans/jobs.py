@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schema
-from shoptrail.operators import baskets, buyers, filters, journeys, marts, parse, profile, quality, reports, requests, sampling
+from shoptrail.operators import (baskets, buyers, filters, journeys, marts, parse, profile, quality, recommendations, reports, requests,
+                                 sampling)
 from shoptrail.plans import cleaning, dashboard, reconcile, refresh, storage
 from shoptrail.session import fresh_folder, unique_name
 from shoptrail.sources import csv_files, tables, topic
@@ -482,3 +483,8 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 def predict_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each known user is to buy on 2017-12-02, learned from the days before."""
     return buyers.predict_buyers(tables.landed_events(spark, folder))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each user known before 2017-12-02 that they are likely to want next."""
+    return recommendations.recommend_products(tables.landed_events(spark, folder))
