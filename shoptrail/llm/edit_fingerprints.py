@@ -5,10 +5,16 @@ count, and hashed. The hashes fall into ``SLOTS`` parts of equal size. In each
 part the two least are taken, put back into the order they have in the text, and
 hashed together (order MinHash). Moving text about changes such pairs although
 the set of words is the same.
+
+Text without white space, such as Chinese or minified code, has no words to tell an
+edit from the rest. So longer runs are cut into short pieces that end at certain bytes:
+an edit changes the piece it is in, and those after it stay as they were.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -20,10 +26,21 @@ from shoptrail.llm.words import hashed, mixed, spaced_words
 #: A power of two; each slot is four hexadecimal digits of the fingerprint, 0000 if no hash falls there.
 SLOTS = 64
 
+LONGEST_WORD = 32
+
+# A quarter of all bytes end a piece, and 16 bytes without one of them are a piece too.
+_ENDS = re.escape(bytes(range(3, 256, 4)))
+_PIECE = re.compile(b"[^%b]{0,15}[%b]|[^%b]{1,16}" % (_ENDS, _ENDS, _ENDS))
+
 _END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _pieces(text: str | None) -> list[bytes]:
+    """The words of a text, those of over ``LONGEST_WORD`` bytes in pieces."""
+    return [piece for word in spaced_words(text) for piece in (_PIECE.findall(word) if len(word) > LONGEST_WORD else (word,))]
+
+
 def _numbered(pairs: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Hash each pair with the number of equal ones before it in its text."""
     own = pairs ^ mixed(doc.astype(np.uint64) + _STEP)
@@ -57,7 +74,7 @@ def _signatures(counts: np.ndarray, words: np.ndarray) -> list[str]:
 
 @F.pandas_udf(StringType())
 def _fingerprint(texts: pd.Series) -> pd.Series:
-    return pd.Series([s for counts, words in hashed(texts, spaced_words)
+    return pd.Series([s for counts, words in hashed(texts, _pieces)
                       for s in _signatures(counts, words)], dtype=object)
 
 

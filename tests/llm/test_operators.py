@@ -252,6 +252,18 @@ def test_edit_fingerprints_tell_order(spark):
     assert same == empty == 1.0 > edited > turned
 
 
+def test_edit_fingerprints_of_texts_without_white_space(spark):
+    rng = random.Random(5)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(3000))  # made-up text
+    code = "".join(rng.choice("abcdefgxyz(){};=.,0123") for _ in range(6000))
+    pairs = [(t, e) for t in (chinese, code) for e in (t[:1000] + "\u4e00" + t[1000:], t[:500] + t[501:], t[::-1], t)]
+    pairs += [("a" * 5000, "a" * 4999), ("a" * 33, "a" * 33)]
+    docs = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    alike = edit_fingerprints.likeness(*[edit_fingerprints.edit_fingerprint(F.col(c)) for c in "ab"])
+    got = [r.x for r in docs.select("i", alike.alias("x")).orderBy("i").collect()]
+    assert all(got[i] > 0.9 for i in (0, 1, 4, 5, 8)) and got[2] < 0.1 and got[6] < 0.1 and got[3] == got[7] == got[9] == 1.0
+
+
 def test_suffix_arrays_and_common_prefixes():
     rng = random.Random(3)
     for k in range(150):
