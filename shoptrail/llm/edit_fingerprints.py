@@ -14,6 +14,7 @@ an edit changes the piece it is in, and those after it stay as they were.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -72,10 +73,14 @@ def _signatures(counts: np.ndarray, words: np.ndarray) -> list[str]:
     return [row.astype(">u2").tobytes().hex() for row in table]
 
 
+def fingerprints(texts: Iterable[str | None]) -> list[str]:
+    """The fingerprints of texts, for code that already runs in a task."""
+    return [s for counts, words in hashed(texts, _pieces) for s in _signatures(counts, words)]
+
+
 @F.pandas_udf(StringType())
 def _fingerprint(texts: pd.Series) -> pd.Series:
-    return pd.Series([s for counts, words in hashed(texts, _pieces)
-                      for s in _signatures(counts, words)], dtype=object)
+    return pd.Series(fingerprints(texts), dtype=object)
 
 
 @F.pandas_udf(DoubleType())
