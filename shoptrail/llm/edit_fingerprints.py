@@ -83,12 +83,16 @@ def _fingerprint(texts: pd.Series) -> pd.Series:
     return pd.Series(fingerprints(texts), dtype=object)
 
 
+def likenesses(left: Iterable[str], right: Iterable[str]) -> np.ndarray:
+    """How alike the fingerprints of each pair are, for code that already runs in a task."""
+    a, b = (np.frombuffer(bytes.fromhex("".join(side)), np.uint16).reshape(-1, SLOTS) for side in (left, right))
+    used = ((a != 0) | (b != 0)).sum(axis=1)
+    return np.where(used == 0, 1.0, ((a == b) & (a != 0)).sum(axis=1) / np.maximum(used, 1))
+
+
 @F.pandas_udf(DoubleType())
 def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    read = lambda column: np.frombuffer(bytes.fromhex("".join(column)), np.uint16).reshape(-1, SLOTS)
-    a, b = read(left), read(right)
-    used = ((a != 0) | (b != 0)).sum(axis=1)
-    return pd.Series(np.where(used == 0, 1.0, ((a == b) & (a != 0)).sum(axis=1) / np.maximum(used, 1)))
+    return pd.Series(likenesses(left, right))
 
 
 def edit_fingerprint(text: Column) -> Column:
