@@ -32,6 +32,15 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
+def _computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with a column that is computed once per row, however many filters and columns use it.
+
+    Spark moves filters below a plain column and repeats its expression there at every
+    use, which makes parsing many times slower; it does not move them below ``explode``.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def drop_blank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Drop empty lines and lines made only of space, tab, LF, VT, FF and CR.
 
@@ -44,10 +53,10 @@ def drop_blank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def csv_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns, ``n_fields`` and the first five CSV fields of each line (missing fields NULL).
 
-    The line is tokenized once, in its own projection, and only the five
-    fields used are unquoted, so everything stays in generated code.
+    The line is tokenized once, and only the five fields used are unquoted, so
+    everything stays in generated code.
     """
-    tokens = lines.select(*keep, csv_tokens(line_col).alias("_tokens"))
+    tokens = _computed(lines.select(*keep, F.col(line_col).alias("_line")), "_tokens", csv_tokens("_line"))
     t = F.col("_tokens")
     return tokens.select(
         *keep,
@@ -80,16 +89,6 @@ def drop_malformed_rows(records: DataFrame) -> DataFrame:
     return records.where(well_formed())
 
 
-def _routing_columns(line: Column) -> tuple[Column, Column]:
-    """(dt, reason) of the landing router for a line."""
-    fields = split_fields(line)
-    ts = int64_or_null(strip_control(F.get(fields, 4)))
-    dt = epoch_day_text(ts)
-    enough = F.size(fields) >= 5
-    reason = F.when(~enough, F.lit(TOO_FEW_FIELDS)).when(dt.isNull(), F.lit(BAD_TIMESTAMP))
-    return F.when(enough, dt), reason
-
-
 def route_by_event_date(records: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach the event date and, for undatable lines, the reason; the line is kept unchanged.
 
@@ -99,8 +98,12 @@ def route_by_event_date(records: DataFrame, line_col: str = "line", keep: tuple[
     (``too_few_fields``) or the field is not an integer or not an instant in years
     0001-9999 (``bad_timestamp``).
     """
-    dt, reason = _routing_columns(F.col(line_col))
-    return records.select(*keep, F.col(line_col).alias("value"), dt.alias("dt"), reason.alias("reason"))
+    lines = records.select(*keep, F.col(line_col).alias("value"))
+    split = _computed(lines, "_fields", split_fields("value"))
+    dated = _computed(split, "_ts", int64_or_null(strip_control(F.get("_fields", F.lit(4)))))
+    enough, dt = F.size("_fields") >= 5, epoch_day_text("_ts")
+    reason = F.when(~enough, F.lit(TOO_FEW_FIELDS)).when(dt.isNull(), F.lit(BAD_TIMESTAMP))
+    return dated.select(*keep, "value", F.when(enough, dt).alias("dt"), reason.alias("reason"))
 
 
 def derive_event_date(records: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -125,10 +128,11 @@ def parse_event_lines(records: DataFrame, on_error: str = "drop", line_col: str
     """
     if on_error not in ("drop", "fail"):
         raise ValueError(f"on_error must be 'drop' or 'fail', got {on_error!r}")
-    fields = split_fields(F.col(line_col))
-    stripped = [strip_control(F.get(fields, i)) for i in range(5)]
-    user_id, product_id, category_id, ts = (int64_or_null(stripped[i]) for i in (0, 1, 2, 4))
-    enough = F.size(fields) >= 5
+    split = _computed(records.select(*keep, F.col(line_col).alias("_line")), "_fields", split_fields("_line"))
+    stripped = [strip_control(F.get("_fields", F.lit(i))) for i in range(5)]
+    numbers = _computed(split, "_numbers", F.array(*[int64_or_null(stripped[i]) for i in (0, 1, 2, 4)]))
+    user_id, product_id, category_id, ts = (F.get("_numbers", F.lit(i)) for i in range(4))
+    enough = F.size("_fields") >= 5
     bad = user_id.isNull() | product_id.isNull() | category_id.isNull() | ts.isNull()
     if on_error == "drop":
         keep_row = enough & ~bad
@@ -136,10 +140,10 @@ def parse_event_lines(records: DataFrame, on_error: str = "drop", line_col: str
         # CASE evaluates in order, so short lines are dropped before the check can fail.
         keep_row = (
             F.when(~enough, F.lit(False))
-            .when(bad, F.raise_error(F.concat(F.lit("unparseable event line: "), F.col(line_col))).cast("boolean"))
+            .when(bad, F.raise_error(F.concat(F.lit("unparseable event line: "), F.col("_line"))).cast("boolean"))
             .otherwise(F.lit(True))
         )
-    return records.where(keep_row).select(
+    return numbers.where(keep_row).select(
         *keep,
         user_id.alias("user_id"),
         product_id.alias("product_id"),

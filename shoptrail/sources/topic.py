@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from shoptrail import schema
 
 TOPIC = "user-behavior"
+#: Names of the tables that hold stored records.
+TABLES = "topic_records*.parquet"
 
 # Producer settings: acknowledgement by the partition leader only, 5 ms linger
 # for batching, snappy compression.
@@ -81,11 +83,23 @@ def _start_offsets(spark: SparkSession, records: DataFrame, checkpoint: str) ->
     return spark.read.schema(kept_as).parquet(saved)
 
 
+def _stored_now(spark: SparkSession, path: str, file_glob: str) -> DataFrame:
+    """The records stored so far; none while no file matches."""
+    try:
+        return spark.read.schema(schema.TOPIC_RECORD).option("pathGlobFilter", file_glob).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema.TOPIC_RECORD)
+
+
 def subscribe_records(spark: SparkSession, folder: str, start: str = "earliest", checkpoint: str | None = None,
-                      file_glob: str = "topic_records*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                      file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream stored topic records with the Kafka projection.
 
-    Files matching ``file_glob`` in ``folder`` are picked up as they appear.
+    By default these are the tables ``topic_records*.parquet`` in ``folder``, each a file
+    or a folder of files; with ``file_glob``, the files in ``folder`` of such names. New
+    files are picked up as they appear.
     With ``start='latest'`` only records are read that were not in the topic yet
     when the query first started. The offsets at which it started are kept beside
     ``checkpoint``, so a restart goes on and also reads what came while it was stopped.
@@ -94,14 +108,15 @@ def subscribe_records(spark: SparkSession, folder: str, start: str = "earliest",
         raise ValueError("start must be 'earliest' or 'latest'")
     if start == "latest" and checkpoint is None:
         raise ValueError("start='latest' needs the query's checkpoint folder")
-    stored = lambda reader: reader.schema(schema.TOPIC_RECORD).option("pathGlobFilter", file_glob)
-    reader = stored(spark.readStream)
+    spark.read.schema(schema.TOPIC_RECORD).parquet(folder)  # raises if there is no such folder, as a pattern may match nothing
+    path, names = (folder, file_glob) if file_glob else (f"{folder.rstrip('/')}/{TABLES}", "*")
+    reader = spark.readStream.schema(schema.TOPIC_RECORD).option("pathGlobFilter", names)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.parquet(folder).select(
+    records = reader.parquet(path).select(
         "topic_partition", "record_offset", F.col("line").alias("value"), "arrival_ts")
     if start == "latest":
-        starts = _start_offsets(spark, stored(spark.read).parquet(folder), checkpoint)
+        starts = _start_offsets(spark, _stored_now(spark, path, names), checkpoint)
         # One row for each topic partition; partitions added later have none and are read from their beginning.
         records = records.join(F.broadcast(starts), "topic_partition", "left").where(
             F.col("record_offset") >= F.coalesce("first_offset", F.lit(0))).select(*RECORD_COLUMNS)

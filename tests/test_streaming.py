@@ -308,6 +308,14 @@ def test_latest_goes_on_from_where_the_topic_ended(spark):
     assert read() == [2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("job", ["land_by_event_date"])
+def test_topic_stored_as_a_folder_of_files(spark, sf0001, job):
+    folder = fresh_folder(spark, "test-topic")
+    spark.read.parquet(f"{sf0001}/topic_records.parquet").repartition(3).write.parquet(f"{folder}/topic_records.parquet")
+    rows = lambda tables: sorted(map(repr, getattr(jobs, job)(spark, tables).collect()))
+    assert rows(folder) == rows(sf0001) != []
+
+
 def test_judge_of_the_estimate(spark, sf001):
     rows = jobs.approx_cumulative_uv_oracle(spark, sf001).orderBy("window_end").collect()
     exact = {r.window_end: r.uv_total for r in jobs.stream_cumulative_uv(spark, sf001).collect()}
