@@ -308,7 +308,7 @@ def test_latest_goes_on_from_where_the_topic_ended(spark):
     assert read() == [2, 3, 4, 5]
 
 
-@pytest.mark.parametrize("job", ["land_by_event_date", "land_topic_by_event_date", "scan_partitioned_text", "stream_abandoned_carts"])
+@pytest.mark.parametrize("job", ["land_by_event_date", "land_topic_by_event_date", "scan_partitioned_text", "stream_abandoned_carts", "topic_subscribe", "stream_total_pv"])
 def test_topic_stored_as_a_folder_of_files(spark, sf0001, job):
     folder = fresh_folder(spark, "test-topic")
     spark.read.parquet(f"{sf0001}/topic_records.parquet").repartition(3).write.parquet(f"{folder}/topic_records.parquet")
