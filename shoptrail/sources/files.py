@@ -25,6 +25,8 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 FINISHED_NAMES = "{*[!p],*[!m]p,*[!t]mp,*[!.]tmp,p,mp,tmp}"
 #: Bytes of a file that one row of work covers.
 RANGE_BYTES = 64 << 20
+#: Bytes of live-log segments that one micro-batch takes.
+BATCH_BYTES = 16 << 30
 _READ_BYTES = 4 << 20
 
 
@@ -90,7 +92,7 @@ def _lines(files: DataFrame, range_bytes: int) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str, streaming: bool, max_files_per_trigger: int | None,
-           glob: str | None) -> DataFrame:
+           glob: str | None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Path and length of each file; the content is not read."""
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("binaryFile").schema(FILE_SCHEMA)
@@ -98,6 +100,8 @@ def _files(spark: SparkSession, folder: str, streaming: bool, max_files_per_trig
         reader = reader.option("pathGlobFilter", glob)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif streaming and max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(folder).select("path", "length")
 
 
@@ -121,13 +125,15 @@ def spool_lines(spark: SparkSession, folder: str, streaming: bool = True,
 
 
 def live_log_lines(spark: SparkSession, folder: str, streaming: bool = True,
-                   max_files_per_trigger: int | None = 1, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Lines of rolled live-log segments, one segment per micro-batch by default: (value).
+                   max_files_per_trigger: int | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Lines of rolled live-log segments: (value).
 
-    Segments are taken in arrival order and the checkpoint records the last
-    committed one, so a restart resumes after it.
+    Segments are taken in arrival order, by default as many in a micro-batch as
+    ``BATCH_BYTES`` hold, so that catching up on many small ones takes few
+    micro-batches. The checkpoint records the last committed segment, and a
+    restart resumes after it.
     """
-    files = _files(spark, folder, streaming, max_files_per_trigger, f"*{LIVE_LOG_MARK}*")
+    files = _files(spark, folder, streaming, max_files_per_trigger, f"*{LIVE_LOG_MARK}*", BATCH_BYTES)
     return _lines(files, range_bytes).select(F.col("line").alias("value"))
 
 

@@ -42,3 +42,21 @@ def test_stream_reads_new_files_only_after_a_restart(spark, scratch):
     rows = spark.read.parquet(f"{scratch}/rows").collect()
     assert sorted((r.filename, r.value) for r in rows) == sorted(
         (name, line) for name in ("a.csv", "b.csv") for line in [f"﻿{name}", ""] + ["x"] * 100)
+
+
+@pytest.mark.parametrize("merged", [True])
+def test_waiting_log_segments_share_a_micro_batch(spark, scratch, merged):
+    from shoptrail.streaming import ingest
+
+    drop = f"{scratch}/drop"
+    os.mkdir(drop)
+    for start in (0, 6):
+        for i in range(start, start + 6):
+            with open(f"{drop}/user_behavior.log.{i}", "w") as out:
+                out.write(f"{i}\n\n")
+        lines = files.live_log_lines(spark, drop)
+        if merged:
+            lines = files.union_history_and_live(files.spool_lines(spark, drop), lines)
+        ingest.stream_to_files(lines, f"{scratch}/rows", f"{scratch}/checkpoint")
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/rows").collect()) == sorted([str(i) for i in range(12)] + [""] * 12)
+    assert sorted(name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()) == ["0", "1"]
