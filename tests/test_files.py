@@ -44,7 +44,7 @@ def test_stream_reads_new_files_only_after_a_restart(spark, scratch):
         (name, line) for name in ("a.csv", "b.csv") for line in [f"﻿{name}", ""] + ["x"] * 100)
 
 
-@pytest.mark.parametrize("merged", [True])
+@pytest.mark.parametrize("merged", [True, False])
 def test_waiting_log_segments_share_a_micro_batch(spark, scratch, merged):
     from shoptrail.streaming import ingest
 
