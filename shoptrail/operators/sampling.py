@@ -153,8 +153,8 @@ def draw_sample(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED, ts
     * usual: all rows below the low bound are taken, and the band between the
       bounds is ranked to fill the rest of the quota;
     * too many below the low bound: those candidates are ranked;
-    * too few candidates: the hour's full rows are ranked (this branch reads the
-      input again, and adaptive execution skips it when no hour needs it).
+    * too few candidates: the hour's full rows are ranked. This reads the input
+      again, so it is only planned if an hour needs it.
     """
     cols = rows.columns
     limits = _thresholds(quotas)
@@ -176,15 +176,15 @@ def draw_sample(rows: DataFrame, quotas: DataFrame, seed: int = DEFAULT_SEED, ts
         F.when(F.col("_below_hi") < F.col("_k"), F.lit("full"))
         .when(F.col("_accepted") > F.col("_k"), F.lit("over"))
         .otherwise(F.lit("usual")),
-    )
+    ).checkpoint(eager=True)
     routed = candidates.drop("_k").join(F.broadcast(plan), "hour_start")
     usual = F.col("_path") == "usual"
     taken = routed.where(usual & (F.col("_u") < F.col("_lo")))
     ranked_candidates = routed.where(
         (usual & (F.col("_u") >= F.col("_lo"))) | ((F.col("_path") == "over") & (F.col("_u") < F.col("_lo"))))
-    full_hours = F.broadcast(plan.where(F.col("_path") == "full"))
-    ranked_full = keyed.drop("_k").join(full_hours, "hour_start")
-    pool = ranked_candidates.unionByName(ranked_full)
+    pool, full_hours = ranked_candidates, plan.where(F.col("_path") == "full")
+    if not full_hours.isEmpty():
+        pool = pool.unionByName(keyed.drop("_k").join(F.broadcast(full_hours), "hour_start"))
     need = F.when(usual, F.col("_k") - F.col("_accepted")).otherwise(F.col("_k"))
     order = Window.partitionBy("hour_start").orderBy("_u", *cols, "_copy")
     chosen = pool.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= need)
