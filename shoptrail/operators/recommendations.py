@@ -13,7 +13,7 @@ where people come back to what they looked at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail import schema
@@ -23,6 +23,8 @@ from shoptrail.session import fresh_folder
 
 #: Users added to a group's size, so that a handful of like-minded users proves little.
 DAMPING = 10
+#: Members of a group, about, that are given its favourites together.
+MEMBERS_PER_PART = 10_000
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -43,31 +45,61 @@ def _memberships(history: DataFrame, audience: DataFrame, hashes: int) -> DataFr
     """``user_id, group, groups``: the groups of each user, named for the product their users share, and their number."""
     least = [F.min_by("product_id", F.xxhash64("product_id", F.lit(i))) for i in range(hashes)]
     widest = F.max_by("product_id", F.struct("users", "product_id"))
-    users = history.join(audience, "product_id").groupBy("user_id").agg(F.array_distinct(F.array(widest, *least)).alias("keys"))
+    # Rows are far smaller than half-made groups, so they are brought together by user first.
+    by_user = history.join(audience, "product_id").select("user_id", "product_id", "users").repartition("user_id")
+    users = by_user.groupBy("user_id").agg(F.array_distinct(F.array(widest, *least)).alias("keys"))
     return users.select("user_id", F.explode("keys").alias("group"), F.size("keys").alias("groups"))
 
 
-def _favourites(history: DataFrame, members: DataFrame, length: int) -> DataFrame:
-    """``group, product_id, share, one``: what most users of each group had; ``one`` is the share that one user makes."""
+def _meeting(members: DataFrame) -> DataFrame:
+    """``members`` of groups with other users in them, with ``others``: their number and ``DAMPING``."""
     sizes = members.groupBy("group").agg((F.count("*") - 1 + DAMPING).alias("others")).where(F.col("others") > DAMPING)
-    had = members.join(history, "user_id").groupBy("group", "product_id").agg(F.count("*").alias("n"))
+    return members.join(sizes, "group")
+
+
+def _favourites(history: DataFrame, meeting: DataFrame, length: int) -> DataFrame:
+    """``group, others, products``: what most users of each group had, as a list of ``product_id, n``."""
+    had = meeting.join(history, "user_id").groupBy("group", "others", "product_id").agg(F.count("*").alias("n"))
     order = Window.partitionBy("group").orderBy(F.desc("n"), "product_id")
     most = had.withColumn("place", F.row_number().over(order)).where(F.col("place") <= length)
-    return most.join(sizes, "group").select("group", "product_id", (F.col("n") / F.col("others")).alias("share"), (1 / F.col("others")).alias("one"))
+    return most.groupBy("group", "others").agg(F.collect_list(F.struct("product_id", "n")).alias("products"))
+
+
+def dealt_members(meeting: DataFrame, members_per_part: int) -> DataFrame:
+    """``meeting`` with the ``part`` of its group that each member belongs to.
+
+    Half of all users can be in one group, so no task should serve all of its members.
+    """
+    return meeting.withColumn("part", F.pmod(F.xxhash64("user_id"), _parts(members_per_part)))
+
+
+def _parts(members_per_part: int) -> Column:
+    return F.ceil(F.col("others") / members_per_part)
+
+
+def offers(meeting: DataFrame, favourites: DataFrame, members_per_part: int = MEMBERS_PER_PART) -> DataFrame:
+    """``user_id, groups, others, products``: the favourites of each group of a user."""
+    last = _parts(members_per_part) - 1
+    copies = favourites.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+    dealt = dealt_members(meeting, members_per_part).drop("others")
+    return dealt.join(copies, ["group", "part"]).select("user_id", "groups", "others", "products")
 
 
-def _widely_known(scored: DataFrame, picked: DataFrame, audience: DataFrame, k: int) -> DataFrame:
+def _widely_known(history: DataFrame, picked: DataFrame, audience: DataFrame, k: int) -> DataFrame:
     """The most widely known products for users with fewer than ``k`` picks, ranked after these.
 
-    A user's first ``k + n`` such products hold enough new ones if ``n`` are ruled out.
+    A user's first ``k + n`` such products hold enough new ones if ``n`` are ruled out:
+    the picks and what the user has bought.
     """
-    short = picked.groupBy("user_id").agg(F.count("product_id").alias("picks")).where(F.col("picks") < k).join(
-        scored.groupBy("user_id").agg(F.count("*").alias("ruled_out")), "user_id").withColumn("looked_at", F.col("ruled_out") + k)
-    longest = short.agg(F.max("looked_at")).first()[0] or 0
+    short = picked.groupBy("user_id").agg(F.count("product_id").alias("picks")).where(F.col("picks") < k)
+    ruled_out = _stored(picked.where(F.col("product_id").isNotNull()).select("user_id", "product_id").unionByName(
+        history.where("bought").select("user_id", "product_id")).join(short, "user_id"), "ruled-out-products")
+    looked_at = ruled_out.groupBy("user_id", "picks").agg((F.count("*") + k).alias("looked_at"))
+    longest = looked_at.agg(F.max("looked_at")).first()[0] or 0
     by_audience = Window.orderBy(F.desc("users"), "product_id")
     known = audience.orderBy(F.desc("users"), "product_id").limit(longest).select("product_id", F.row_number().over(by_audience).alias("place"))
-    offers = short.select("user_id", "picks", F.explode(F.sequence(F.lit(1), F.col("looked_at").cast("int"))).alias("place")).join(known, "place")
-    new = offers.join(scored.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
+    places = looked_at.select("user_id", "picks", F.explode(F.sequence(F.lit(1), F.col("looked_at").cast("int"))).alias("place")).join(known, "place")
+    new = places.join(ruled_out.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
     rank = F.col("picks") + F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     return new.select("user_id", rank.cast("int").alias("product_rank"), "product_id").where(F.col("product_rank") <= k)
 
@@ -84,16 +116,18 @@ def recommend_products(ev: DataFrame, day: str = "2017-12-02", k: int = schema.T
     audience = history.groupBy("product_id").agg(F.count("*").alias("users"))
     members = _stored(_memberships(history, audience, require_positive(hashes, "hashes")), "taste-groups")
 
-    found = members.join(_favourites(history, members, 3 * k), "group").select(
-        "user_id", "product_id", (F.col("share") / F.col("groups")).alias("share"), (F.col("one") / F.col("groups")).alias("one"),
-        F.lit(0).alias("own"), F.lit(False).alias("bought"))
-    own = history.select("user_id", "product_id", F.lit(0.0).alias("share"), F.lit(0.0).alias("one"), F.lit(1).alias("own"), "bought")
+    meeting = _meeting(members)
+    found = offers(meeting, _favourites(history, meeting, 3 * k))
+    own = history.select("user_id", F.array(F.struct("product_id", F.lit(0).cast("bigint").alias("n"))).alias("products"), "bought")
+    # All about a user is brought together once, for the scores and for their order.
+    known = found.unionByName(own, allowMissingColumns=True).repartition("user_id").select("*", F.inline("products"))
     # The user's own part in a group's figures tells nothing about others.
-    score = F.sum("share") + F.max("own") * (F.lit(float(return_weight)) - F.sum("one"))
-    scored = _stored(found.unionByName(own).groupBy("user_id", "product_id").agg(
-        F.round(score, 9).alias("score"), F.bool_or("bought").alias("bought")), "scored-products")
+    total = lambda n: F.coalesce(F.sum(n / F.col("others") / F.col("groups")), F.lit(0.0))
+    own_part = F.when(F.count("bought") > 0, F.lit(float(return_weight)) - total(F.lit(1))).otherwise(0.0)
+    scored = known.groupBy("user_id", "product_id").agg(
+        F.round(total(F.col("n")) + own_part, 9).alias("score"), F.coalesce(F.bool_or("bought"), F.lit(False)).alias("bought"))
 
     order = Window.partitionBy("user_id").orderBy("bought", F.desc("score"), "product_id")
     best = _stored(scored.withColumn("product_rank", F.row_number().over(order)).where(F.col("product_rank") <= k).select(
         "user_id", "product_rank", F.when(~F.col("bought"), F.col("product_id")).alias("product_id")), "best-products")
-    return best.where(F.col("product_id").isNotNull()).unionByName(_widely_known(scored, best, audience, k))
+    return best.where(F.col("product_id").isNotNull()).unionByName(_widely_known(history, best, audience, k))

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoptrail import schema
-from shoptrail.operators.recommendations import histories, recommend_products
+from shoptrail.operators.recommendations import dealt_members, histories, offers, recommend_products
 from shoptrail.sources import tables
 
 DAY = 1512172800  # 2017-12-02
@@ -61,3 +61,12 @@ def test_hits_and_separate_groups(spark, sf001):
     assert len(rows) == 20 * len(users) and not bought & set(rows)
     assert sum((u < 0) != (p < 0) for u, p in rows) < 0.05 * len(rows)
     assert sum(r in judged for r in rows) >= 0.9 * sum((u, p) in judged for u in users for p in best_known)
+
+
+def test_a_large_group_is_dealt_over_parts(spark):
+    """Everyone is in one group: no part of the join holds all of its members, and none of them is lost."""
+    members = spark.range(1000).select(F.col("id").alias("user_id"), F.lit(5).alias("group"), F.lit(1).alias("groups"), F.lit(1009).alias("others"))
+    liked = spark.createDataFrame([(5, 1009, [(7, 900), (8, 30)])], "group int, others int, products array<struct<product_id: long, n: long>>")
+    assert sorted(r.user_id for r in offers(members, liked, members_per_part=100).collect()) == list(range(1000))
+    parts = Counter(r.part for r in dealt_members(members, 100).collect())
+    assert len(parts) == 11 and max(parts.values()) < 200
