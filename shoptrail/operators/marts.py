@@ -86,17 +86,27 @@ def hourly_from_activity(hour_activity: DataFrame) -> DataFrame:
     )
 
 
+def day_totals(activity: DataFrame) -> DataFrame:
+    """One row per day with the figures of both ``daily_stats`` and ``funnel_stats``, from ``day_user_activity`` rows."""
+    return activity.groupBy("dt").agg(*_daily_counts(), *_funnel_counts())
+
+
+def _daily_counts():
+    return [
+        F.sum("n").alias("pv"),
+        F.count("user_id").alias("uv"),
+        *[F.sum(f"n_{b}").alias(f"{b}_count") for b in schema.BEHAVIORS],
+    ]
+
+
 def daily_from_activity(activity: DataFrame) -> DataFrame:
     """``daily_stats`` from ``day_user_activity`` rows."""
-    return (
-        activity.groupBy("dt")
-        .agg(
-            F.sum("n").alias("pv"),
-            F.count("user_id").alias("uv"),
-            *[F.sum(f"n_{b}").alias(f"{b}_count") for b in schema.BEHAVIORS],
-        )
-        .select(*DAILY_COLUMNS)
-    )
+    return daily_from_totals(activity.groupBy("dt").agg(*_daily_counts()))
+
+
+def daily_from_totals(totals: DataFrame) -> DataFrame:
+    """``daily_stats`` from ``day_totals`` rows."""
+    return totals.select(*DAILY_COLUMNS)
 
 
 def daily_stats(ev: DataFrame) -> DataFrame:
@@ -113,8 +123,9 @@ def _funnel_counts():
     ]
 
 
-def _with_rates(df: DataFrame) -> DataFrame:
-    return df.select(
+def funnel_from_totals(totals: DataFrame) -> DataFrame:
+    """``funnel_stats`` from ``day_totals`` rows."""
+    return totals.select(
         "dt", "pv_uv", "cart_uv", "buy_uv",
         half_up_ratio("cart_uv", "pv_uv", 4).alias("pv_to_cart_rate"),
         half_up_ratio("buy_uv", "cart_uv", 4).alias("cart_to_buy_rate"),
@@ -123,7 +134,7 @@ def _with_rates(df: DataFrame) -> DataFrame:
 
 def funnel_from_activity(activity: DataFrame) -> DataFrame:
     """``funnel_stats`` from ``day_user_activity`` rows."""
-    return _with_rates(activity.groupBy("dt").agg(*_funnel_counts()))
+    return funnel_from_totals(activity.groupBy("dt").agg(*_funnel_counts()))
 
 
 def funnel_stats(ev: DataFrame) -> DataFrame:
@@ -206,7 +217,7 @@ def day_funnel_stats(ev: DataFrame, day: str = schema.DEFAULT_DAY) -> DataFrame:
 
 def day_funnel_from_activity(activity: DataFrame, day: str) -> DataFrame:
     """``day_funnel_stats`` from the ``day_user_activity`` rows of the day."""
-    return _with_rates(activity.agg(*_funnel_counts()).withColumn("dt", F.lit(day)))
+    return funnel_from_totals(activity.agg(*_funnel_counts()).withColumn("dt", F.lit(day)))
 
 
 def day_hourly_stats(ev: DataFrame, day: str = schema.DEFAULT_DAY) -> DataFrame:

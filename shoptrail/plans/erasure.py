@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,15 @@ def _note(spark: SparkSession, log: str, step: str, folder: str) -> None:
 
 def _prepare(spark: SparkSession, events_table: str, folder: str, users: DataFrame) -> bool:
     """Store in ``folder`` the report and the rows that stay of each affected day; false if there are none."""
-    ev = spark.table(events_table)
-    forget = users.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    forget = users.where(F.col("user_id").isNotNull()).select("user_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        forget.count()  # Once its size is known, Spark needs no shuffle of all events to join a short list.
+        return _store_kept(spark, spark.table(events_table), folder, forget)
+    finally:
+        forget.unpersist()
+
+
+def _store_kept(spark: SparkSession, ev: DataFrame, folder: str, forget: DataFrame) -> bool:
     per_user = ev.join(forget, "user_id", "left_semi").groupBy("dt", "user_id").agg(F.count("*").alias("n"))
     lost = spark.createDataFrame(  # one row for each day
         per_user.groupBy("dt").agg(F.sum("n").alias("erased_rows"), F.count("*").alias("erased_users")).collect(),

@@ -77,11 +77,11 @@ def refresh_all(spark: SparkSession, events_table: str, wh: Warehouse, k: int =
     storage.recover_partitions(spark, events_table)
     ev = spark.table(events_table)
     hours = marts.day_hour_user_activity(ev).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = marts.day_totals(marts.day_activity_from_hours(hours)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        activity = marts.day_activity_from_hours(hours)
         results = {
-            "daily_stats": marts.daily_from_activity(activity),
-            "funnel_stats": marts.funnel_from_activity(activity),
+            "daily_stats": marts.daily_from_totals(totals),
+            "funnel_stats": marts.funnel_from_totals(totals),
             "hourly_stats": marts.hourly_from_activity(hours),
             "top_products": marts.top_products(ev, k),
             "top_categories": marts.top_categories(ev, k),
@@ -89,6 +89,7 @@ def refresh_all(spark: SparkSession, events_table: str, wh: Warehouse, k: int =
         for mart, df in results.items():
             storage.overwrite_table(spark, _one_writer_per_day(df), wh.table(mart), wh.location(mart))
     finally:
+        totals.unpersist()
         hours.unpersist()
     return _summary(spark, wh)
 
@@ -162,11 +163,11 @@ def replace_days(spark: SparkSession, events_table: str, wh: Warehouse, days: li
     storage.recover_partitions(spark, events_table)
     ev = spark.table(events_table).where(F.col("dt").isin(*days))
     hours = marts.day_hour_user_activity(ev).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = marts.day_totals(marts.day_activity_from_hours(hours)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        activity = marts.day_activity_from_hours(hours)
         results = {
-            "daily_stats": marts.daily_from_activity(activity),
-            "funnel_stats": marts.funnel_from_activity(activity),
+            "daily_stats": marts.daily_from_totals(totals),
+            "funnel_stats": marts.funnel_from_totals(totals),
             "hourly_stats": marts.hourly_from_activity(hours),
             "top_products": marts.top_products(ev, k),
             "top_categories": marts.top_categories(ev, k),
@@ -182,6 +183,7 @@ def replace_days(spark: SparkSession, events_table: str, wh: Warehouse, days: li
             finally:
                 written.unpersist()
     finally:
+        totals.unpersist()
         hours.unpersist()
     counts = [
         spark.table(wh.table(m)).where(F.col("dt").isin(*days)).groupBy("dt").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -141,3 +141,6 @@ def test_marts_from_the_shared_hourly_aggregate(spark, sf0001):
     assert sorted(marts.daily_from_activity(day).collect()) == sorted(marts.daily_stats(ev).collect())
     assert sorted(marts.funnel_from_activity(day).collect()) == sorted(marts.funnel_stats(ev).collect())
     assert sorted(marts.hourly_from_activity(hours).collect()) == sorted(marts.hourly_stats(ev).collect())
+    totals = marts.day_totals(day)
+    assert sorted(marts.daily_from_totals(totals).collect()) == sorted(marts.daily_stats(ev).collect())
+    assert sorted(marts.funnel_from_totals(totals).collect()) == sorted(marts.funnel_stats(ev).collect())
