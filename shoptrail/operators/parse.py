sample_history_by_hour: parse each record's time once per pass

Symptom: Sampling a cleaned history took 7,698 CPU seconds per GB of input, nearly all of it in reading the cleaned records.
Evidence: Spark moved the filters on the parsed time below the CSV parsing and repeated the regular expressions there, so a line was split over and over; two stages took 142 CPU seconds on 1.5 million lines.
Fix: The time is computed in a step that Spark does not move filters across, as the other line parsers do.
Effect: at 1 GB of input CPU 1434 -> 416 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 121 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7410 -> 1000 s, shuffle 2.62 -> 2.62 GB, spill 0.19 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 410 -> 18 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 1394 -> 339 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 118 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -89,6 +89,11 @@ def drop_malformed_rows(records: DataFrame) -> DataFrame:
     return records.where(well_formed())
 
 
+def with_event_second(records: DataFrame) -> DataFrame:
+    """Text records with their ``ts`` as an integer in ``_ts`` (NULL if it is none), so that filters on it parse no line again."""
+    return _computed(records, "_ts", int64_or_null(strip_control("ts")))
+
+
 def route_by_event_date(records: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach the event date and, for undatable lines, the reason; the line is kept unchanged.
 

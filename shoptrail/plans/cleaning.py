@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoptrail import schema
 from shoptrail.functions import epoch_day_text, epoch_hour_label, in_calendar_range, int64_or_null, strip_control
 from shoptrail.operators import profile, sampling
-from shoptrail.operators.parse import csv_records, well_formed
+from shoptrail.operators.parse import csv_records, well_formed, with_event_second
 from shoptrail.sources.csv_files import read_event_csv, write_event_csv
 
 
@@ -126,7 +126,7 @@ def sample_history_by_hour(spark: SparkSession, cleaned_path: str, out_path: str
     ``hours`` has one row per non-empty hour: hour_start, n, base_quota, quota
     (after balancing) and taken = min(quota, n).
     """
-    records = read_event_csv(spark, cleaned_path).withColumn("_ts", _ts_value())
+    records = with_event_second(read_event_csv(spark, cleaned_path))
     plan = sampling.quota_plan(sampling.hour_counts(records, "_ts"), target, seed)
     sample = sampling.draw_sample(records, plan, seed, "_ts").select(*schema.RAW_FIELDS)
     write_event_csv(sample, out_path, by_hour=True)
