user_visits: shuffle the events once, by user

Symptom: Finding visits shuffled 989 MB, written and read again, for 80 MB of events.
Evidence: All events went through hour-by-hour windows, a join back and two rounds of summing, each with its own shuffle, so that a very active user would not fill a task; nearly no user is that active.
Fix: A user's events are now sorted and summed up in one task. Only users with over 100,000 events, at most the thousand busiest, still take the way by the hour; that list is the only table broadcast.
Effect: at 1 GB of input CPU 1061 -> 378 s, shuffle 10.62 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.80 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 705 -> 772 MB; at 6 GB of input CPU 4964 -> 1562 s, shuffle 65.29 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 4.80 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 1037 -> 384 s, shuffle 10.56 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.78 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 705 -> 772 MB.

@@ -2,7 +2,8 @@
 
 All jobs read the events of the analysed period (``schema.SPAN_START`` to
 ``SPAN_END``) by their own time, whatever day they landed under. Repeated rows
-are folded into counts before anything is shuffled by user.
+are folded into counts before a user's events are put together, except for the
+visits of users with no more events than one task can well sort.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from shoptrail.operators.params import require_positive
 
 _DAY = 86_400
 _HOUR = 3_600
+_KINDS = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
+# A person would have to act every seven seconds, day and night, to make so many events in the period.
+_BUSY = 100_000
+_MOST_BUSY = 1_000
 
 
 def _in_period(ev: DataFrame) -> DataFrame:
@@ -32,20 +37,49 @@ def _opened_by(rows: DataFrame, group: WindowSpec, start: str, end: str, gap: in
     return rows.withColumn("opened", opened).withColumn(name, F.last("opened", ignorenulls=True).over(so_far)).drop("opened")
 
 
+def _busiest(events: DataFrame) -> DataFrame:
+    """Users with more events than a person makes, such as crawlers; no more than ``_MOST_BUSY``, so that the list stays short.
+
+    Any other user then has less than a thousandth of all events, or fewer than a person can make.
+    """
+    busy = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > _BUSY)
+    return busy.orderBy(F.desc("n"), "user_id").limit(_MOST_BUSY).select("user_id")
+
+
 def user_visits(ev: DataFrame, gap: int = 1800) -> DataFrame:
     """One row per visit: a user's events with no more than ``gap`` seconds between one and the next.
 
-    Visits are first found within each hour, so that a very active user's events
-    are spread over tasks. Those of one user are then put in order and joined where
-    one goes on in the next hour; they are bounded by the length of the period.
+    The events of a user are put in order in one task, so that they are shuffled
+    once. Only those of the busiest users are spread over tasks by the hour.
     """
     gap = require_positive(gap, "gap")
-    kinds = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
-    seconds = _in_period(ev).groupBy("user_id", "ts", "product_id").agg(
-        F.count(F.lit(1)).alias("events"), *[F.count_if(F.col("behavior") == b).alias(name) for name, b in kinds.items()])
+    events = _in_period(ev).select("user_id", "ts", "product_id", "behavior")
+    busiest = F.broadcast(_busiest(events))
+    in_visits = _opened_by(events.join(busiest, "user_id", "left_anti"), Window.partitionBy("user_id"), "ts", "ts", gap, "visit_start")
+    # Sorted rows are summed up as they pass, while groupBy would hold every visit and product of a task in memory.
+    visit = Window.partitionBy("user_id", "visit_start")
+    by_product = visit.orderBy(F.desc_nulls_last("product_id"))
+    ranked = in_visits.withColumns({"row": F.row_number().over(by_product), "product": F.dense_rank().over(by_product)})
+    visits = ranked.select(
+        "row", "user_id", "visit_start", F.max("ts").over(visit).alias("visit_end"), F.count(F.lit(1)).over(visit).alias("events"),
+        F.coalesce(F.max(F.when(F.col("product_id").isNotNull(), F.col("product"))).over(visit), F.lit(0)).cast("bigint").alias("products"),
+        *[F.count_if(F.col("behavior") == b).over(visit).alias(name) for name, b in _KINDS.items()],
+    ).where("row = 1").drop("row")
+    return visits.unionByName(_visits_by_hour(events.join(busiest, "user_id", "left_semi"), gap))
+
+
+def _visits_by_hour(events: DataFrame, gap: int) -> DataFrame:
+    """The visits of very active users, whose events are spread over tasks.
+
+    Visits are first found within each hour. Those of one user are then put in
+    order and joined where one goes on in the next hour; they are bounded by the
+    length of the period.
+    """
+    seconds = events.groupBy("user_id", "ts", "product_id").agg(
+        F.count(F.lit(1)).alias("events"), *[F.count_if(F.col("behavior") == b).alias(name) for name, b in _KINDS.items()])
     in_hour = seconds.withColumn("hour", F.floor(F.col("ts") / _HOUR))
     parts = _opened_by(in_hour, Window.partitionBy("user_id", "hour"), "ts", "ts", gap, "part_start")
-    counts = [F.sum(c).cast("bigint").alias(c) for c in ("events", *kinds)]
+    counts = [F.sum(c).cast("bigint").alias(c) for c in ("events", *_KINDS)]
     per_product = parts.groupBy("user_id", "part_start", "product_id").agg(F.max("ts").alias("part_end"), *counts)
 
     ends = parts.groupBy("user_id", "part_start").agg(F.max("ts").alias("part_end"))
@@ -54,7 +88,7 @@ def user_visits(ev: DataFrame, gap: int = 1800) -> DataFrame:
         F.max("part_end").alias("visit_end"), *counts)
     return per_product.groupBy("user_id", "visit_start").agg(
         F.max("visit_end").alias("visit_end"), F.count("product_id").alias("products"), *counts,
-    ).select("user_id", "visit_start", "visit_end", "events", "products", *kinds)
+    ).select("user_id", "visit_start", "visit_end", "events", "products", *_KINDS)
 
 
 def user_retention(ev: DataFrame) -> DataFrame:

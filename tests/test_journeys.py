@@ -20,6 +20,31 @@ def test_visits_go_on_over_full_hours(spark):
     assert got == [(1, 0, last, 15, 2, 15, 0, 0, 0), (1, last + 1801, last + 3601, 2, 1, 0, 1, 0, 1), (2, 3599, 3600, 3, 1, 1, 0, 2, 0)]
 
 
+def _odd_events(spark):
+    """Repeats, missing products and behaviours, visits over full hours and at the very gap; one user without an id."""
+    at = [0, 0, 5, 1800, 3599, 3600, 5400, 7201, 9001, 9001, 10_802, 86_399, 86_400, 90_000]
+    rows = [(user, (3, None, 4, 3)[(i + user) % 4], ("pv", "buy", None, "PV", "cart", "fav")[i % 6], t + 7 * user)
+            for user in range(4) for i, t in enumerate(at)]
+    return _events(spark, [*rows, *rows[:9], (None, 1, "pv", 3), (9, None, "pv", 4), (9, None, None, 4)])
+
+
+def test_busy_users_have_the_same_visits(spark, monkeypatch):
+    ev = _odd_events(spark)
+    want = sorted(journeys.user_visits(ev).collect())
+    assert len(want) == 21 and sum(r.events for r in want) == 67 and want[-1][3:5] == (2, 0)
+    for busy, most in ((0, 1000), (14, 1000), (0, 2)):  # all, some, and only the first two of them
+        monkeypatch.setattr(journeys, "_BUSY", busy)
+        monkeypatch.setattr(journeys, "_MOST_BUSY", most)
+        assert sorted(journeys.user_visits(ev).collect()) == want
+
+
+def test_events_are_shuffled_once_for_visits(spark):
+    visits = journeys.user_visits(_odd_events(spark))
+    visits.collect()
+    plan = visits._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_retention_by_first_day(spark):
     ev = _events(spark, [(1, 1, "pv", 0), (1, 1, "pv", 9), (1, 1, "pv", 2 * DAY), (2, 1, "buy", DAY - 1), (3, 1, "pv", 7 * DAY), (2, 1, "pv", 8 * DAY)])
     got = {(r.cohort_day, r.day_offset): (r.cohort_users, r.active_users, r.retention_pct) for r in journeys.user_retention(ev).collect()}
