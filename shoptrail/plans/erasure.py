@@ -39,23 +39,23 @@ def _prepare(spark: SparkSession, events_table: str, folder: str, users: DataFra
 
 
 def _store_kept(spark: SparkSession, ev: DataFrame, folder: str, forget: DataFrame) -> bool:
-    per_user = ev.join(forget, "user_id", "left_semi").groupBy("dt", "user_id").agg(F.count("*").alias("n"))
-    lost = spark.createDataFrame(  # one row for each day
-        per_user.groupBy("dt").agg(F.sum("n").alias("erased_rows"), F.count("*").alias("erased_users")).collect(),
-        "dt string, erased_rows bigint, erased_users bigint")
-    days = [row.dt for row in lost.collect()]
+    marked = ev.join(forget.select("user_id", F.col("user_id").alias("erased")), "user_id", "left")
+    # One pass counts what goes and what stays; all that stays of a day is summed up under no user.
+    per_user = marked.groupBy("dt", "erased").agg(F.count("*").alias("n"))
+    goes = F.col("erased").isNotNull()
+    report = per_user.groupBy("dt").agg(
+        F.sum(F.when(goes, F.col("n"))).alias("erased_rows"), F.count("erased").alias("erased_users"),
+        F.coalesce(F.sum(F.when(~goes, F.col("n"))), F.lit(0)).alias("rows_left"),
+    ).where("erased_users > 0").collect()  # one row for each day
+    days = [row.dt for row in report]
     if not days:
         return False
     affected = F.col("dt").isin([day for day in days if day is not None])
     if None in days:
         affected = F.col("dt").isNull() | affected
-    # Sorted by day, so that a task writes few days and each day gets few files.
     kept = ev.where(affected).join(forget, "user_id", "left_anti").select(*ev.columns)
-    kept.repartitionByRange("dt", "user_id", "ts").write.parquet(f"{folder}/kept")
-    left = spark.read.schema(ev.schema).parquet(f"{folder}/kept").groupBy("dt").agg(F.count("*").alias("rows_left"))
-    report = lost.alias("lost").join(left.alias("left"), F.col("lost.dt").eqNullSafe(F.col("left.dt")), "left")
-    report.select("lost.dt", "erased_rows", "erased_users", F.coalesce("rows_left", F.lit(0)).alias("rows_left")).coalesce(1).write.parquet(
-        f"{folder}/report")
+    kept.write.parquet(f"{folder}/kept")
+    spark.createDataFrame(report, REPORT).coalesce(1).write.parquet(f"{folder}/report")
     return True
 
 
@@ -63,7 +63,8 @@ def _replace(spark: SparkSession, events_table: str, location: str, wh: refresh.
     """Replace the affected days of the event table by the stored rows, then their marts."""
     kept = spark.read.schema(spark.table(events_table).schema).parquet(f"{folder}/kept")
     report = spark.read.schema(REPORT).parquet(f"{folder}/report").collect()
-    storage.overwrite_present_days(spark, kept, events_table, location, fmt)
+    # Put together by day, large days in parts, so that each day gets few files.
+    storage.overwrite_present_days(spark, kept.hint("rebalance", "dt"), events_table, location, fmt)
     for row in report:
         if not row.rows_left:
             storage.overwrite_partition(spark, kept.limit(0), events_table, location, _NO_DAY if row.dt is None else row.dt, fmt)

@@ -1,6 +1,7 @@
 """Users are erased from the landed events and the marts, also when a run breaks off."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail import schema
 from shoptrail.plans import erasure, refresh, storage
@@ -45,3 +46,20 @@ def test_no_trace_is_left(spark, shop, monkeypatch, stop_at):
     assert marts == _state(spark, name, full)[1]
     assert erasure.erase_users(spark, name, root, wh, users).count() == 0
     assert _state(spark, name, wh) == (events, marts)
+
+
+def test_events_are_read_once_to_count_and_once_to_store(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ev = spark.createDataFrame([(u, p, 1512100000, dt) for u, p, dt in ROWS], "user_id long, product_id long, ts long, dt string")
+    folder = fresh_folder(spark, "test-kept")
+    forget = F.broadcast(spark.createDataFrame([(7,)], "user_id long"))
+    assert erasure._store_kept(spark, ev.mapInArrow(counted, ev.schema), folder, forget)
+    assert read.value == 2 * len(ROWS)
+    assert {tuple(r) for r in spark.read.schema(erasure.REPORT).parquet(f"{folder}/report").collect()} == REPORT
+    assert spark.read.parquet(f"{folder}/kept").count() == 4  # not those of 2017-12-03, which lost nothing
